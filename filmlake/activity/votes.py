@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.activity.calls import distinct_calls
+from filmlake.activity.calls import distinct_calls, flag_known_user
 from filmlake.catalog.constraints import MAX_RATING, MIN_RATING
 from filmlake.operators.combining import flag_known
 from filmlake.operators.parallel import run_together
@@ -25,7 +25,7 @@ _POINTS = "rating - coalesce(previous_rating, 0)"
 def screen_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> DataFrame:
     """Each vote with its ``outcome``: ``bad_rating``, ``unknown_title``, ``unknown_user`` or ``accepted``."""
     votes = distinct_calls(calls, ["rate"], "call_time", *VOTE_KEY, "rating")
-    flagged = flag_known(flag_known(votes, titles, "tconst", "known_title"), accounts, "user_id", "known_user")
+    flagged = flag_known_user(flag_known(votes, titles, "tconst", "known_title"), accounts)
     outcome = (
         F.when(F.expr(f"({_IN_RANGE}) IS NOT TRUE"), "bad_rating")
         .when(~F.col("known_title"), "unknown_title")

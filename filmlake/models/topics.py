@@ -16,6 +16,8 @@ TOPIC_SHARES = "tconst string, topic int, share double, topic_words string"
 
 _LABEL_WORDS = 6
 _PLOTS_PER_STEP = 2000
+# Plots are short. Under Spark's sparser default priors they cling to the topic they first fall into.
+_PRIOR = 0.3
 
 
 def topic_shares(
@@ -46,6 +48,9 @@ def topic_shares(
             seed=seed,
             subsamplingRate=min(1.0, _PLOTS_PER_STEP / plot_count),
             learningOffset=1.0,
+            docConcentration=[_PRIOR],
+            topicConcentration=_PRIOR,
+            optimizeDocConcentration=False,
         ).fit(plots)
         labels = [" ".join(words[i] for i in row.termIndices) for row in model.describeTopics(_LABEL_WORDS).collect()]
         shares = (

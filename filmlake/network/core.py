@@ -5,47 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.network.graph import cast_sizes, link_counts
-from filmlake.operators.combining import join_skewed
-from filmlake.sources.scratch import materialize, materialize_counted
+from filmlake.network.graph import cast_sizes
+from filmlake.operators.combining import broadcast_if_few, flag_known, join_skewed, union_all
+from filmlake.operators.overlap import cover
+from filmlake.sources.scratch import materialize, materialize_measured
 
 MIN_LINKS = 8
 
-# Peeling steps are small, so several share one job.
-_STEPS_PER_JOB = 3
-
 
 def core(appearances: DataFrame, min_links: int = MIN_LINKS) -> DataFrame:
     """``(nconst, core_links, all_links)`` for the largest set whose members all have ``min_links`` in it."""
-    members = _core_members(appearances, min_links)
-    inside = materialize(appearances.join(members, "nconst", "left_semi"))
-    return link_counts(inside, "core_links").join(link_counts(appearances, "all_links"), "nconst")
+    flagged = materialize(flag_known(appearances, _core_members(appearances, min_links), "nconst", "in_core"))
+    parts, met = cover(
+        flagged.where("in_core").selectExpr("nconst AS seed", "tconst AS `group`"),
+        flagged.selectExpr("tconst AS `group`", "struct(nconst, in_core) AS item"),
+    )
+    counts = met.groupBy("part").agg(F.count_if("item.in_core").alias("inside"), F.count("*").alias("all"))
+    return (
+        join_skewed(parts, counts, "part")
+        .groupBy(F.col("seed").alias("nconst"))
+        .agg((F.sum("inside") - 1).alias("core_links"), (F.sum("all") - 1).alias("all_links"))
+    )
 
 
 def _core_members(appearances: DataFrame, min_links: int) -> DataFrame:
     """Peel off performers with too few links until none is left to peel.
 
     A cast of more than ``min_links`` is in the core as a whole. Everyone else has only smaller
-    casts, so their links can be listed: fewer than ``min_links`` per appearance.
+    casts, so their links can be listed: fewer than ``min_links`` per appearance. A step looks only
+    at the links of those who have just been peeled off.
     """
     large_casts = cast_sizes(appearances).where(F.col("cast_size") > min_links)
     certain = materialize(join_skewed(appearances, large_casts, "tconst", "left_semi").select("nconst").distinct())
-    doubtful = appearances.join(certain, "nconst", "left_anti")
     links = materialize(
-        doubtful.join(appearances.withColumnRenamed("nconst", "other"), "tconst")
+        appearances.join(certain, "nconst", "left_anti")
+        .join(appearances.withColumnRenamed("nconst", "other"), "tconst")
         .where("nconst != other")
         .select("nconst", "other")
         .distinct()
     )
-
-    def well_linked(links: DataFrame) -> DataFrame:
-        return links.groupBy("nconst").count().where(F.col("count") >= min_links).select("nconst")
-
-    alive, size = materialize_counted(well_linked(links))
-    before = None
-    while size != before:
-        before = size
-        for _ in range(_STEPS_PER_JOB):
-            alive = well_linked(links.join(alive.union(certain).toDF("other"), "other", "left_semi"))
-        alive, size = materialize_counted(alive)
-    return alive.union(certain)
+    too_few = F.col("count") < min_links
+    doubtful = links.groupBy("nconst").count()
+    while True:
+        doubtful, measured = materialize_measured(doubtful, peeled=F.count_if(too_few))
+        if not measured["peeled"]:
+            return doubtful.select("nconst").union(certain)
+        peeled = broadcast_if_few(doubtful.where(too_few).selectExpr("nconst AS other"), measured["peeled"])
+        doubtful = (
+            union_all([doubtful.where(~too_few), links.join(peeled, "other", "left_semi")])
+            .groupBy("nconst")
+            .agg((F.sum("count") - F.count("other")).alias("count"))
+            .where("count IS NOT NULL")
+        )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # A table of keys, a list of keys, one key, or None for no restriction.
 Keys = DataFrame | Sequence[str | int] | str | int | None
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. A column that a frame lacks is null in its rows."""
@@ -31,6 +33,11 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(right, same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Ask for a broadcast of ``count`` short keys if they are few enough; otherwise leave the join to shuffle."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's ``key`` occurs in ``parents``, where it is unique."""
     known = parents.select(key, F.lit(True).alias(flag))

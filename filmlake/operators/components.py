@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from filmlake.operators.combining import join_skewed
 from filmlake.sources.scratch import materialize, materialize_counted
 
+_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each end of the undirected ``edges`` ``(a, b)``.
 
-    ``component`` is one of the component's nodes. Each step merges every node into whichever of its
-    neighbours, or itself, hashes lowest. That shrinks any graph by a constant factor, so the number
-    of steps is logarithmic even for one long chain, and each step is cheaper than the last.
+    ``component`` is one of the component's nodes. Each step merges every node into whichever node
+    within a few hops hashes lowest. That shrinks any graph by a constant factor, so the number of
+    steps is logarithmic even for one long chain, and each step is cheaper than the last.
     """
     merges = []
     remaining = None
     while remaining != 0:
-        into = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        into = materialize(_lowest_nearby(edges, seed=len(merges)))
         merges.append(into)
         edges, remaining = materialize_counted(
             edges.join(into.toDF("a", "new_a"), "a")
@@ -38,10 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-        .groupBy("node")
-        .agg(F.min("lowest")["id"].alias("component"))
-    )
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    either_end = F.explode(F.array("a", "b")).alias("node")
+
+    def best_offer(offers: DataFrame) -> DataFrame:
+        return offers.select(either_end, "lowest").groupBy("node").agg(F.min("lowest").alias("lowest"))
+
+    own = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"))
+    lowest = best_offer(edges.withColumn("lowest", own))
+    for _ in range(_HOPS - 1):
+        lowest = best_offer(join_skewed(edges.select("a", "b", either_end), lowest, "node"))
+    return lowest.selectExpr("node", "lowest.id AS component")
