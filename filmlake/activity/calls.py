@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import flag_known
+from filmlake.operators.combining import flag_known, join_skewed
 
 SEARCH_FUNCS = ("simple_search", "name_search", "structured_string_search")
 ACCOUNT_FUNCS = ("create_user", "update_user", "delete_user")
@@ -25,7 +25,7 @@ def flag_known_user(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``known_user``. If ``accounts`` has a column ``deleted_by``, an account ends with that call."""
     if "deleted_by" not in accounts.columns:
         return flag_known(calls, accounts, "user_id", "known_user")
-    flagged = calls.join(accounts.selectExpr("user_id", "true AS known_user", "deleted_by"), "user_id", "left")
+    flagged = join_skewed(calls, accounts.selectExpr("user_id", "true AS known_user", "deleted_by"), "user_id", "left")
     known = F.expr("known_user IS TRUE AND (call_id > deleted_by) IS NOT TRUE")
     return flagged.withColumn("known_user", known).drop("deleted_by")
 

@@ -29,6 +29,12 @@ def maintain_accounts(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
 
+def account_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply sign-ups, updates and deletions; tell for each whether it took effect, and if not, why."""
+    raw = SourceTables(spark, data_dir)
+    return _apply_to_accounts(raw, raw["user_calls"], store_dir).read("account_outcomes")
+
+
 def create_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Import only the sign-ups; return each one's new id or why it was refused."""
     raw = SourceTables(spark, data_dir)
@@ -93,6 +99,12 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("call_id", "outcome")
 
 
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the vote that counts for every user and title: their last valid one."""
+    raw = SourceTables(spark, data_dir)
+    return votes.current_votes(raw["user_calls"], raw["user_accounts"], raw["title_basics"])
+
+
 def rate_titles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply users' votes to the vote history and the title ratings; return the ratings."""
     raw = SourceTables(spark, data_dir)

@@ -29,7 +29,8 @@ states AS (
                    THEN list_append(s.held, {id: c.id, tconst: c.tconst, nconst: c.nconst, made: c.call_time})
                ELSE [
                    if(b.id = c.id,
-                      {id: b.id, tconst: coalesce(c.tconst, b.tconst), nconst: coalesce(c.nconst, b.nconst), made: b.made},
+                      {id: b.id, tconst: coalesce(c.tconst, b.tconst), nconst: coalesce(c.nconst, b.nconst),
+                       made: b.made},
                       b)
                    FOR b IN s.held
                ]

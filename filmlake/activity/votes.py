@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.activity.calls import distinct_calls, flag_known_user
 from filmlake.catalog.constraints import MAX_RATING, MIN_RATING
-from filmlake.operators.combining import flag_known
+from filmlake.operators.combining import among, flag_known, join_skewed
 from filmlake.operators.parallel import run_together
 from filmlake.operators.scans import max_of, running, sum_of
 from filmlake.sources.ledger import allocate_ids, unseen
@@ -37,12 +37,8 @@ def screen_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> Da
 
 def valid_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> DataFrame:
     """The rows of the accepted votes, copies included."""
-    return (
-        calls.where(f"func = 'rate' AND {_IN_RANGE}")
-        .join(titles, "tconst", "left_semi")
-        .join(accounts, "user_id", "left_semi")
-        .select("call_id", "call_time", *VOTE_KEY, "rating")
-    )
+    votes = calls.where(f"func = 'rate' AND {_IN_RANGE}").select("call_id", "call_time", *VOTE_KEY, "rating")
+    return join_skewed(join_skewed(votes, titles, "tconst", "left_semi"), accounts, "user_id", "left_semi")
 
 
 def latest_votes(votes: DataFrame) -> DataFrame:
@@ -78,7 +74,7 @@ def rerated_titles(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         changes.groupBy("tconst")
         .agg(F.expr("count_if(previous_rating IS NULL) AS voters"), F.expr(f"sum({_POINTS}) AS points"))
-        .join(ratings, "tconst", "left")
+        .join(among(ratings, changes, "tconst"), "tconst", "left")
         .selectExpr(
             "tconst",
             "coalesce(numvotes, 0) + voters AS numvotes",
@@ -104,7 +100,9 @@ def merge_history(tx: Transaction, votes: DataFrame) -> DataFrame:
     ``previous_rating`` that it replaced.
     """
     history = tx.read("user_rating_history", USER_TABLES["user_rating_history"])
-    stored = history.selectExpr(*VOTE_KEY, "rating_id", "rating AS previous_rating", "call_id AS stored_call")
+    stored = history.join(votes, VOTE_KEY, "left_semi").selectExpr(
+        *VOTE_KEY, "rating_id", "rating AS previous_rating", "call_id AS stored_call"
+    )
     winners = materialize(
         votes.join(stored, VOTE_KEY, "left").where("stored_call IS NULL OR call_id > stored_call")
     )

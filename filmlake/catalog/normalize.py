@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import distinct_items, list_items
-from filmlake.operators.combining import union_all
+from filmlake.operators.combining import join_skewed, not_among, union_all
 from filmlake.operators.scans import number_rows
 
 ACTING_CATEGORIES = ("actor", "actress")
@@ -33,7 +33,7 @@ def profession_list(names: DataFrame, principals: DataFrame) -> DataFrame:
 
 def billed_credits(principals: DataFrame, persons: DataFrame) -> DataFrame:
     """The billed credits of known persons. Credits on unknown titles stay, for the audit to report."""
-    return principals.join(persons, "nconst", "left_semi").select(CREDIT_COLUMNS)
+    return join_skewed(principals, persons, "nconst", "left_semi").select(CREDIT_COLUMNS)
 
 
 def crew_credits(crew: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def merged_credits(principals: DataFrame, crew: DataFrame, persons: DataFrame) -
     Only an equal credit without a billing position keeps a crew credit out, so a billed director
     is credited twice.
     """
-    unbilled = principals.where("ordering IS NULL")
-    added = crew_credits(crew).join(unbilled, ["tconst", "nconst", "category"], "left_anti")
+    unbilled = principals.where(F.col("ordering").isNull() & F.col("category").isin(*CREW_LISTS.values()))
+    added = not_among(crew_credits(crew), unbilled, ["tconst", "nconst", "category"])
     return billed_credits(union_all([principals, added]), persons)
 
 
@@ -98,4 +98,4 @@ def genre_links(titles: DataFrame, genres: DataFrame) -> DataFrame:
 
 def title_extras(extras: DataFrame, titles: DataFrame) -> DataFrame:
     """The awards, poster and plot rows of known titles."""
-    return extras.join(titles, "tconst", "left_semi").select("tconst", "awards", "poster", "plot")
+    return join_skewed(extras, titles, "tconst", "left_semi").select("tconst", "awards", "poster", "plot")

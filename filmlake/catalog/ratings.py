@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.combining import join_skewed
 from filmlake.sources.store import Transaction
 
 
@@ -17,7 +18,7 @@ def rate_persons(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     points = "rating_sum" if "rating_sum" in ratings.columns else "averagerating * numvotes"
     return (
-        credits.join(ratings.selectExpr("tconst", "numvotes", f"{points} AS points"), "tconst")
+        join_skewed(credits, ratings.selectExpr("tconst", "numvotes", f"{points} AS points"), "tconst")
         .groupBy("nconst")
         .agg(
             F.count("*").alias("rated_credits"),

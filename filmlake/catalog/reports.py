@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.catalog.normalize import by_genre
+from filmlake.operators.combining import join_skewed
 from filmlake.operators.ranking import top_k
 
 
 def careers(credits: DataFrame, persons: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per credited person: number of titles, active years, commonest job and most-voted title."""
     facts = titles.select("tconst", "startyear").join(ratings.select("tconst", "numvotes"), "tconst", "left")
-    jobs = credits.join(facts, "tconst").select("nconst", "category", *facts.columns).distinct()
+    jobs = join_skewed(credits, facts, "tconst").select("nconst", "category", *facts.columns).distinct()
     most_voted = F.when(F.col("numvotes").isNotNull(), F.struct(-F.col("numvotes").cast("bigint"), "tconst"))
     spans = jobs.groupBy("nconst").agg(
         F.count_distinct("tconst").alias("title_count"),

@@ -10,7 +10,8 @@ from filmlake.operators.combining import Keys, join_skewed, restrict
 from filmlake.operators.parallel import run_together, spread
 from filmlake.operators.ranking import top_k
 from filmlake.operators.scans import max_of, running
-from filmlake.request_log.protocol import JSON_BODY_METHODS, OK, with_route, with_status
+from filmlake.request_log.protocol import JSON_BODY_METHODS
+from filmlake.request_log.routing import valid_requests_to
 from filmlake.sources.ledger import allocate_ids, unseen
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Snapshot, Transaction
@@ -23,20 +24,13 @@ SCHEMA = "category_id bigint, name string, description string, changed_by bigint
 def category_requests(requests: DataFrame) -> DataFrame:
     """``(request_id, method, category_id, name, description)`` per valid request to the category route.
 
-    ``category_id`` is null for a path without an id; paths with an id that is no number are left out.
+    ``category_id`` is null for a path without an id.
     """
-    routed = with_route(requests).where(
-        (F.col("route") == ROUTE) & (~F.col("has_id") | F.col("id").rlike(r"\A[0-9]{1,18}\z"))
-    )
     method = F.col("request.method")
     body = F.when(method.isin(*JSON_BODY_METHODS), F.col("request.body"))
     members = [text_member(body, name).alias(name) for name in ("name", "description")]
-    return (
-        with_status(spread(routed))
-        .where((F.col("status") == OK) & (method != "echo"))
-        .select("request_id", method, F.col("id").try_cast("bigint").alias("category_id"), *members)
-        .distinct()
-    )
+    valid = valid_requests_to(spread(requests).where(method != "echo"), ROUTE)
+    return valid.select("request_id", method, F.col("id").alias("category_id"), *members).distinct()
 
 
 def stored_categories(stored: Snapshot, category_ids: Keys = None) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import Keys, restrict
-from filmlake.operators.nesting import PAGE_SIZE, nest
+from filmlake.operators.combining import Keys, join_skewed, restrict
+from filmlake.operators.nesting import PAGE_SIZE, nest, pack
+from filmlake.sources.scratch import materialize
 
 ORDER_DOCUMENT = """
     order_id bigint, order_date timestamp_ntz, customer_id bigint, page int,
@@ -33,8 +34,8 @@ def nest_lines(
     """All lines, or those of the given orders or products, each with its ``order`` and ``product``."""
     return (
         restrict(restrict(lines, "order_id", order_ids), "product_id", product_ids)
-        .join(_packed(products, "product_id", "product"), "product_id")
-        .join(_packed(orders, "order_id", "order"), "order_id")
+        .join(pack(products, "product_id", "product"), "product_id")
+        .join(pack(orders, "order_id", "order"), "order_id")
     )
 
 
@@ -42,16 +43,16 @@ def nest_orders(
     orders: DataFrame, lines: DataFrame, products: DataFrame, order_ids: Keys = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """All orders, or those with the given ids, each with its ``lines``; ``products`` is ``nest_products``."""
-    entries = restrict(lines, "order_id", order_ids).join(_packed(products, "product_id", "product"), "product_id")
+    entries = restrict(lines, "order_id", order_ids).join(pack(products, "product_id", "product"), "product_id")
     return nest(restrict(orders, "order_id", order_ids), "order_id", {"lines": entries}, page_size)
 
 
 def flatten_orders(documents: DataFrame) -> DataFrame:
     """One row per line of the order documents, and one with null line columns per order without lines."""
     # Only an order with further pages needs a join to learn its length.
-    long_orders = documents.where("page = 1").select("order_id")
-    pages = documents.join(long_orders, "order_id", "left_semi")
-    lengths = pages.groupBy("order_id").agg(F.sum(F.size("lines.product_id")).alias("all_pages"))
+    sizes = documents.select("order_id", F.size("lines.product_id").alias("size"))
+    pages = join_skewed(sizes, documents.where("page = 1"), "order_id", "left_semi")
+    lengths = materialize(pages.groupBy("order_id").agg(F.sum("size").alias("all_pages")))
     return (
         documents.join(lengths, "order_id", "left")
         .withColumn("line_count", F.coalesce("all_pages", F.size("lines")))
@@ -69,7 +70,3 @@ def flatten_orders(documents: DataFrame) -> DataFrame:
             "line.discount",
         )
     )
-
-
-def _packed(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.select(key, F.struct(*(column for column in rows.columns if column != key)).alias(name))

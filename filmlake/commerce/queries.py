@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake.commerce import categories, documents, reports
 from filmlake.commerce.entities import Shop
-from filmlake.operators.combining import Keys
+from filmlake.operators.combining import Keys, join_skewed
+from filmlake.request_log.routing import reads_by_id
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Store
 from filmlake.sources.tables import SourceTables, empty_table
@@ -23,6 +25,29 @@ def load_commerce(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return tx.read("orders")
 
 
+def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the shop's categories with their number of products."""
+    shop = Shop(spark, data_dir)
+    sizes = shop.products.groupBy("category_name").agg(F.count("*").alias("product_count"))
+    return shop.categories.join(sizes, "category_name").select("category_id", "category_name", "product_count")
+
+
+def get_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged read of a product by id with the product and its category."""
+    shop = Shop(spark, data_dir)
+    reads = reads_by_id(SourceTables(spark, data_dir)["requests"], "/api/products", "product_id")
+    found = join_skewed(reads, documents.nest_products(shop.products, shop.categories), "product_id")
+    return found.select("request_id", "product_id", "product_name", "unit_price", "category.*")
+
+
+def get_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the document of every order that a logged request reads by id, one row per line."""
+    shop = Shop(spark, data_dir)
+    reads = materialize(reads_by_id(SourceTables(spark, data_dir)["requests"], "/api/orders", "order_id"))
+    products = documents.nest_products(shop.products, shop.categories)
+    return documents.flatten_orders(materialize(documents.nest_orders(shop.orders, shop.lines, products, reads)))
+
+
 def products_by_category(
     spark: SparkSession,
     data_dir: str,

@@ -12,6 +12,7 @@ from filmlake.models import ratings, recommendations
 from filmlake.models.genres import propose_genres
 from filmlake.models.topics import topic_shares
 from filmlake.models.vocabulary import words_used_alike
+from filmlake.operators.combining import join_skewed
 from filmlake.sources.scratch import materialize
 
 # Models learn from the votes before this day and from the titles before this year.
@@ -77,5 +78,5 @@ def _before(day: str) -> Column:
 
 
 def _plot_words(catalog: Catalog) -> DataFrame:
-    indexed = catalog.word_index.where("field = 'p'").join(catalog.titles, "tconst", "left_semi")
+    indexed = join_skewed(catalog.word_index.where("field = 'p'"), catalog.titles, "tconst", "left_semi")
     return materialize(indexed.select("tconst", "word").distinct())

@@ -106,13 +106,11 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
         .join(votes, ["user_id", "tconst"], "left_anti")
     )
     chance = f"voters * (coalesce(pull, 0) + {_TASTE_SHRINKAGE / max(total, 1)}D) / (own + {_TASTE_SHRINKAGE})"
-    scored = (
-        candidates.withColumn("genre", F.explode("genres"))
-        .join(tastes, ["user_id", "genre"], "left")
+    pulls = (
+        join_skewed(candidates.withColumn("genre", F.explode("genres")), tastes, ["user_id", "genre"], "left")
         .groupBy("user_id", "tconst", "voters")
         .agg(F.expr("sum(part / genre_votes) / count(*)").alias("pull"))
-        .join(users, "user_id")
-        # Single precision hides the noise of summing in varying order, so equal scores tie.
-        .withColumn("score", F.expr(f"double(float({chance}))"))
     )
+    # Single precision hides the noise of summing in varying order, so equal scores tie.
+    scored = join_skewed(pulls, users, "user_id").withColumn("score", F.expr(f"double(float({chance}))"))
     return top_k(scored, ["user_id"], [F.desc("score"), "tconst"], limit).select("user_id", "place", "tconst", "score")

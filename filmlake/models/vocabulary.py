@@ -32,39 +32,30 @@ def words_used_alike(
     """``(word, place, related_word, similarity, shared_titles)`` for the telling words.
 
     ``title_words`` is ``(tconst, word)``, distinct and materialized. A word's profile is the
-    ``contexts`` words that keep it company most, and ``similarity`` is the cosine of two profiles.
-    Related words come from the ``vocabulary_size`` commonest telling words. One that is on more than
-    ``max_together`` of the word's titles is left out, as it would widen a query very little.
+    ``contexts`` words that keep it company most. ``similarity``, from 0 to 1, is the cosine between
+    the word's set of contexts and the related word's profile. Contexts and related words come from
+    the ``vocabulary_size`` commonest telling words. A related word that is on more than
+    ``max_together`` of the word's titles is left out, as it would hardly widen a query.
     """
     telling = materialize(telling_words(title_words))
     common = materialize(telling.orderBy(F.desc("titles"), "word").limit(vocabulary_size))
-    differ = (F.col("seed"), F.col("item"))
-    company = top_overlaps(
-        title_words.join(telling, "word").selectExpr("word AS seed", "tconst AS `group`"),
-        title_words.join(common, "word").selectExpr("tconst AS `group`", "word AS item", "pow(titles, -0.5) AS weight"),
-        contexts,
-        distinct_by=differ,
+    profiles = materialize(_profiles(title_words, telling, common, contexts))
+    nearest = top_overlaps(
+        profiles.selectExpr("word AS seed", "context AS `group`"),
+        profiles.join(common, "word", "left_semi").selectExpr("context AS `group`", "word AS item", "weight"),
+        limit,
+        distinct_by=(F.col("seed"), F.col("item")),
         decimals=9,
     )
-    lengths = company.groupBy("seed").agg(F.expr("sqrt(sum(score * score))").alias("length"))
-    profiles = materialize(
-        company.join(lengths, "seed").selectExpr("seed AS word", "item AS context", "score / length AS weight")
-    )
-    offered = profiles.join(common, "word", "left_semi").selectExpr("context AS `group`", "word AS item", "weight")
-    alike = materialize(
-        top_overlaps(profiles.selectExpr("word AS seed", "context AS `group`"), offered, limit, distinct_by=differ, decimals=9)
-        .selectExpr("seed AS word", "item AS related_word", f"score / sqrt({contexts}) AS similarity")
-    )
-    pairs = alike.selectExpr("struct(word, related_word) AS seed", "array(word, related_word) AS groups")
-    together = in_all_groups(pairs, title_words.selectExpr("word AS `group`", "tconst AS item")).groupBy("seed.word", "seed.related_word").count()
+    alike = materialize(nearest.selectExpr("seed AS word", "item AS related_word", "place", "score"))
     seldom = (
-        alike.join(together, ["word", "related_word"], "left")
-        .withColumn("shared_titles", F.coalesce("count", F.lit(0)))
+        _with_shared_titles(alike, title_words)
         .join(telling, "word")
         .where(F.col("shared_titles") <= max_together * F.col("titles"))
     )
-    ranked = top_k(seldom, ["word"], [F.round("similarity", 9).desc(), "related_word"], limit)
-    return ranked.select("word", "place", "related_word", "similarity", "shared_titles")
+    return top_k(seldom.withColumnRenamed("place", "nearness"), ["word"], ["nearness"], limit).selectExpr(
+        "word", "place", "related_word", f"score / sqrt({contexts}) AS similarity", "shared_titles"
+    )
 
 
 def widen_keywords(queries: DataFrame, related: DataFrame, per_keyword: int = 3) -> DataFrame:
@@ -77,3 +68,23 @@ def widen_keywords(queries: DataFrame, related: DataFrame, per_keyword: int = 3)
     )
     widened = F.coalesce(F.array_union("keywords", "_more"), "keywords")
     return join_skewed(queries, additions, "keywords", "left").withColumn("keywords", widened).drop("_more")
+
+
+def _profiles(title_words: DataFrame, telling: DataFrame, common: DataFrame, contexts: int) -> DataFrame:
+    """``(word, context, weight)`` of unit length. A context counts for less the commoner it is."""
+    company = top_overlaps(
+        title_words.join(telling, "word").selectExpr("word AS seed", "tconst AS `group`"),
+        title_words.join(common, "word").selectExpr("tconst AS `group`", "word AS item", "pow(titles, -0.5) AS weight"),
+        contexts,
+        distinct_by=(F.col("seed"), F.col("item")),
+        decimals=9,
+    )
+    weight = "score / sqrt(sum(score * score) OVER (PARTITION BY seed)) AS weight"
+    return company.selectExpr("seed AS word", "item AS context", weight)
+
+
+def _with_shared_titles(pairs: DataFrame, title_words: DataFrame) -> DataFrame:
+    lists = pairs.selectExpr("struct(word, related_word) AS seed", "array(word, related_word) AS groups")
+    shared = in_all_groups(lists, title_words.selectExpr("word AS `group`", "tconst AS item"))
+    counts = shared.groupBy("seed.word", "seed.related_word").agg(F.count("*").alias("shared_titles"))
+    return pairs.join(counts, ["word", "related_word"], "left").fillna({"shared_titles": 0})

@@ -20,34 +20,49 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution can always split a hot key.
+    """An equi-join in which adaptive execution can always split a hot key of ``rows``.
 
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffle.
-    When a side is already partitioned by the key, typically an aggregate, Spark reuses that and
-    the hot key stays in one task. Null-safe keys rule the reuse out. Nulls still match nothing,
-    and a small side is still broadcast. Supports inner, left, semi and anti joins.
+    Spark splits a skewed partition only if both sides come straight from the join's own shuffle and
+    nothing after the join relies on its partitioning. Next to an aggregate or another join on the
+    same key it shares that shuffle instead, and the hot key stays in one task. Null-safe keys rule
+    the sharing out. Nulls still match nothing, and a small side is still broadcast. Supports inner,
+    left, semi and anti joins.
     """
-    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    renamed = {key: f"_lookup_{key}" for key in _as_list(on)}
     right = lookup.where(" AND ".join(f"`{key}` IS NOT NULL" for key in renamed)).withColumnsRenamed(renamed)
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(right, same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Ask for a broadcast of ``count`` short keys if they are few enough; otherwise leave the join to shuffle."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def among(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. The key may be hot on both sides."""
+    return join_skewed(rows, others.select(_as_list(on)).distinct(), on, "left_semi")
 
 
-def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's ``key`` occurs in ``parents``, where it is unique."""
-    known = parents.select(key, F.lit(True).alias(flag))
-    return rows.join(known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+def not_among(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``. The key may be hot on both sides."""
+    return join_skewed(rows, others.select(_as_list(on)).distinct(), on, "left_anti")
 
 
 def restrict(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
-    """The rows whose ``column`` is among ``keys``. A table of keys must have that column."""
+    """The rows whose ``column`` is one of ``keys``. A table of keys must have that column."""
     if keys is None:
         return rows
     if isinstance(keys, DataFrame):
-        return rows.join(keys.select(column), column, "left_semi").select(rows.columns)
-    return rows.where(F.col(column).isin([keys] if isinstance(keys, str | int) else list(keys)))
+        return among(rows, keys, column)
+    return rows.where(F.col(column).isin(_as_list(keys)))
+
+
+def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether the row's ``key`` occurs in ``parents``, where it is unique."""
+    known = parents.select(key, F.lit(True).alias(flag))
+    return join_skewed(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Ask for a broadcast of ``count`` short keys if they are few enough; otherwise the join shuffles."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
+def _as_list(one_or_many: str | int | Sequence) -> list:
+    return [one_or_many] if isinstance(one_or_many, str | int) else list(one_or_many)

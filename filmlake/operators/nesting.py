@@ -7,43 +7,36 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import union_all
+from filmlake.operators.combining import join_skewed, union_all
 from filmlake.operators.ranking import rank_all
-from filmlake.sources.scratch import materialize_counted
+from filmlake.sources.scratch import materialize, materialize_counted
 
 PAGE_SIZE = 10_000
 
 
-def nest(
-    parents: DataFrame, key: str, children: Mapping[str, DataFrame], page_size: int = PAGE_SIZE
-) -> DataFrame:
+def nest(parents: DataFrame, key: str, children: Mapping[str, DataFrame], page_size: int = PAGE_SIZE) -> DataFrame:
     """Give each parent one list per child table, sorted by the child's columns and never null.
 
     A parent is one row with ``page`` 0. Only one with more than ``page_size`` children in all goes
     on in further rows, pages 1, 2 and so on, which repeat the parent's columns and continue its
-    lists in order. No child is dropped and no task holds more than a page of one parent.
+    lists in order. No child is dropped, and no list or task has to hold a hot parent whole.
     """
-    entries = union_all(
-        rows.select(key, F.struct(*(column for column in rows.columns if column != key)).alias(name))
-        for name, rows in children.items()
-    )
-    lists = (
-        _paged(entries, key, list(children), page_size)
-        .groupBy(key, "page")
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in children))
-    )
-    return parents.join(lists, key, "left").withColumns(
-        {"page": F.coalesce("page", F.lit(0)), **{name: F.coalesce(name, F.array()) for name in children}}
-    )
-
-
-def _paged(entries: DataFrame, key: str, order: list[str], page_size: int) -> DataFrame:
+    entries = union_all(pack(rows, key, name) for name, rows in children.items())
+    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in children]
     oversize, found = materialize_counted(entries.groupBy(key).count().where(F.col("count") > page_size))
-    if not found:
-        return entries.withColumn("page", F.lit(0))
-    long = rank_all(entries.join(oversize, key, "left_semi"), [key], order)
-    return (
-        entries.join(oversize, key, "left_anti")
-        .withColumn("page", F.lit(0))
-        .unionByName(long.withColumn("page", F.expr(f"int((place - 1) div {page_size})")).drop("place"))
-    )
+    paged = []
+    if found:
+        pages = (
+            rank_all(materialize(entries.join(oversize, key, "left_semi")), [key], list(children))
+            .groupBy(key, F.expr(f"int((place - 1) div {page_size})").alias("page"))
+            .agg(*lists)
+        )
+        paged.append(join_skewed(pages, parents.join(oversize, key, "left_semi"), key))
+        parents, entries = (join_skewed(rows, oversize, key, "left_anti") for rows in (parents, entries))
+    whole = parents.withColumn("page", F.lit(0)).join(entries.groupBy(key).agg(*lists), key, "left")
+    return union_all([whole.withColumns({name: F.coalesce(name, F.array()) for name in children}), *paged])
+
+
+def pack(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The ``key``, and all other columns in one struct called ``name``."""
+    return rows.select(key, F.struct(*(column for column in rows.columns if column != key)).alias(name))

@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import join_skewed, union_all
+from filmlake.operators.combining import among, join_skewed, union_all
 from filmlake.operators.parallel import spread
 from filmlake.operators.ranking import top_k
 from filmlake.sources.scratch import materialize, materialize_measured
@@ -34,10 +34,11 @@ from filmlake.sources.scratch import materialize, materialize_measured
 class Deferral:
     """When groups are deferred. These limits change the plan, never the result."""
 
-    large_group: int = 1000
+    large_group: int = 200
     groups_per_seed: int = 12
-    # Below this many avoidable rows, the extra stages cost more than they save.
+    # The extra stages pay off only if they avoid this many rows, and this share of all rows.
     min_saving: int = 5_000_000
+    min_saving_share: float = 0.6
 
 
 class Cover(NamedTuple):
@@ -65,6 +66,10 @@ def top_overlaps(
     score = F.col("score") if decimals is None else F.round("score", decimals)
     order = [score.desc(), "item"]
 
+    def best(scored: DataFrame) -> DataFrame:
+        allowed = scored if distinct_by is None else scored.where(distinct_by[0] != distinct_by[1])
+        return top_k(allowed, ["seed"], order, k)
+
     def shortlist(scored: DataFrame, key: str) -> DataFrame:
         if distinct_by is None:
             return top_k(scored, [key], order, k)
@@ -73,30 +78,30 @@ def top_overlaps(
         return top_k(capped, [key], order, 2 * k)
 
     deferred = None if k is None else _defer(seeds, members, deferral)
-    scores = _listed(seeds, members, deferred).groupBy("seed", "item").agg(F.sum("weight").alias("score"))
-    if deferred is not None:
-        # An item that is in none of a seed's listed groups has its full score in the chain that
-        # ends with the smallest group holding it. If it misses that chain's shortlist, enough
-        # other items beat it for every seed with that chain.
-        alone = members.join(deferred, "group", "left_semi").withColumnRenamed("weight", "score")
-        combined = (
-            _in_earlier_groups(deferred, members)
-            .groupBy("chain", "item")
-            .agg((F.max("weight") + F.sum("earlier_weight")).alias("score"))
-        )
-        shortlisted = [
-            join_skewed(deferred, shortlist(scored, key), key).selectExpr("seed", "item", "score AS at_least")
-            for scored, key in [(alone, "group"), (combined, "chain")]
-        ]
-        rest = _in_deferred_groups(scores, deferred, members).selectExpr("seed", "item", "weight AS score")
-        scores = (
-            union_all([scores, rest, *shortlisted])
-            .groupBy("seed", "item")
-            .agg(F.greatest(F.sum("score"), F.max("at_least")).alias("score"))
-        )
-    if distinct_by is not None:
-        scores = scores.where(distinct_by[0] != distinct_by[1])
-    return top_k(scores, ["seed"], order, k)
+    listed = _listed(seeds, members, deferred).groupBy("seed", "item").agg(F.sum("weight").alias("score"))
+    if deferred is None:
+        return best(listed)
+
+    large = materialize(among(members, deferred, "group"))
+    exact = (
+        _looked_up(listed, deferred, large)
+        .groupBy("seed", "item")
+        .agg(F.expr("max(score) + coalesce(sum(weight), 0)").alias("score"))
+    )
+    # An item that is in none of a seed's listed groups has its full score in the chain that ends
+    # with the smallest group holding it. If it misses that chain's shortlist, enough other items
+    # beat it for every seed with that chain.
+    in_one = large.withColumnRenamed("weight", "score")
+    in_several = (
+        _in_earlier_groups(deferred, large)
+        .groupBy("chain", "item")
+        .agg((F.max("weight") + F.sum("earlier_weight")).alias("score"))
+    )
+    shortlisted = [
+        join_skewed(deferred, shortlist(scored, key), key).select(exact.columns)
+        for scored, key in [(in_one, "group"), (in_several, "chain")]
+    ]
+    return best(union_all([best(exact), *shortlisted]).groupBy("seed", "item").agg(F.max("score").alias("score")))
 
 
 def cover(seeds: DataFrame, members: DataFrame, deferral: Deferral = Deferral()) -> Cover:
@@ -110,9 +115,11 @@ def cover(seeds: DataFrame, members: DataFrame, deferral: Deferral = Deferral())
     if deferred is None:
         return Cover(seeds.selectExpr("seed", "seed AS part").distinct(), own.toDF("part", "item"))
 
-    own = own.join(_in_deferred_groups(own, deferred, members), ["seed", "item"], "left_anti")
-    chained = join_skewed(members, deferred.select("chain", "group").distinct(), "group").join(
-        _in_earlier_groups(deferred, members), ["chain", "item"], "left_anti"
+    large = materialize(among(members, deferred, "group"))
+    found = _looked_up(own, deferred, large).groupBy("seed", "item").agg(F.count("weight").alias("found"))
+    own = found.where("found = 0")
+    chained = join_skewed(large, deferred.select("chain", "group").distinct(), "group").join(
+        _in_earlier_groups(deferred, large), ["chain", "item"], "left_anti"
     )
     items = union_all([own.withColumnRenamed("seed", "owner"), chained.select("chain", "item")])
     own_parts = seeds.selectExpr("seed", "seed AS owner").distinct()
@@ -161,12 +168,13 @@ def _defer(seeds: DataFrame, members: DataFrame, deferral: Deferral) -> DataFram
         .groupBy("group")
         .agg(F.count("seeds").alias("seeds"), F.count("size").alias("size"))
         .where("seeds > 0"),
-        saving=F.sum(F.when(is_large, F.col("size").cast("double") * (F.col("seeds") - 1))),
+        work=F.expr("coalesce(sum(double(size) * seeds), 0)"),
+        saving=F.sum(F.when(is_large, F.expr("double(size) * (seeds - 1)"))),
     )
-    if (measured["saving"] or 0) <= deferral.min_saving:
+    if (measured["saving"] or 0) <= max(deferral.min_saving, deferral.min_saving_share * measured["work"]):
         return None
 
-    sized = seeds.join(sizes, "group")
+    sized = join_skewed(seeds, sizes, "group")
     listed = sized.where(~is_large).groupBy("seed").agg(F.sum("size").alias("listed"))
     path = F.collect_list("group").over(Window.partitionBy("seed").orderBy("place"))
     return materialize(
@@ -188,13 +196,13 @@ def _listed(seeds: DataFrame, members: DataFrame, deferred: DataFrame | None) ->
     """Each seed with the members of the groups that it does not defer."""
     if deferred is not None:
         seeds = seeds.join(deferred, ["seed", "group"], "left_anti")
-    return spread(seeds).join(spread(members), "group")
+    return join_skewed(spread(seeds), spread(members), "group")
 
 
-def _in_deferred_groups(pairs: DataFrame, deferred: DataFrame, members: DataFrame) -> DataFrame:
-    """Each ``(seed, item)`` once per deferred group of the seed that holds the item, with its weight."""
-    probes = join_skewed(pairs.select("seed", "item"), deferred.select("seed", "group"), "seed")
-    return probes.join(members, ["group", "item"])
+def _looked_up(pairs: DataFrame, deferred: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``(seed, item)`` with its ``weight`` in each of the seed's deferred groups, null if it has none."""
+    probes = join_skewed(pairs, deferred.select("seed", "group"), "seed", "left")
+    return join_skewed(probes, members, ["group", "item"], "left")
 
 
 def _in_earlier_groups(deferred: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""File operations on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def delete_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just written removed when the application ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
 class MetadataFolder:
     """A folder of small text files, each of which appears whole or not at all."""
 

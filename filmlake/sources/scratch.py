@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts the lineage, survives the loss of any executor and gives the optimizer a real
-size, on which Spark decides whether the table is small enough to broadcast.
+size, on which Spark decides whether the table is small enough to broadcast. Each table gets a new
+folder, which is removed when the application ends.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.sources.files import delete_on_exit
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -39,6 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, write them to the shared folder and return them as read from there."""
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)
+    delete_on_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -26,6 +26,8 @@ from filmlake.sources.tables import empty_table
 
 # An upsert writes only the changed rows. After this many, the table is rewritten as a whole.
 MAX_CHANGE_SETS = 12
+# An append adds a folder. This many folders of about the same size are merged into one.
+APPENDS_PER_MERGE = 16
 
 
 class Snapshot:
@@ -91,10 +93,17 @@ class Transaction(Snapshot):
         """Add rows to a log table."""
         if name not in self:
             self.replace(name, rows)
-        elif self._tables[name]["changes"]:
+            return
+        table = self._tables[name]
+        if table["changes"]:
             raise ValueError(f"{name} is maintained by key; use upsert")
-        else:
-            self._tables[name]["parts"].append(self._write(name, self._conform(name, rows)))
+        rows = self._conform(name, rows)
+        table["parts"].append(self._write(name, rows))
+        table["appends"] = appends = table.get("appends", 1) + 1
+        while appends % APPENDS_PER_MERGE == 0:
+            merged = self._write(name, self._scan(table["parts"][-APPENDS_PER_MERGE:], rows.schema))
+            table["parts"][-APPENDS_PER_MERGE:] = [merged]
+            appends //= APPENDS_PER_MERGE
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> None:
         """Remove the keys in ``delete``, then insert or overwrite ``rows``, which are unique by key."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.activity.calls import distinct_calls
 from filmlake.functions.times import start_of_hour
+from filmlake.operators.combining import join_skewed
 from filmlake.operators.parallel import run_together, spread
 from filmlake.operators.ranking import top_k
 from filmlake.request_log.protocol import OK, with_status
@@ -44,7 +45,7 @@ def count_title_activity(
 
     Counts only rise, so a new chart is drawn from the old chart and the counts that changed.
     """
-    on_titles = calls.join(titles, "tconst", "left_semi")
+    on_titles = join_skewed(calls, titles, "tconst", "left_semi")
     day = F.col("call_time").cast("date").alias("day")
     new = unseen(distinct_calls(on_titles, None, "tconst", day), tx, "counted_title_calls", "call_id")
     if new is None:
@@ -74,5 +75,5 @@ def _plus_stored(tx: Transaction, table: str, added: DataFrame, key: list[str])
     if table not in tx:
         return added
     count = added.columns[-1]
-    stored = tx.read(table).withColumnRenamed(count, "stored")
+    stored = tx.read(table).join(added, key, "left_semi").withColumnRenamed(count, "stored")
     return added.join(stored, key, "left").selectExpr(*key, f"{count} + coalesce(stored, 0) AS {count}")

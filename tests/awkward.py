@@ -32,7 +32,8 @@ BODIES = [
 PATHS = [
     *(f"/api/categories/{number}" for number in (1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 5, 6, "007", "x", "9" * 19)),
     "/api/categories", "/api/categories", "//api//categories//2/", "/api/categories/3\u00a0", "api/categories/1",
-    "/api/products/1", "/api/products/99", "/api/orders/2", "/api/orders/0", "/api/orders/14", "/api", "", "\u3000", None,
+    "/api/products/1", "/api/products/4", "/api/products/99", "/api/orders/2", "/api/orders/0", "/api/orders/14",
+    "/api", "", "\u3000", None,
 ]
 FUNCS = {
     "rate": 22, "create_bookmark": 12, "update_bookmark": 7, "delete_bookmark": 6, "read_bookmarks": 3,
@@ -111,13 +112,12 @@ def _catalog(draw: _Draw) -> dict[str, list]:
 
 def _shop(draw: _Draw) -> dict[str, list]:
     maybe, choice = draw.maybe, draw.choice
-    lines = [
-        (choice([0, draw.randrange(18)]), maybe(draw.randrange(12)), maybe(2.0), maybe(9.5), maybe(0.25), maybe(draw.moment()))
-        for _ in range(60)
-    ]
+    names = [None, "small red", "Red gadget", "5%"]
+    pairs = [(choice([0, draw.randrange(18)]), maybe(draw.randrange(12))) for _ in range(60)]
+    lines = [(*pair, maybe(2.0), maybe(9.5), maybe(0.25), maybe(draw.moment())) for pair in pairs]
     return {
-        "part": [(i, choice([None, "small red", "Red gadget", "5%"]), "B", maybe(choice("ab ")), 1, maybe(2.5)) for i in range(10)],
-        "orders": [(i, maybe(draw.randrange(5)), choice(["F", "F", "f", None]), 1.0, maybe(draw.moment())) for i in range(15)],
+        "part": [(i, choice(names), "B", maybe(choice("ab ")), 1, maybe(2.5)) for i in range(10)],
+        "orders": [(i, maybe(draw.randrange(5)), maybe(choice("FFf")), 1.0, maybe(draw.moment())) for i in range(15)],
         "lineitem": draw.with_copies(lines),
         "customer": [(i, maybe(f"Customer {i}"), maybe(i)) for i in range(4)],
         "nation": [(0, "Atlantis"), (1, "Lemuria")],
@@ -140,11 +140,8 @@ def _logs(draw: _Draw) -> dict[str, list]:
         }
         for request_id in range(0, 1000, 2)
     ]
-    return {
-        "user_accounts": [(i, f"user{i}", f"mail{min(i, 11)}", "hash", draw.maybe(datetime(2024, 1, i))) for i in USER_IDS],
-        "user_calls": draw.with_copies(calls),
-        "requests": draw.with_copies(requests),
-    }
+    accounts = [(i, f"user{i}", f"mail{min(i, 11)}", "hash", draw.maybe(datetime(2024, 1, i))) for i in USER_IDS]
+    return {"user_accounts": accounts, "user_calls": draw.with_copies(calls), "requests": draw.with_copies(requests)}
 
 
 def _call(draw: _Draw, call_id: int, bookmark_ids: list[int]) -> dict:

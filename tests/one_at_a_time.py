@@ -12,7 +12,8 @@ class Service:
         self.titles = {row[0] for row in tables["title_basics"]}
         self.persons = {row[0] for row in tables["name_basics"]}
         self.accounts = {row[0]: dict(zip((*FIELDS, "creation_time"), row[1:])) for row in tables["user_accounts"]}
-        self.calls = [defaultdict(lambda: None, call) for _, call in sorted({c["call_id"]: c for c in tables["user_calls"]}.items())]
+        by_id = {call["call_id"]: call for call in tables["user_calls"]}
+        self.calls = [defaultdict(lambda: None, by_id[call_id]) for call_id in sorted(by_id)]
         self.bookmarks = {}
         self.votes = {}
         self.searches = set()

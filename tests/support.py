@@ -60,7 +60,8 @@ def assert_same_rows(actual, expected) -> None:
     expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted), (got, wanted)
+            close = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == close, (got, wanted)
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 

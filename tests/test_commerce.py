@@ -66,7 +66,8 @@ def test_requests_apply_on_top_of_the_stored_categories(spark):
             categories.apply_category_requests(tx, frame(spark, batch, REQUESTS))
             categories.add_categories(tx, frame(spark, batch, REQUESTS))
     stored = store.snapshot()
-    assert_same_rows(categories.stored_categories(stored), [(1, "Coffee", None, 4), (2, "Salt", None, 2), (3, "Honey", None, 9)])
+    expected = [(1, "Coffee", None, 4), (2, "Salt", None, 2), (3, "Honey", None, 9)]
+    assert_same_rows(categories.stored_categories(stored), expected)
     assert_same_rows(categories.stored_categories(stored, [2, -1]), [(2, "Salt", None, 2)])
     outcomes = stored.read("category_outcomes").select("request_id", "succeeded")
     assert_same_rows(outcomes, [(4, True), (5, False), (6, False), (7, True), (8, False)])

@@ -47,13 +47,15 @@ def test_white_space_is_unicode_white_space(spark):
 def test_strict_json_agrees_with_a_real_parser_on_mangled_documents(spark):
     # Made-up documents, deliberately corrupted by random edits.
     random = Random(3)
-    documents = ['{"a": [1, -2.5e+3, true], "b": {"c": null, "": "x\\"\\u00e9\\\\"}}', '[[], {}, "a,b", 0]', '"s"', "10"]
+    nested = '{"a": [1, -2.5e+3, true], "b": {"c": null, "": "x\\"\\u00e9\\\\"}}'
+    documents = [nested, '[[], {}, "a,b", 0]', '"s"', "10"]
+    pieces = ["", *'"\\,:[]{}0-.e \t\nu', "NaN", "true", '""']
     texts = set(documents)
     while len(texts) < 6000:
         text = random.choice(documents)
         for _ in range(random.randint(1, 3)):
             at = random.randrange(len(text) + 1)
-            text = text[:at] + random.choice(['', *'"\\,:[]{}0-.e \t\nu', "NaN", "true", '""']) + text[at + random.randrange(3) :]
+            text = text[:at] + random.choice(pieces) + text[at + random.randrange(3) :]
         texts.add(text)
     expected = {text: python_accepts(text) for text in texts}
     assert 300 < sum(expected.values()) < 5700

@@ -59,7 +59,8 @@ def test_predicted_title_ratings_beat_the_mean(spark, sample_dir):
 
 
 def test_predicted_genres_beat_the_commonest_genre(spark, sample_dir):
-    genres = dict(run_sql(sample_dir, f"SELECT tconst, list(genre) FROM ({plain_sql('distinct_genres')}) GROUP BY 1").fetchall())
+    sql = f"SELECT tconst, list(genre) FROM ({plain_sql('distinct_genres')}) GROUP BY 1"
+    genres = dict(run_sql(sample_dir, sql).fetchall())
     wanted = run_sql(
         sample_dir,
         "SELECT DISTINCT tconst FROM wi JOIN title_basics USING (tconst) "

@@ -21,14 +21,15 @@ from tests.support import assert_same_rows, final_plan, frame
 
 DEFERRALS = {
     "never": Deferral(),
-    "large groups": Deferral(large_group=8, min_saving=0),
-    "two per seed": Deferral(large_group=0, groups_per_seed=2, min_saving=0),
+    "large groups": Deferral(large_group=8, min_saving=0, min_saving_share=0),
+    "two per seed": Deferral(large_group=0, groups_per_seed=2, min_saving=0, min_saving_share=0),
 }
 
 
 def test_running_totals_continue_across_blocks(wide_spark):
     random = Random(1)
-    rows = [(random.choice(["hot"] * 9 + ["a", "z", None]), seq, random.choice([None, *range(9)])) for seq in range(300)]
+    keys = ["hot"] * 9 + ["a", "z", None]
+    rows = [(random.choice(keys), seq, random.choice([None, *range(9)])) for seq in range(300)]
     table = frame(wide_spark, rows, "key string, seq int, value int")
 
     def so_far(key, seq):
@@ -57,7 +58,8 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
 
 
 def test_each_request_takes_its_own_number_of_rows(wide_spark):
-    ranked = rank_all(frame(wide_spark, [("a", i) for i in range(20)] + [("b", 0)], "key string, item int"), ["key"], ["item"])
+    items = frame(wide_spark, [("a", i) for i in range(20)] + [("b", 0)], "key string, item int")
+    ranked = rank_all(items, ["key"], ["item"])
     requests = frame(wide_spark, [("a", 1), ("a", 8), ("b", 5), ("c", 2), ("a", 0)], "key string, wanted int")
     taken = take_leading(requests, ranked, ["key"], "wanted").select("key", "wanted", "item")
     assert_same_rows(taken, [("a", 1, 0), ("b", 5, 0)] + [("a", 8, item) for item in range(8)])
@@ -112,8 +114,8 @@ def expected_matches(texts, searches):
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
 def test_pattern_join_finds_each_match_once(spark, max_broadcast_bytes):
     random = Random(2)
-    texts = TEXTS + ["".join(random.choices("abÉ%\\", [6, 4, 2, 1, 1], k=random.randrange(25))) for _ in range(150)]
-    searches = SEARCHES + ["".join(random.choices("abé%_\\", [9, 6, 3, 1, 1, 1], k=n % 13)) for n in range(400)]
+    texts = TEXTS + ["".join(random.choices("aÉ🎬%\\", [6, 4, 2, 1, 1], k=random.randrange(25))) for _ in range(150)]
+    searches = SEARCHES + ["".join(random.choices("aé🎬%_\\", [9, 6, 3, 1, 1, 1], k=n % 13)) for n in range(400)]
     rows = frame(spark, [(text,) for text in texts], "text string")
     patterns = frame(spark, [(search,) for search in searches], "search_text string")
     matches = match_patterns(rows, "text", patterns, max_broadcast_bytes=max_broadcast_bytes)
@@ -139,7 +141,7 @@ def groups():
     """Three large groups that overlap, and many small ones."""
     random = Random(4)
     sizes = [45, 30, 20] + [random.randint(1, 5) for _ in range(25)]
-    members = {group: {item: random.randint(1, 3) for item in random.sample(range(60), n)} for group, n in enumerate(sizes)}
+    members = dict(enumerate({item: random.randint(1, 3) for item in random.sample(range(60), n)} for n in sizes))
     seeds = {seed: {group for group in members if seed in members[group]} | {99} for seed in range(60)}
     return seeds, members
 
@@ -191,7 +193,8 @@ def test_a_group_that_holds_everyone_is_never_paired_up(spark):
 def test_items_in_all_groups(spark, groups, group_tables):
     _, members = groups
     lists = list(enumerate([[0], [0, 1], [2, 1, 0], [0, 5], [0, 99], []]))
-    expected = [(seed, i) for seed, wanted in lists[:-1] for i in range(60) if all(i in members.get(g, ()) for g in wanted)]
+    shared = {seed: set.intersection(*(set(members.get(g, ())) for g in wanted)) for seed, wanted in lists if wanted}
+    expected = [(seed, item) for seed in shared for item in shared[seed]]
     assert_same_rows(in_all_groups(frame(spark, lists, "seed int, groups array<int>"), group_tables[1]), expected)
 
 

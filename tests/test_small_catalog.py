@@ -83,17 +83,27 @@ QUESTIONS = {
     "other words alphabetically": (keywords.companion_words, INDEX, [["war"]], [("love", 1), ("red", 3)]),
     "first other word": (keywords.companion_words, INDEX, [["love"], 1], [("field", 1)]),
     "other words by frequency": (keywords.companion_words, INDEX, [["war"], 9, "frequency"], [("red", 3), ("love", 1)]),
-    "co-players count credits": (people.co_players_by_name, CREDITS, ["ann lee"], [("n2", "Bo Lee", 3), ("n4", "Di Moss", 1)]),
+    "co-players count credits": (
+        people.co_players_by_name,
+        CREDITS,
+        ["ann lee"],
+        [("n2", "Bo Lee", 3), ("n4", "Di Moss", 1)],
+    ),
     "part of a name finds its bearer": (people.co_players_by_name, CREDITS, ["Ann", 1], [("n1", "Ann Lee", 3)]),
     "words of a person": (people.words_by_name, CREDITS + INDEX, ["Bo Lee", 2], [("red", 3), ("war", 2)]),
-    "words without a limit": (people.words_by_name, CREDITS + INDEX, ["Bo", None], [("red", 3), ("war", 2), ("love", 1)]),
+    "all words": (people.words_by_name, CREDITS + INDEX, ["Bo", None], [("red", 3), ("war", 2), ("love", 1)]),
     "unrated performers come last": (
         people.rank_casts,
         [*CREDITS, "person_ratings"],
         ["t5"],
         [("t5", "n1", "Ann Lee", 6.2), ("t5", "n4", "Di Moss", None)],
     ),
-    "similar titles": (similar_by_genre, TITLES, ["t1"], [("t1", "t2", "Red Harbor II", 2), ("t1", "t3", "Quiet Field", 1)]),
+    "similar titles": (
+        similar_by_genre,
+        TITLES,
+        ["t1"],
+        [("t1", "t2", "Red Harbor II", 2), ("t1", "t3", "Quiet Field", 1)],
+    ),
     "a title without genres": (similar_by_genre, TITLES, [["t4", "t5"]], []),
 }
 

@@ -62,6 +62,15 @@ def test_upserts_write_only_changes_until_the_table_is_compacted(spark, store, m
         assert len(store.snapshot().folders()) == folders
 
 
+def test_many_appends_are_merged_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
+    for number, folders in zip(range(4, 8), (1, 2, 1, 2), strict=True):
+        with store.transaction() as tx:
+            tx.append("people", frame(spark, [(number, "x")], SCHEMA))
+        assert len(store.snapshot().folders()) == folders
+    assert_same_rows(store.read("people").select("id"), [(number,) for number in range(1, 8)])
+
+
 def test_rows_with_other_columns_are_refused(spark, store):
     with pytest.raises(ValueError, match="has the columns"), store.transaction() as tx:
         tx.append("people", frame(spark, [(4,)], "id bigint"))
