@@ -7,8 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import flag_known, join_skewed
-
 SEARCH_FUNCS = ("simple_search", "name_search", "structured_string_search")
 ACCOUNT_FUNCS = ("create_user", "update_user", "delete_user")
 BOOKMARK_FUNCS = ("create_bookmark", "update_bookmark", "delete_bookmark")
@@ -21,15 +19,6 @@ def distinct_calls(calls: DataFrame, funcs: Iterable[str] | None, *columns: Colu
     return calls.select("call_id", *columns).distinct()
 
 
-def flag_known_user(calls: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``known_user``. If ``accounts`` has a column ``deleted_by``, an account ends with that call."""
-    if "deleted_by" not in accounts.columns:
-        return flag_known(calls, accounts, "user_id", "known_user")
-    flagged = join_skewed(calls, accounts.selectExpr("user_id", "true AS known_user", "deleted_by"), "user_id", "left")
-    known = F.expr("known_user IS TRUE AND (call_id > deleted_by) IS NOT TRUE")
-    return flagged.withColumn("known_user", known).drop("deleted_by")
-
-
 def as_changes(calls: DataFrame) -> DataFrame:
     """Add the ``seq`` and ``action`` of a change to calls such as ``create_user``."""
     return calls.withColumns({"seq": F.col("call_id"), "action": F.substring_index("func", "_", 1)})

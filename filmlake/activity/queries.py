@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.activity import accounts, bookmarks, usage, votes
 from filmlake.activity.calls import distinct_calls
+from filmlake.activity.known import Known
 from filmlake.activity.searches import apply_searches
 from filmlake.catalog.model import Catalog
 from filmlake.catalog.ratings import refresh_stored_ratings
@@ -64,7 +65,7 @@ def maintain_bookmarks(spark: SparkSession, data_dir: str, store_dir: str | None
     """Apply bookmark creations, updates and deletions; return the bookmarks that are left."""
     raw = SourceTables(spark, data_dir)
     with Store(spark, store_dir).transaction() as tx:
-        bookmarks.apply_bookmark_calls(tx, raw["user_calls"], bookmarks.Targets.of(raw))
+        bookmarks.apply_bookmark_calls(tx, raw["user_calls"], Known.of(raw, tx))
     return tx.read("user_bookmarks")
 
 
@@ -72,44 +73,43 @@ def bookmark_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every bookmark call whether it took effect, and if not, why."""
     raw = SourceTables(spark, data_dir)
     calls = bookmarks.bookmark_calls(raw["user_calls"])
-    return bookmarks.decide_bookmark_calls(calls, bookmarks.Targets.of(raw)).select("call_id", "func", "outcome")
+    return bookmarks.decide_bookmark_calls(calls, Known.of(raw)).select("call_id", "func", "outcome")
 
 
 def read_bookmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the final bookmarks, with names, of every user who asked for theirs."""
     raw = SourceTables(spark, data_dir)
-    targets = bookmarks.Targets.of(raw)
+    known = Known.of(raw)
     askers = raw["user_calls"].where("func = 'read_bookmarks'")
-    listed = restrict(bookmarks.final_bookmarks(raw["user_calls"], targets), "user_id", askers)
-    return bookmarks.with_names(listed, targets.titles, targets.persons)
+    listed = restrict(bookmarks.final_bookmarks(raw["user_calls"], known), "user_id", askers)
+    return bookmarks.with_names(listed, known.titles, known.persons)
 
 
 def log_searches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add signed-in users' searches to the search history; return the history."""
     raw = SourceTables(spark, data_dir)
     with Store(spark, store_dir).transaction() as tx:
-        apply_searches(tx, raw["user_calls"], raw["user_accounts"])
+        apply_searches(tx, raw["user_calls"], Known.of(raw, tx))
     return tx.read("user_search_history").drop("call_id")
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every submitted vote whether it is accepted, and if not, why."""
     raw = SourceTables(spark, data_dir)
-    screened = votes.screen_votes(raw["user_calls"], raw["user_accounts"], raw["title_basics"])
-    return screened.select("call_id", "outcome")
+    return votes.screen_votes(raw["user_calls"], Known.of(raw)).select("call_id", "outcome")
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vote that counts for every user and title: their last valid one."""
     raw = SourceTables(spark, data_dir)
-    return votes.current_votes(raw["user_calls"], raw["user_accounts"], raw["title_basics"])
+    return votes.current_votes(raw["user_calls"], Known.of(raw))
 
 
 def rate_titles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply users' votes to the vote history and the title ratings; return the ratings."""
     raw = SourceTables(spark, data_dir)
     with Store(spark, store_dir).transaction() as tx:
-        votes.apply_votes(tx, raw["user_calls"], raw["user_accounts"], raw["title_basics"], raw["title_ratings"])
+        votes.apply_votes(tx, raw["user_calls"], Known.of(raw, tx), raw["title_ratings"])
     return tx.read("ratings").select("tconst", "averagerating", "numvotes")
 
 
@@ -121,9 +121,8 @@ def upsert_rating_history(
     store = Store(spark, store_dir)
     early = F.col("received_time") < F.lit(second_batch_from).cast("timestamp_ntz")
     for batch in (early, ~early):
-        current = votes.current_votes(raw["user_calls"].where(batch), raw["user_accounts"], raw["title_basics"])
         with store.transaction() as tx:
-            changes = votes.merge_history(tx, current)
+            changes = votes.merge_history(tx, votes.current_votes(raw["user_calls"].where(batch), Known.of(raw, tx)))
     actions = changes.selectExpr(*votes.VOTE_KEY, "nvl2(previous_rating, 'updated', 'inserted') AS action")
     return (
         store.read("user_rating_history")
@@ -136,8 +135,7 @@ def upsert_rating_history(
 def rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every vote with the vote it replaced and the title's rating right after it."""
     raw = SourceTables(spark, data_dir)
-    valid = votes.valid_votes(raw["user_calls"], raw["user_accounts"], raw["title_basics"])
-    return votes.vote_trail(valid, raw["title_ratings"])
+    return votes.vote_trail(votes.valid_votes(raw["user_calls"], Known.of(raw)), raw["title_ratings"])
 
 
 def refresh_person_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -149,7 +147,7 @@ def refresh_person_ratings(spark: SparkSession, data_dir: str, store_dir: str |
         if "person_ratings" not in tx:
             refresh_stored_ratings(tx, credits, catalog.ratings)
     previous = store.read("person_ratings").withColumnRenamed("weighted_rating", "previous_rating")
-    current = votes.current_votes(catalog.raw["user_calls"], catalog.raw["user_accounts"], catalog.titles)
+    current = votes.current_votes(catalog.raw["user_calls"], Known.of(catalog.raw))
     with store.transaction() as tx:
         refresh_stored_ratings(tx, credits, votes.ratings_with_votes(catalog.ratings, current))
     return previous.join(store.read("person_ratings"), "nconst", "right")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.activity.calls import distinct_calls, flag_known_user
+from filmlake.activity.calls import distinct_calls
+from filmlake.activity.known import Known
 from filmlake.catalog.constraints import MAX_RATING, MIN_RATING
-from filmlake.operators.combining import among, flag_known, join_skewed
+from filmlake.operators.combining import among, join_skewed
 from filmlake.operators.parallel import run_together
 from filmlake.operators.scans import max_of, running, sum_of
 from filmlake.sources.ledger import allocate_ids, unseen
@@ -22,10 +23,10 @@ _IN_RANGE = f"rating BETWEEN {MIN_RATING} AND {MAX_RATING}"
 _POINTS = "rating - coalesce(previous_rating, 0)"
 
 
-def screen_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> DataFrame:
+def screen_votes(calls: DataFrame, known: Known) -> DataFrame:
     """Each vote with its ``outcome``: ``bad_rating``, ``unknown_title``, ``unknown_user`` or ``accepted``."""
     votes = distinct_calls(calls, ["rate"], "call_time", *VOTE_KEY, "rating")
-    flagged = flag_known_user(flag_known(votes, titles, "tconst", "known_title"), accounts)
+    flagged = known.flag_users(known.flag_titles(votes))
     outcome = (
         F.when(F.expr(f"({_IN_RANGE}) IS NOT TRUE"), "bad_rating")
         .when(~F.col("known_title"), "unknown_title")
@@ -35,10 +36,10 @@ def screen_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> Da
     return flagged.select(*votes.columns, outcome.alias("outcome"))
 
 
-def valid_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> DataFrame:
+def valid_votes(calls: DataFrame, known: Known) -> DataFrame:
     """The rows of the accepted votes, copies included."""
     votes = calls.where(f"func = 'rate' AND {_IN_RANGE}").select("call_id", "call_time", *VOTE_KEY, "rating")
-    return join_skewed(join_skewed(votes, titles, "tconst", "left_semi"), accounts, "user_id", "left_semi")
+    return join_skewed(join_skewed(votes, known.titles, "tconst", "left_semi"), known.accounts, "user_id", "left_semi")
 
 
 def latest_votes(votes: DataFrame) -> DataFrame:
@@ -50,9 +51,9 @@ def latest_votes(votes: DataFrame) -> DataFrame:
     )
 
 
-def current_votes(calls: DataFrame, accounts: DataFrame, titles: DataFrame) -> DataFrame:
+def current_votes(calls: DataFrame, known: Known) -> DataFrame:
     """The votes that count after a whole call log."""
-    return latest_votes(valid_votes(calls, accounts, titles))
+    return latest_votes(valid_votes(calls, known))
 
 
 def live_ratings(ratings: DataFrame) -> DataFrame:
@@ -113,19 +114,17 @@ def merge_history(tx: Transaction, votes: DataFrame) -> DataFrame:
     return winners.select(*VOTE_KEY, "rating", "previous_rating")
 
 
-def apply_votes(
-    tx: Transaction, calls: DataFrame, accounts: DataFrame, titles: DataFrame, initial_ratings: DataFrame
-) -> None:
+def apply_votes(tx: Transaction, calls: DataFrame, known: Known, source_ratings: DataFrame) -> None:
     """Apply the votes not seen before to ``user_rating_history`` and ``ratings``, in any batch order.
 
-    The store's first votes start from ``initial_ratings``. Every vote's outcome is added to
+    A store without ratings starts from ``source_ratings``. Every vote's outcome is added to
     ``vote_outcomes``, and invalid votes are kept whole in ``rejected_votes``.
     """
-    votes = unseen(screen_votes(calls, accounts, titles), tx, "vote_outcomes", "call_id")
+    votes = unseen(screen_votes(calls, known), tx, "vote_outcomes", "call_id")
     if votes is None:
         return
     if "vote_outcomes" not in tx:
-        tx.replace("ratings", live_ratings(initial_ratings))
+        tx.replace("ratings", live_ratings(tx.get("ratings", source_ratings)))
     accepted = F.col("outcome") == ACCEPTED
 
     def count_votes() -> None:

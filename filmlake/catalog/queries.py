@@ -80,7 +80,7 @@ def refresh_word_index(spark: SparkSession, data_dir: str, store_dir: str | None
     raw = SourceTables(spark, data_dir)
     occurrences = word_occurrences(raw["title_basics"], raw["omdb_data"], raw["title_principals"])
     with Store(spark, store_dir).transaction() as tx:
-        return refresh_index(tx, tx.read("word_index") if "word_index" in tx else raw["wi"], occurrences)
+        return refresh_index(tx, tx.get("word_index", raw["wi"]), occurrences)
 
 
 def title_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

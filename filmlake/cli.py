@@ -1,4 +1,4 @@
-"""The command line: run one job over a folder of source tables."""
+"""The command line: run a job over a folder of source tables, or question a published store."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ import inspect
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filmlake.plans.answers import CATALOG_FUNCS, call_catalog
+from filmlake.search.text import FILTERS
 from filmlake.session import build_session
+from filmlake.sources.store import Store
 
 _PACKAGES = ("catalog", "search", "activity", "plans", "commerce", "request_log", "streaming", "network", "models")
 
@@ -25,25 +29,59 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def ask(spark: SparkSession, store_dir: str, func: str, words: Sequence[str], **filters: str | None) -> DataFrame:
+    """Put one question to a published catalogue: a search text, a title id, keywords or filters."""
+    text = F.lit(" ".join(words))
+    arguments = {
+        "search_text": text,
+        "tconst": text,
+        "keywords": F.lit(list(words)).cast("array<string>"),
+        "filters": F.struct(*(F.lit(filters.get(name)).cast("string").alias(name) for name in FILTERS)),
+    }
+    argument = CATALOG_FUNCS[func].argument
+    question = spark.range(1).select(F.col("id").alias("answer_id"), arguments[argument].alias(argument))
+    answer = call_catalog(Store(spark, store_dir).snapshot(), func, question)
+    return answer.orderBy("place").drop("answer_id", argument)
+
+
+def sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query over the tables of a store."""
+    stored = Store(spark, store_dir).snapshot()
+    for table in stored:
+        stored.read(table).createOrReplaceTempView(table)
+    return spark.sql(statement)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, and write or show its result."""
+    """Run the command, and write or show its result."""
     options = vars(_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
-    result = job(build_session(), **options)
+    command, output = options.pop("command"), options.pop("output")
+    result = command(build_session(), **options)
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=50)
+        result.show(100, truncate=50)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="filmlake", description="Run one job over a folder of source tables.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the source tables")
+    parser = argparse.ArgumentParser(prog="filmlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(function: Callable[..., DataFrame], folder: str, meaning: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(command=function)
+        command.add_argument(folder, help=meaning)
         command.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")
+        return command
+
+    question = add(ask, "store_dir", "folder of a built catalogue")
+    question.add_argument("func", choices=CATALOG_FUNCS)
+    question.add_argument("words", nargs="*")
+    for name in FILTERS:
+        question.add_argument(f"--{name}", help="filter of a structured search")
+    add(sql, "store_dir", "folder of the store").add_argument("statement")
+    for job in jobs().values():
+        command = add(job, "data_dir", "folder of the source tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser

@@ -11,9 +11,10 @@ from filmlake.commerce import categories, documents, reports
 from filmlake.commerce.entities import Shop
 from filmlake.operators.combining import Keys, join_skewed
 from filmlake.request_log.routing import reads_by_id
+from filmlake.sources.schemas import empty_table
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Store
-from filmlake.sources.tables import SourceTables, empty_table
+from filmlake.sources.tables import SourceTables
 
 PRODUCT_SEARCHES = ("red", "Red", "l r", "get", "%")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.activity.known import Known
 from filmlake.activity.votes import current_votes
 from filmlake.catalog.model import Catalog
 from filmlake.catalog.normalize import by_genre
@@ -70,7 +71,7 @@ def learned_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _votes(catalog: Catalog) -> DataFrame:
-    return current_votes(catalog.raw["user_calls"], catalog.raw["user_accounts"], catalog.titles)
+    return current_votes(catalog.raw["user_calls"], Known.of(catalog.raw))
 
 
 def _before(day: str) -> Column:

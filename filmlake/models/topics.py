@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.models.vocabulary import telling_words
+from filmlake.sources.schemas import empty_table
 from filmlake.sources.scratch import materialize_counted
-from filmlake.sources.tables import empty_table
 
 TOPIC_SHARES = "tconst string, topic int, share double, topic_words string"
 

@@ -14,7 +14,7 @@ from filmlake.operators.parallel import run_together
 from filmlake.operators.ranking import top_k
 from filmlake.sources.scratch import materialize, materialize_measured
 
-# A performer weighs up their own circle and this many of those they have the most links into.
+# A performer chooses among this many circles: those they have the most links into.
 _CHOICES = 8
 # Someone with this share of all links would draw everyone into one circle, so founds none.
 _HUB_SHARE = 0.05

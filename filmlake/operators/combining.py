@@ -25,8 +25,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     Spark splits a skewed partition only if both sides come straight from the join's own shuffle and
     nothing after the join relies on its partitioning. Next to an aggregate or another join on the
     same key it shares that shuffle instead, and the hot key stays in one task. Null-safe keys rule
-    the sharing out. Nulls still match nothing, and a small side is still broadcast. Supports inner,
-    left, semi and anti joins.
+    that out, except between two of these joins in a row. Nulls still match nothing, and a small
+    side is still broadcast. Supports inner, left, semi and anti joins.
     """
     renamed = {key: f"_lookup_{key}" for key in _as_list(on)}
     right = lookup.where(" AND ".join(f"`{key}` IS NOT NULL" for key in renamed)).withColumnsRenamed(renamed)

@@ -2,8 +2,9 @@
 
 With its elements sorted from rare to common, a set can reach the threshold with another only if
 they share an element early in both lists. From that element on, the two *tails* and the two sizes
-decide the overlap. Tails that start at a common element hold only commoner ones, so the many sets
-around a hot element collapse into a few distinct tails, and only those are compared.
+decide the overlap, so sets with the same tail and size are one *shape* and are compared once. Tails
+that start at a common element hold only commoner ones, which collapses the many sets around a hot
+element into a few shapes. Shapes meet only if they share their first element and another.
 """
 
 from __future__ import annotations
@@ -16,29 +17,27 @@ from filmlake.operators.ranking import rank_all, top_k
 from filmlake.sources.scratch import materialize, materialize_measured
 
 # Sets up to this size are held as arrays; larger ones stay one row per element.
-MAX_ARRAY = 256
+MAX_ARRAY = 200
 
+_MIN_SHARED = 2
 _TOLERANCE = 1e-9
 
 
-def similar_sets(
-    elements: DataFrame, k: int, threshold: float, min_size: int = 1, max_array: int = MAX_ARRAY
-) -> DataFrame:
-    """Each set's first ``k`` others with an overlap of at least ``threshold``, by overlap, then id.
+def similar_sets(elements: DataFrame, k: int, threshold: float, max_array: int = MAX_ARRAY) -> DataFrame:
+    """``(id, other, overlap, place)``: each set's first ``k`` others by overlap, descending, then id.
 
-    ``elements`` is ``(id, element)``, distinct and materialized. Sets below ``min_size`` take no
-    part. Returns ``(id, other, overlap, place)``.
+    Two sets qualify if they share at least two elements and their overlap reaches ``threshold``.
+    ``elements`` is ``(id, element)``, distinct and materialized.
     """
-    sizes = elements.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = elements.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= _MIN_SHARED)
     rarity = elements.groupBy("element").count()
     sized, measured = materialize_measured(
         join_skewed(join_skewed(elements, sizes, "id"), rarity, "element"), largest=F.max("size")
     )
-    smallest_partner = F.greatest(F.col("size") * threshold, F.lit(min_size))
-    least_shared = F.ceil((F.col("size") + smallest_partner) * threshold / (1 + threshold) - _TOLERANCE)
+    least_shared = F.greatest(F.ceil(F.col("size") * threshold - _TOLERANCE), F.lit(_MIN_SHARED))
     prefix = (F.col("size") - least_shared + 1).cast("int")
 
-    pairs = _among_arrays(sized.where(F.col("size") <= max_array), prefix, k, threshold)
+    pairs = _by_shapes(sized.where(F.col("size") <= max_array), prefix, k, threshold)
     if (measured["largest"] or 0) > max_array:
         large = _row_by_row(sized.where(F.col("size") >= max_array * threshold), prefix, threshold)
         pairs = pairs.unionByName(large)
@@ -50,39 +49,33 @@ def _overlap(shared: Column) -> Column:
     return (shared / (F.col("size") + F.col("other_size") - shared)).alias("overlap")
 
 
-def _among_arrays(sized: DataFrame, prefix: Column, k: int, threshold: float) -> DataFrame:
-    """Pairs with the overlap of two tails: a lower bound, and exact from the first shared element."""
+def _by_shapes(sized: DataFrame, prefix: Column, k: int, threshold: float) -> DataFrame:
+    """Pairs with the overlap of two tails: a lower bound, and exact from the first shared element on."""
     tails = materialize(
         sized.groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("sorted"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), prefix)))
         .selectExpr("id", "size", "slice(sorted, start, int(size)) AS tail")
+        .withColumn("shape", F.expr("unhex(left(sha2(to_json(struct(size, tail)), 256), 32))"))
     )
-    shapes = materialize(
-        top_k(tails, ["tail", "size"], ["id"], k + 1)
-        .groupBy("tail", "size")
-        .agg(F.collect_list("id").alias("ids"))
-        .withColumn("head", F.get("tail", 0))
+    firsts = materialize(top_k(tails, ["shape"], ["id"], k + 1))
+    keys = firsts.where("place = 1").selectExpr(
+        "shape", "size", "tail[0] AS head", "explode(slice(tail, 2, int(size))) AS later"
     )
     partners = (
-        shapes.drop("ids")
-        .join(shapes.toDF("other_tail", "other_size", "others", "head"), "head")
-        .select("tail", "size", "others", _overlap(F.size(F.array_intersect("tail", "other_tail"))))
+        keys.join(keys.toDF("other_shape", "other_size", "head", "later"), ["head", "later"])
+        .groupBy("shape", "size", "other_shape", "other_size")
+        .agg(_overlap(F.count("*") + 1))
         .where(F.col("overlap") >= threshold)
-        .withColumn("other", F.explode("others"))
-        .groupBy("tail", "size", "other")
-        .agg(F.max("overlap").alias("overlap"))
+        .join(firsts.selectExpr("shape AS other_shape", "id AS other"), "other_shape")
     )
-    shortlist = top_k(partners, ["tail", "size"], [F.desc("overlap"), "other"], k + 1)
-    return join_skewed(tails, shortlist, ["tail", "size"]).select("id", "other", "overlap")
+    shortlist = top_k(partners.select("shape", "other", "overlap"), ["shape"], [F.desc("overlap"), "other"], k + 1)
+    return join_skewed(tails, shortlist, "shape").select("id", "other", "overlap")
 
 
 def _row_by_row(sized: DataFrame, prefix: Column, threshold: float) -> DataFrame:
-    early = materialize(
-        rank_all(sized, ["id"], ["count", "element"])
-        .where(F.col("place") <= prefix)
-        .select("id", "size", "element")
-    )
+    ranked = rank_all(sized, ["id"], ["count", "element"])
+    early = materialize(ranked.where(F.col("place") <= prefix).select("id", "size", "element"))
     candidates = (
         early.join(early.toDF("other", "other_size", "element"), "element")
         .where(F.col("id") != F.col("other"))
@@ -94,7 +87,8 @@ def _row_by_row(sized: DataFrame, prefix: Column, threshold: float) -> DataFrame
         join_skewed(sized, candidates, "id")
         .join(sized.selectExpr("id AS other", "element"), ["other", "element"], "left_semi")
         .groupBy("id", "other", "size", "other_size")
-        .agg(_overlap(F.count("*")))
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= _MIN_SHARED)
+        .select("id", "other", _overlap(F.col("shared")))
         .where(F.col("overlap") >= threshold)
-        .select("id", "other", "overlap")
     )

@@ -21,8 +21,8 @@ from filmlake.operators.combining import union_all
 from filmlake.operators.parallel import run_together
 from filmlake.operators.ranking import top_k
 from filmlake.sources.files import MetadataFolder
+from filmlake.sources.schemas import empty_table
 from filmlake.sources.scratch import new_folder
-from filmlake.sources.tables import empty_table
 
 # An upsert writes only the changed rows. After this many, the table is rewritten as a whole.
 MAX_CHANGE_SETS = 12
@@ -67,6 +67,10 @@ class Snapshot:
         unchanged = rows.join(changes, table["key"], "left_anti")
         return unchanged.select(rows.columns).union(latest.select(rows.columns))
 
+    def get(self, name: str, default: DataFrame) -> DataFrame:
+        """A table, or ``default`` if the store does not have it."""
+        return self.read(name) if name in self else default
+
     def folders(self) -> list[str]:
         """The data folders that this version reads. Older ones can be expired."""
         tables = self._tables.values()

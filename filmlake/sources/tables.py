@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.sources.schemas import SOURCE_TABLES
+from filmlake.sources.schemas import RAW_CATALOG, SOURCE_TABLES
+from filmlake.sources.store import Snapshot, Store
 
 
-@dataclass(frozen=True)
 class SourceTables:
-    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files.
 
-    spark: SparkSession
-    folder: str
+    If text dumps have been imported into the folder, the raw catalogue tables come from that import.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name in RAW_CATALOG and name in self._imported:
+            return self._imported.read(name, SOURCE_TABLES[name])
+        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up files as they arrive."""
@@ -25,9 +31,8 @@ class SourceTables:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a glob that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-
+        return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    @cached_property
+    def _imported(self) -> Snapshot:
+        return Store(self.spark, self._folder).snapshot()

@@ -7,16 +7,15 @@ running, pass the same update to ``filmlake.streaming.runner.follow`` with an in
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.activity.bookmarks import Targets, apply_bookmark_calls
+from filmlake.activity.bookmarks import apply_bookmark_calls
+from filmlake.activity.known import Known
 from filmlake.activity.searches import apply_searches
 from filmlake.activity.votes import apply_votes
-from filmlake.sources.schemas import SOURCE_TABLES
-from filmlake.sources.store import Store
-from filmlake.sources.tables import SourceTables, empty_table
+from filmlake.sources.schemas import SOURCE_TABLES, empty_table
+from filmlake.sources.store import Store, Transaction
+from filmlake.sources.tables import SourceTables
 from filmlake.streaming.attribution import attribute_votes
 from filmlake.streaming.counts import count_statuses, count_title_activity
 from filmlake.streaming.runner import Update, follow
@@ -29,9 +28,10 @@ FILES_PER_BATCH = 10_000
 def stream_title_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep title ratings current as votes, changed votes and late votes arrive."""
     raw = SourceTables(spark, data_dir)
-    update = partial(
-        apply_votes, accounts=raw["user_accounts"], titles=raw["title_basics"], initial_ratings=raw["title_ratings"]
-    )
+
+    def update(tx: Transaction, calls: DataFrame) -> None:
+        apply_votes(tx, calls, Known.of(raw, tx), raw["title_ratings"])
+
     ratings = _caught_up(raw, "user_calls", update, store_dir, "ratings")
     return ratings.where("user_votes > 0").select("tconst", "user_votes", "numvotes", "averagerating")
 
@@ -39,21 +39,30 @@ def stream_title_ratings(spark: SparkSession, data_dir: str, store_dir: str | No
 def stream_search_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Feed the search history from the call stream, exactly once per search."""
     raw = SourceTables(spark, data_dir)
-    update = partial(apply_searches, accounts=raw["user_accounts"])
+
+    def update(tx: Transaction, calls: DataFrame) -> None:
+        apply_searches(tx, calls, Known.of(raw, tx))
+
     return _caught_up(raw, "user_calls", update, store_dir, "user_search_history").drop("call_id")
 
 
 def stream_bookmarks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep the bookmarks current from calls that can arrive out of order."""
     raw = SourceTables(spark, data_dir)
-    update = partial(apply_bookmark_calls, targets=Targets.of(raw))
+
+    def update(tx: Transaction, calls: DataFrame) -> None:
+        apply_bookmark_calls(tx, calls, Known.of(raw, tx))
+
     return _caught_up(raw, "user_calls", update, store_dir, "user_bookmarks")
 
 
 def stream_trending_titles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Track the 20 titles with the most calls in every sliding week."""
     raw = SourceTables(spark, data_dir)
-    update = partial(count_title_activity, titles=raw["title_basics"])
+
+    def update(tx: Transaction, calls: DataFrame) -> None:
+        count_title_activity(tx, calls, tx.get("titles", raw["title_basics"]))
+
     return _caught_up(raw, "user_calls", update, store_dir, "trending_titles")
 
 

@@ -204,13 +204,13 @@ def test_similar_sets_are_exact(spark, side_by_side, threshold, max_array):
     cumulative = list(accumulate(1 / rank for rank in range(1, 16)))
     sets = {i: set(random.choices(range(15), cum_weights=cumulative, k=random.randint(1, 14))) for i in range(120)}
     elements = frame(spark, [(i, element) for i in sets for element in sets[i]], "id int, element int")
-    eligible = [i for i in sets if len(sets[i]) >= 2]
     expected = []
-    for i in eligible:
-        overlaps = {other: len(sets[i] & sets[other]) / len(sets[i] | sets[other]) for other in eligible if other != i}
+    for i in sets:
+        sharing = [other for other in sets if other != i and len(sets[i] & sets[other]) >= 2]
+        overlaps = {other: len(sets[i] & sets[other]) / len(sets[i] | sets[other]) for other in sharing}
         best = sorted((other for other in overlaps if overlaps[other] >= threshold), key=lambda o: (-overlaps[o], o))
         expected += [(i, other, overlaps[other], place) for place, other in enumerate(best[:3], start=1)]
-    found = side_by_side(lambda threshold, max_array: similar_sets(elements, 3, threshold, 2, max_array).collect())
+    found = side_by_side(lambda threshold, max_array: similar_sets(elements, 3, threshold, max_array).collect())
     assert_same_rows(map(tuple, found), expected)
 
 

@@ -9,12 +9,14 @@ from filmlake.catalog.constraints import FOREIGN_KEYS
 from filmlake.catalog.documents import describe_documents, nest_titles
 from filmlake.catalog.model import CATALOG_TABLES, Catalog
 from filmlake.catalog.queries import build_catalog, import_text_dumps
+from filmlake.cli import main
 from filmlake.operators.cascade import cascade_delete
 from filmlake.plans.queries import cascade_delete_titles
 from filmlake.search import keywords, people, text
 from filmlake.search.titles import similar_by_genre
 from filmlake.sources.dumps import write_dump
 from filmlake.sources.schemas import RAW_CATALOG, USER_TABLES
+from filmlake.sources.scratch import new_folder
 from filmlake.sources.store import Store
 from filmlake.sources.tables import SourceTables
 from tests.support import assert_matches_plain_sql, assert_same_rows, frame, rows_of, write_tables
@@ -187,6 +189,25 @@ def test_character_and_name_must_match_on_one_credit(built, side_by_side, filter
     side_by_side(case)
 
 
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        (["ask", "simple_search", "harbor", "ii"], "tconst", ["t2"]),
+        (["ask", "popular_actors", "t1"], "nconst", ["n2", "n1"]),
+        (["ask", "query_match", "red", "war"], "tconst", ["t1", "t2"]),
+        (["ask", "structured_string_search", "--name", "park"], "tconst", ["t1", "t3"]),
+        (["sql", "SELECT genre FROM genres ORDER BY genre_id"], "genre", ["Action", "Crime", "Drama"]),
+    ],
+)
+def test_questions_from_the_command_line(spark, store, side_by_side, command, column, expected):
+    def case(command, column, expected):
+        output = new_folder(spark)
+        main([command[0], store.folder, *command[1:], "--output", output])
+        assert_same_rows(spark.read.parquet(output).select(column), [(value,) for value in expected])
+
+    side_by_side(case)
+
+
 def test_a_delete_cascades_through_the_stored_tables(spark, folder, store, built):
     report = cascade_delete_titles(spark, folder, store.folder)
     assert_same_rows(report.select("tconst", "blocked", "credit_rows"), [("t3", True, 0), ("t5", False, 2)])
@@ -224,7 +245,7 @@ def test_dumps_load_unchanged_but_for_the_padding_of_ids(spark, awkward_dir, awk
         write_dump(rows.selectExpr(*padded).toDF(*rows.columns), f"{tmp_path}/{name}")
     profile = import_text_dumps(spark, str(tmp_path), store.folder).where("table_name = 'title_basics'")
     for name in RAW_CATALOG:
-        assert_same_rows(store.read(name), awkward_tables[name])
+        assert_same_rows(SourceTables(spark, store.folder)[name], awkward_tables[name])
     names = [row[2] for row in awkward_tables["title_basics"] if row[2] is not None]
     expected = ("title_basics", "primarytitle", 40, 40 - len(names), len(set(names)), sum(map(len, names)))
     assert expected in rows_of(profile)
