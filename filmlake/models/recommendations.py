@@ -51,26 +51,12 @@ def by_liked_genres(votes: DataFrame, titles: DataFrame, limit: int = 20) -> Dat
     """
     shelves = materialize(rank_all(by_genre_set(titles), ["genre_set"], ["item"]))
     voted = materialize(votes.join(shelves, "tconst").select("user_id", "tconst", "rating", "genre_set"))
-    genre = F.explode(F.split("genre_set", ",")).alias("genre")
-    tastes = voted.where(F.col("rating") >= LIKED_FROM).select("user_id", genre).groupBy("user_id", "genre").count()
-    sets = shelves.where("place = 1").select("genre_set", "item", genre)
-    scores = spread(tastes).join(sets, "genre").groupBy("user_id", "genre_set", "item")
-    taken = voted.groupBy("user_id", "genre_set").agg(F.count("*").alias("taken"))
-
-    fresh = scores.agg(F.sum("count").alias("score")).join(taken, ["user_id", "genre_set"], "left_anti")
-    best_fresh = top_k(fresh, ["user_id"], [F.desc("score"), "item"], limit)
-    visited = (
-        taken.select("*", genre)
-        .join(tastes, ["user_id", "genre"])
-        .groupBy("user_id", "genre_set", "taken")
-        .agg(F.sum("count").alias("score"))
-    )
-    requests = union_all(
-        rows.selectExpr("user_id", "genre_set", "score", f"{depth} AS depth")
-        for rows, depth in [(best_fresh, f"{limit + 1} - place"), (visited, f"{limit} + taken")]
-    )
-    offered = take_leading(requests, shelves, ["genre_set"], "depth").join(voted, ["user_id", "tconst"], "left_anti")
-    return top_k(offered, ["user_id"], [F.desc("score"), "item"], limit).select("user_id", "place", "tconst", "score")
+    requests = materialize(_sets_worth_opening(voted, shelves.where("place = 1"), limit))
+    deepest = requests.groupBy("genre_set").agg(F.max("depth").alias("deepest"))
+    fronts = materialize(join_skewed(shelves, deepest, "genre_set").where("place <= deepest"))
+    offered = take_leading(requests, fronts, ["genre_set"], "depth").join(voted, ["user_id", "tconst"], "left_anti")
+    ranked = top_k(offered, ["user_id"], [F.desc("score"), "item"], limit)
+    return ranked.select("user_id", "place", "tconst", "score")
 
 
 def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> DataFrame:
@@ -85,32 +71,62 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
     labelled = titles.select("tconst", F.when(F.size(genres) > 0, genres).otherwise(F.lit([","])).alias("genres"))
     votes, total = materialize_counted(votes.select("user_id", "tconst").join(labelled, "tconst"))
     split_votes = votes.selectExpr("user_id", "explode(genres) AS genre", "1 / size(genres) AS part")
-    popularity = materialize(votes.groupBy("tconst", "genres").agg(F.count("*").alias("voters")))
-    by_popularity = [F.desc("voters"), "tconst"]
-
     genre_sizes = split_votes.groupBy("genre").agg(F.sum("part").alias("genre_votes"))
     visits = split_votes.groupBy("user_id", "genre").agg(F.sum("part").alias("part"), F.count("*").alias("own"))
     tastes = materialize(join_skewed(visits, genre_sizes, "genre"))
     users = votes.groupBy("user_id").agg(F.count("*").alias("own"))
-    charts = [
-        (users, number_rows(popularity, by_popularity, "place"), []),
-        (tastes, rank_all(popularity.withColumn("genre", F.explode("genres")), ["genre"], by_popularity), ["genre"]),
-    ]
-    candidates = (
-        union_all(
-            take_leading(asking.withColumn("depth", F.col("own") + limit), chart, keys, "depth")
-            for asking, chart, keys in charts
-        )
-        .select("user_id", "tconst", "genres", "voters")
-        .distinct()
-        .join(votes, ["user_id", "tconst"], "left_anti")
-    )
-    chance = f"voters * (coalesce(pull, 0) + {_TASTE_SHRINKAGE / max(total, 1)}D) / (own + {_TASTE_SHRINKAGE})"
+
+    candidates = _popular_unvoted(votes, users, tastes, limit).withColumn("genre", F.explode("genres"))
     pulls = (
-        join_skewed(candidates.withColumn("genre", F.explode("genres")), tastes, ["user_id", "genre"], "left")
+        join_skewed(candidates, tastes, ["user_id", "genre"], "left")
         .groupBy("user_id", "tconst", "voters")
-        .agg(F.expr("sum(part / genre_votes) / count(*)").alias("pull"))
+        .agg(F.expr("coalesce(sum(part / genre_votes), 0) / count(*)").alias("pull"))
     )
+    chance = f"voters * (pull + {_TASTE_SHRINKAGE / max(total, 1)}D) / (own + {_TASTE_SHRINKAGE})"
     # Single precision hides the noise of summing in varying order, so equal scores tie.
     scored = join_skewed(pulls, users, "user_id").withColumn("score", F.expr(f"double(float({chance}))"))
-    return top_k(scored, ["user_id"], [F.desc("score"), "tconst"], limit).select("user_id", "place", "tconst", "score")
+    ranked = top_k(scored, ["user_id"], [F.desc("score"), "tconst"], limit)
+    return ranked.select("user_id", "place", "tconst", "score")
+
+
+def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -> DataFrame:
+    """``(user_id, genre_set, score, depth)``, where ``depth`` is how many of the set's titles may be needed."""
+    genre = F.explode(F.split("genre_set", ",")).alias("genre")
+    sets = number_rows(first_titles.select("genre_set", "item"), ["item"], "set_number").drop("item")
+    tastes = voted.where(F.col("rating") >= LIKED_FROM).select("user_id", genre).groupBy("user_id", "genre").count()
+    taken = materialize(voted.groupBy("user_id", "genre_set").agg(F.count("*").alias("taken")).join(sets, "genre_set"))
+    # A user has at most one row per genre and one per set, so all their scoring can stay in one task.
+    fresh = (
+        spread(tastes, "user_id")
+        .join(sets.select("set_number", genre), "genre")
+        .groupBy("user_id", "set_number")
+        .agg(F.sum("count").alias("score"))
+        .join(taken, ["user_id", "set_number"], "left_anti")
+    )
+    best_fresh = top_k(fresh, ["user_id"], [F.desc("score"), "set_number"], limit).join(sets, "set_number")
+    visited = (
+        taken.select("*", genre)
+        .join(tastes, ["user_id", "genre"])
+        .groupBy("user_id", "genre_set", "taken")
+        .agg(F.sum("count").alias("score"))
+    )
+    return union_all(
+        rows.selectExpr("user_id", "genre_set", "score", f"{depth} AS depth")
+        for rows, depth in [(best_fresh, f"{limit + 1} - place"), (visited, f"{limit} + taken")]
+    )
+
+
+def _popular_unvoted(votes: DataFrame, users: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
+    """``(user_id, tconst, genres, voters)``. A chart is read one title further for each ``own`` vote in it."""
+    popularity = materialize(votes.groupBy("tconst", "genres").agg(F.count("*").alias("voters")))
+    order = [F.desc("voters"), "tconst"]
+    charts = [
+        (users, number_rows(popularity, order, "place"), []),
+        (tastes, rank_all(popularity.withColumn("genre", F.explode("genres")), ["genre"], order), ["genre"]),
+    ]
+    leading = union_all(
+        take_leading(asking.withColumn("depth", F.col("own") + limit), chart, keys, "depth")
+        for asking, chart, keys in charts
+    )
+    candidates = leading.select("user_id", "tconst", "genres", "voters").distinct()
+    return candidates.join(votes, ["user_id", "tconst"], "left_anti")

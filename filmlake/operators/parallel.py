@@ -17,10 +17,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that come from only a few files out to all cores, ahead of costly work per row.
 
-    A table of many files already gets enough tasks and is not shuffled.
+    Rows are dealt out evenly, or by ``keys``. A table of many files already gets enough tasks and
+    is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *keys)

@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.scans import Order, number_rows
-from filmlake.sources.scratch import materialize_counted, materialize_measured
+from filmlake.sources.scratch import materialize, materialize_counted
 from filmlake.sources.store import Snapshot, Transaction
 
 
 def unseen(rows: DataFrame, snapshot: Snapshot, ledger: str, id_column: str) -> DataFrame | None:
     """The rows whose id is not yet in the table ``ledger``, materialized; None if a rerun finds none.
 
-    The caller adds them to the ledger in the transaction that applies them. Ids rise with time, so
-    only the ledger's files that overlap the batch's id range are read. This drops repeats however
-    late they come, which a watermark cannot do.
+    The caller adds them to the ledger in the transaction that applies them. This drops repeats
+    however late they come, which a watermark cannot do.
     """
-    rows, ids = materialize_measured(rows, low=F.min(id_column), high=F.max(id_column))
+    rows = materialize(rows)
     if ledger not in snapshot:
         return rows
-    seen = snapshot.read(ledger).where(F.col(id_column).between(ids["low"], ids["high"]))
+    seen = in_range_of(rows, snapshot.read(ledger), id_column)
     rows, found = materialize_counted(rows.join(seen, id_column, "left_anti"))
     return rows if found else None
 
 
+def in_range_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` lies between its lowest and highest value in ``batch``.
+
+    Tables grow in order of arrival, so for ids and times this filter skips all but the recent files.
+    """
+    if not stored.inputFiles():
+        return stored
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
+    return stored.where(F.col(column).between(low, high))
+
+
 def allocate_ids(tx: Transaction, table: str, column: str, rows: DataFrame, order: Order) -> DataFrame:
     """Give new rows of ``table`` the next ids in ``column``. The id of a deleted row is not used again."""
     if table not in tx.last_ids:

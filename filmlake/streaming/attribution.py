@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from filmlake.activity.calls import SEARCH_FUNCS, distinct_calls
 from filmlake.functions.times import MICROS_PER_MINUTE, epoch_micros, time_slot
-from filmlake.operators.combining import join_skewed
+from filmlake.operators.combining import among
 from filmlake.operators.parallel import run_together
 from filmlake.operators.scans import max_of, running
-from filmlake.sources.ledger import unseen
+from filmlake.sources.ledger import in_range_of, unseen
 from filmlake.sources.store import Transaction
 
 WINDOW_MINUTES = 30
@@ -36,8 +36,9 @@ def attribute_votes(tx: Transaction, calls: DataFrame) -> None:
     if new is None:
         return
     if "searches_and_votes" in tx:
-        context = new.unionByName(_near(tx.read("searches_and_votes"), new, [-1, 0, 1]))
-        attributions = _near(_latest_searches(context), new, [0, 1])
+        needed = _slots_after(new, [-1, 0, 1])
+        context = among(in_range_of(needed, tx.read("searches_and_votes"), "slot"), needed, needed.columns)
+        attributions = among(_latest_searches(new.unionByName(context)), _slots_after(new, [0, 1]), needed.columns)
     else:
         attributions = _latest_searches(new)
     run_together(
@@ -64,7 +65,6 @@ def _latest_searches(events: DataFrame) -> DataFrame:
     )
 
 
-def _near(rows: DataFrame, new: DataFrame, offsets: list[int]) -> DataFrame:
-    """The rows that lie one of ``offsets`` slots after a new call of the same user."""
-    slot = F.explode(F.array(*(F.col("slot") + offset for offset in offsets))).alias("slot")
-    return join_skewed(rows, new.select("user_id", slot).distinct(), ["user_id", "slot"], "left_semi")
+def _slots_after(events: DataFrame, offsets: list[int]) -> DataFrame:
+    slots = F.array(*(F.col("slot") + offset for offset in offsets))
+    return events.select("user_id", F.explode(slots).alias("slot"))

@@ -11,7 +11,7 @@ from filmlake.operators.combining import join_skewed
 from filmlake.operators.parallel import run_together, spread
 from filmlake.operators.ranking import top_k
 from filmlake.request_log.protocol import OK, with_status
-from filmlake.sources.ledger import unseen
+from filmlake.sources.ledger import in_range_of, unseen
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Transaction
 
@@ -71,9 +71,9 @@ def count_title_activity(
 
 
 def _plus_stored(tx: Transaction, table: str, added: DataFrame, key: list[str]) -> DataFrame:
-    """The counts in the last column of ``added``, increased by those that ``table`` already has."""
+    """The counts in the last column of ``added``, plus those in ``table``. The key starts with the window."""
     if table not in tx:
         return added
     count = added.columns[-1]
-    stored = tx.read(table).join(added, key, "left_semi").withColumnRenamed(count, "stored")
+    stored = in_range_of(added, tx.read(table), key[0]).join(added, key, "left_semi").withColumnRenamed(count, "stored")
     return added.join(stored, key, "left").selectExpr(*key, f"{count} + coalesce(stored, 0) AS {count}")

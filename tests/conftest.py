@@ -13,11 +13,13 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Any join that degenerates into a cross join fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving time exposes any hidden conversion of the zoneless timestamps.
             "spark.sql.session.timeZone": "America/New_York",
         },

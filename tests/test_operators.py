@@ -5,6 +5,7 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from filmlake.operators.combining import join_skewed, restrict
@@ -16,6 +17,7 @@ from filmlake.operators.ranking import rank_all, take_leading, top_k
 from filmlake.operators.scans import max_of, min_of, number_rows, running, sum_of
 from filmlake.operators.similarity import similar_sets
 from filmlake.operators.spelling import one_edit_apart
+from filmlake.sources.scratch import materialize_counted
 from tests.awkward import SEARCHES, TEXTS
 from tests.support import assert_same_rows, final_plan, frame
 
@@ -51,6 +53,17 @@ def test_row_numbers_are_dense_and_independent_of_partitioning(wide_spark):
     assert_same_rows(number_rows(table.where("value < 0"), ["value"], "id"), [])
 
 
+def test_retried_tasks_change_neither_numbers_nor_counts(wide_spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    flaky = wide_spark.range(0, 100, 1, 2).mapInArrow(lose_first_attempt, "id bigint")
+    assert materialize_counted(flaky)[1] == 100
+    assert_same_rows(number_rows(flaky, ["id"], "number"), [(i, i + 1) for i in range(100)])
+
+
 def test_top_k_cuts_groups_before_the_shuffle(spark):
     ranked = top_k(spark.range(1000).withColumn("key", F.lit(1) + F.col("id") % 2), ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in final_plan(ranked)
@@ -111,7 +124,7 @@ def expected_matches(texts, searches):
     return [(text, search) for text, search in pairs if like(f"%{search.lower()}%", text.lower())]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 21_000, 1 << 20], ids=["anchors", "both", "automaton"])
 def test_pattern_join_finds_each_match_once(spark, max_broadcast_bytes):
     random = Random(2)
     texts = TEXTS + ["".join(random.choices("aÉ🎬%\\", [6, 4, 2, 1, 1], k=random.randrange(25))) for _ in range(150)]
@@ -182,9 +195,8 @@ def test_union_sizes_are_exact_however_groups_are_deferred(groups, group_tables,
 
 
 def test_a_group_that_holds_everyone_is_never_paired_up(spark):
-    everyone = spark.range(100_000)
-    seeds = everyone.selectExpr("id AS seed", "0 AS `group`")
-    members = everyone.selectExpr("0 AS `group`", "id AS item", "1 AS weight")
+    everyone = materialize(spark.range(100_000).selectExpr("id AS seed", "0 AS `group`", "id AS item", "1 AS weight"))
+    seeds, members = everyone.select("seed", "group"), everyone.drop("seed")
     best = top_overlaps(seeds, members, 1, distinct_by=(F.col("seed"), F.col("item")))
     assert_same_rows(best.groupBy("item").count(), [(0, 99_999), (1, 1)])
     assert_same_rows(union_sizes(seeds, members).groupBy("size").count(), [(100_000, 100_000)])

@@ -6,11 +6,11 @@ import pytest
 
 from filmlake.sources import store as store_module
 from filmlake.sources.dumps import read_dump, write_dump
-from filmlake.sources.ledger import allocate_ids, unseen
+from filmlake.sources.ledger import allocate_ids, in_range_of, unseen
 from filmlake.sources.scratch import materialize, shared_folder
 from filmlake.sources.store import Store
 from tests.awkward import TEXTS
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 SCHEMA = "id bigint, name string"
 
@@ -88,6 +88,12 @@ def test_the_ledger_lets_each_id_through_once(spark, store):
     assert unseen(frame(spark, [], SCHEMA), store.snapshot(), "people", "id") is None
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_the_stored_table(spark, store):
+    recent = in_range_of(frame(spark, [(2, "b"), (7, "g")], SCHEMA), store.read("people"), "id")
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,7)" in final_plan(recent)
+    assert_same_rows(recent, [(2, "b"), (3, "c")])
+
+
 def test_ids_of_deleted_rows_are_not_used_again(spark, store):
     for expected in ([("x", 4), ("y", 5)], [("x", 6), ("y", 7)]):
         with store.transaction() as tx:
