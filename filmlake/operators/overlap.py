@@ -24,6 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.functions.keys import fingerprint
 from filmlake.operators.combining import among, join_skewed, union_all
 from filmlake.operators.parallel import spread
 from filmlake.operators.ranking import top_k
@@ -183,12 +184,8 @@ def _defer(seeds: DataFrame, members: DataFrame, deferral: Deferral) -> DataFram
         # Every listed item is looked up in every deferred group, so a group must outweigh them.
         .where("size > coalesce(listed, 0)")
         .withColumn("path", path)
-        .selectExpr(
-            "seed",
-            "`group`",
-            "unhex(left(sha2(to_json(path), 256), 32)) AS chain",
-            "slice(path, 1, size(path) - 1) AS earlier",
-        )
+        .withColumn("chain", fingerprint("path"))
+        .selectExpr("seed", "`group`", "chain", "slice(path, 1, size(path) - 1) AS earlier")
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.functions.keys import fingerprint
 from filmlake.operators.combining import join_skewed
 from filmlake.operators.ranking import rank_all, top_k
 from filmlake.sources.scratch import materialize, materialize_measured
@@ -56,7 +57,7 @@ def _by_shapes(sized: DataFrame, prefix: Column, k: int, threshold: float) -> Da
         .agg(F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("sorted"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), prefix)))
         .selectExpr("id", "size", "slice(sorted, start, int(size)) AS tail")
-        .withColumn("shape", F.expr("unhex(left(sha2(to_json(struct(size, tail)), 256), 32))"))
+        .withColumn("shape", fingerprint("size", "tail"))
     )
     firsts = materialize(top_k(tails, ["shape"], ["id"], k + 1))
     keys = firsts.where("place = 1").selectExpr(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmlake.cli import jobs
+from filmlake.plans.queries import delete_users
 from filmlake.sources.store import Store
 from filmlake.sources.tables import SourceTables
 from filmlake.streaming import queries
@@ -74,6 +75,16 @@ def test_late_creates_meet_their_early_deletes_and_displace_duplicates(spark, aw
     assert_same_rows(store.read("rejected_bookmark_calls").select("call_id", "outcome"), [(3, "duplicate")])
 
 
+def test_a_late_call_does_not_bring_back_the_bookmarks_of_an_erased_user(spark, awkward_tables, tmp_path):
+    calls = [call(1, "create_bookmark", tconst="t1"), call(3, "update_bookmark", bookmark_id=1, tconst="t2")]
+    folder = write_tables(tmp_path, awkward_tables | {"user_calls": [*calls, call(4, "delete_user")]})
+    store_dir = Store(spark).folder
+    assert queries.stream_bookmarks(spark, folder, store_dir).count() == 1
+    assert_same_rows(delete_users(spark, folder, store_dir), [(1, True, 0, 0, 1)])
+    add_file(folder, "user_calls", [call(2, "create_bookmark", tconst="t3")])
+    assert queries.stream_bookmarks(spark, folder, store_dir).count() == 0
+
+
 def test_a_log_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "requests.parquet").mkdir()
     counts = queries.stream_request_status(spark, str(tmp_path))
