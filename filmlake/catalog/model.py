@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,9 @@ class Catalog:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.raw = SourceTables(spark, data_dir)
 
-    def __getitem__(self, table: str) -> DataFrame:
-        return getattr(self, table)
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {name: getattr(self, name) for name in names}
 
     @property
     def titles(self) -> DataFrame:

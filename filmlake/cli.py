@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filmlake.plans.answers import CATALOG_FUNCS, call_catalog
 from filmlake.search.text import FILTERS
-from filmlake.session import build_session
+from filmlake.session import build_session, local_session
 from filmlake.sources.store import Store
 
 _PACKAGES = ("catalog", "search", "activity", "plans", "commerce", "request_log", "streaming", "network", "models")
@@ -52,11 +53,13 @@ def sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command, and write or show its result."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command, and write or show its result. Unless ``spark-submit`` started it, it runs locally."""
     options = vars(_parser().parse_args(arguments))
     command, output = options.pop("command"), options.pop("output")
-    result = command(build_session(), **options)
+    if spark is None:
+        spark = build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
+    result = command(spark, **options)
     if output:
         result.write.parquet(output)
     else:

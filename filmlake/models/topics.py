@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.models.vocabulary import telling_words
+from filmlake.operators.parallel import spread
 from filmlake.sources.schemas import empty_table
 from filmlake.sources.scratch import materialize_counted
 
 TOPIC_SHARES = "tconst string, topic int, share double, topic_words string"
 
 _LABEL_WORDS = 6
-_PLOTS_PER_STEP = 2000
+_MIN_PLOTS_PER_STEP = 2000
 # Plots are short. Under Spark's sparser default priors they cling to the topic they first fall into.
 _PRIOR = 0.3
 
@@ -32,27 +33,26 @@ def topic_shares(
 
     ``plot_words`` is ``(tconst, word)``, distinct and materialized. A plot with none of the model's
     words gets one row with a null topic. The model is ``topics`` by ``vocabulary_size`` numbers
-    whatever the size of the data; it learns from mini-batches and is then applied to every plot.
+    whatever the size of the data; its mini-batches add up to at least one pass over all plots.
     """
     commonest = telling_words(plot_words).orderBy(F.desc("titles"), "word").limit(vocabulary_size)
     vocabulary, found = materialize_counted(commonest)
     shares = empty_table(plot_words.sparkSession, TOPIC_SHARES)
     if found:
         words = sorted(row.word for row in vocabulary.collect())
-        bags = plot_words.join(vocabulary, "word").groupBy("tconst").agg(F.collect_list("word").alias("words"))
-        counted = CountVectorizerModel.from_vocabulary(words, "words", "features").transform(bags)
-        plots, plot_count = materialize_counted(counted.select("tconst", "features"))
+        plots, plot_count = materialize_counted(_as_vectors(plot_words.join(vocabulary, "word"), words))
         model = LDA(
             k=topics,
             maxIter=steps,
             seed=seed,
-            subsamplingRate=min(1.0, _PLOTS_PER_STEP / plot_count),
+            subsamplingRate=min(1.0, max(1 / steps, _MIN_PLOTS_PER_STEP / plot_count)),
             learningOffset=1.0,
             docConcentration=[_PRIOR],
             topicConcentration=_PRIOR,
             optimizeDocConcentration=False,
         ).fit(plots)
-        labels = [" ".join(words[i] for i in row.termIndices) for row in model.describeTopics(_LABEL_WORDS).collect()]
+        top_words = model.describeTopics(_LABEL_WORDS).collect()
+        labels = [" ".join(words[index] for index in topic.termIndices) for topic in top_words]
         shares = (
             model.transform(plots)
             .select("tconst", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"))
@@ -60,3 +60,13 @@ def topic_shares(
             .withColumn("topic_words", F.get(F.lit(labels), F.col("topic")))
         )
     return plot_words.select("tconst").distinct().join(shares, "tconst", "left")
+
+
+def _as_vectors(plot_words: DataFrame, words: list[str]) -> DataFrame:
+    """``(tconst, features)`` in a fixed order, so that the seed picks the same mini-batches every time.
+
+    No plot has more words than the vocabulary.
+    """
+    bags = spread(plot_words, "tconst").groupBy("tconst").agg(F.collect_list("word").alias("words"))
+    vectors = CountVectorizerModel.from_vocabulary(words, "words", "features").transform(bags)
+    return vectors.select("tconst", "features").sortWithinPartitions("tconst")

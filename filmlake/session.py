@@ -1,7 +1,8 @@
-"""The Spark session that the command line and the tests run on."""
+"""Sessions with the recommended settings. The jobs give the same results on any other session."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,24 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine stages are short, so their fixed cost counts: large memory pages, plan texts that
+# nobody reads and a class loader per session.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on whatever ``spark-submit`` or Spark's configuration files name as the master."""
+    return SparkSession.builder.appName("filmlake").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Results do not depend on any of them.
 
-    Leave ``master`` unset under ``spark-submit``, which supplies it.
-    """
-    builder = SparkSession.builder.appName("filmlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, by default on all its cores."""
+    cores = cores or os.cpu_count()
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sized, **(settings or {})})

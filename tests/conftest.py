@@ -5,18 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from filmlake.session import build_session
+from filmlake.session import local_session
 from tests import awkward
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*, 2]",
-        {
+    session = local_session(
+        settings={
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Any join that degenerates into a cross join fails its test.
             "spark.sql.crossJoin.enabled": "false",

@@ -13,12 +13,12 @@ def test_help_describes_every_job(capsys):
 
 def test_a_job_writes_its_store_and_its_result(spark, awkward_dir, tmp_path):
     options = ["--store-dir", f"{tmp_path}/store", "--output", f"{tmp_path}/result", "--order-ids", "0", "99"]
-    main(["lines_by_order", awkward_dir, *options])
+    main(["lines_by_order", awkward_dir, *options], spark)
     result = spark.read.parquet(f"{tmp_path}/result")
     assert {row.order_id for row in result.collect()} == {0}
     assert Store(spark, f"{tmp_path}/store").read("lines_by_order").count() == result.count()
 
 
 def test_without_an_output_folder_the_first_rows_are_shown(spark, awkward_dir, capsys):
-    main(["products_by_name", awkward_dir, "--texts", "gadget"])
+    main(["products_by_name", awkward_dir, "--texts", "gadget"], spark)
     assert "Red gadget" in capsys.readouterr().out

@@ -202,7 +202,7 @@ def test_character_and_name_must_match_on_one_credit(built, side_by_side, filter
 def test_questions_from_the_command_line(spark, store, side_by_side, command, column, expected):
     def case(command, column, expected):
         output = new_folder(spark)
-        main([command[0], store.folder, *command[1:], "--output", output])
+        main([command[0], store.folder, *command[1:], "--output", output], spark)
         assert_same_rows(spark.read.parquet(output).select(column), [(value,) for value in expected])
 
     side_by_side(case)
