@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filmlake.operators.combining import union_all
+from filmlake.operators.parallel import run_together
 from filmlake.sources.dumps import read_dump
 from filmlake.sources.schemas import RAW_CATALOG
 from filmlake.sources.store import Transaction
@@ -18,13 +20,8 @@ ID_COLUMNS = ("tconst", "titleid", "parenttconst", "nconst")
 
 def load_dumps(tx: Transaction, dump_dir: str) -> None:
     """Write the typed raw tables from ``<dump_dir>/<table>``, and bad lines as ``malformed_lines``."""
-    tables, malformed = {}, []
-    for name, schema in RAW_CATALOG.items():
-        dump = read_dump(tx.spark, f"{dump_dir}/{name}", schema)
-        padded = [column for column in dump.rows.columns if column in ID_COLUMNS]
-        tables[name] = dump.rows.withColumns({column: F.rtrim(column) for column in padded})
-        malformed.append(dump.malformed.select(F.lit(name).alias("table_name"), "line"))
-    tx.replace_all({**tables, "malformed_lines": union_all(malformed)})
+    malformed = run_together(tx.spark, *(partial(_load_table, tx, dump_dir, name) for name in RAW_CATALOG))
+    tx.replace("malformed_lines", union_all(malformed))
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,3 +55,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("total_length", F.when(F.col("is_text"), F.col("total_length")))
         .drop("id", "is_text")
     )
+
+
+def _load_table(tx: Transaction, dump_dir: str, name: str) -> DataFrame:
+    """Write one table and return its malformed lines. Only a dump that has any is read a second time."""
+    dump, faults = read_dump(tx.spark, f"{dump_dir}/{name}", RAW_CATALOG[name]), Observation()
+    rows = dump.observe(faults, F.count("malformed_line").alias("lines")).where("malformed_line IS NULL")
+    unpadded = {column: F.rtrim(column) for column in dump.columns if column in ID_COLUMNS}
+    tx.replace(name, rows.drop("malformed_line").withColumns(unpadded))
+    malformed = dump.select(F.lit(name).alias("table_name"), F.col("malformed_line").alias("line")).dropna()
+    return malformed if faults.get["lines"] else malformed.limit(0)

@@ -15,21 +15,20 @@ def careers(credits: DataFrame, persons: DataFrame, titles: DataFrame, ratings:
     facts = titles.select("tconst", "startyear").join(ratings.select("tconst", "numvotes"), "tconst", "left")
     jobs = join_skewed(credits, facts, "tconst").select("nconst", "category", *facts.columns).distinct()
     most_voted = F.when(F.col("numvotes").isNotNull(), F.struct(-F.col("numvotes").cast("bigint"), "tconst"))
-    spans = jobs.groupBy("nconst").agg(
-        F.count_distinct("tconst").alias("title_count"),
-        F.min("startyear").alias("first_year"),
-        F.max("startyear").alias("last_year"),
-        F.min(most_voted)["tconst"].alias("top_tconst"),
-    )
     commonest = F.when(F.col("category").isNotNull(), F.struct(-F.col("count"), "category"))
-    main_jobs = (
-        jobs.groupBy("nconst", "category")
+    summaries = (
+        jobs.groupingSets([["nconst", *facts.columns], ["nconst", "category"]], *jobs.columns)
         .count()
         .groupBy("nconst")
-        .agg(F.min(commonest)["category"].alias("main_category"))
+        .agg(
+            F.count("tconst").alias("title_count"),
+            F.min("startyear").alias("first_year"),
+            F.max("startyear").alias("last_year"),
+            F.min(commonest)["category"].alias("main_category"),
+            F.min(most_voted)["tconst"].alias("top_tconst"),
+        )
     )
-    columns = ["nconst", "primaryname", "title_count", "first_year", "last_year", "main_category", "top_tconst"]
-    return spans.join(main_jobs, "nconst").join(persons, "nconst").select(columns)
+    return persons.select("nconst", "primaryname").join(summaries, "nconst")
 
 
 def series_totals(episodes: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:

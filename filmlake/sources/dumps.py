@@ -5,8 +5,6 @@ One row is one line, whatever its values hold, so a dump can be split anywhere a
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -17,27 +15,19 @@ NULL_FIELD = "\\N"
 ESCAPES = {"\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\v": "\\v"}
 
 
-class Dump(NamedTuple):
-    """The typed rows of a dump, and the lines that do not fit its schema."""
-
-    rows: DataFrame
-    malformed: DataFrame
-
-
 def write_dump(rows: DataFrame, path: str) -> None:
     """Write a table as a dump into a new folder."""
     fields = [F.coalesce(_escape(F.col(name).cast("string")), F.lit(NULL_FIELD)) for name in rows.columns]
     rows.select(F.concat_ws("\t", *fields)).write.text(path)
 
 
-def read_dump(spark: SparkSession, path: str, schema: str) -> Dump:
-    """Read a dump with a declared schema.
+def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a dump with a declared schema, plus a column ``malformed_line`` that is null for good rows.
 
     A line is malformed if it has the wrong number of fields or a field is not of its column's type.
     """
     columns = StructType.fromDDL(schema).fields
-    lines = spark.read.text(path).select(F.col("value").alias("line"), F.split("value", "\t").alias("fields"))
-    well_formed = F.size("fields") == len(columns)
+    malformed = F.size("fields") != len(columns)
     values = []
     for index, column in enumerate(columns):
         field = F.nullif(F.get("fields", index), F.lit(NULL_FIELD))
@@ -45,9 +35,10 @@ def read_dump(spark: SparkSession, path: str, schema: str) -> Dump:
             value = _unescape(field)
         else:
             value = field.try_cast(column.dataType)
-            well_formed &= field.isNull() | value.isNotNull()
+            malformed |= field.isNotNull() & value.isNull()
         values.append(value.alias(column.name))
-    return Dump(lines.where(well_formed).select(values), lines.where(~well_formed).select("line"))
+    lines = spark.read.text(path).withColumn("fields", F.split("value", "\t"))
+    return lines.select(*values, F.when(malformed, F.col("value")).alias("malformed_line"))
 
 
 def _escape(text: Column) -> Column:

@@ -243,7 +243,9 @@ def test_dumps_load_unchanged_but_for_the_padding_of_ids(spark, awkward_dir, awk
         rows = raw[name]
         padded = [f"{rows.columns[0]} || '   '", *rows.columns[1:]]
         write_dump(rows.selectExpr(*padded).toDF(*rows.columns), f"{tmp_path}/{name}")
+    (tmp_path / "wi" / "broken-on-purpose.txt").write_text("t1\ttoo few\n")
     profile = import_text_dumps(spark, str(tmp_path), store.folder).where("table_name = 'title_basics'")
+    assert_same_rows(store.read("malformed_lines"), [("wi", "t1\ttoo few")])
     for name in RAW_CATALOG:
         assert_same_rows(SourceTables(spark, store.folder)[name], awkward_tables[name])
     names = [row[2] for row in awkward_tables["title_basics"] if row[2] is not None]

@@ -119,14 +119,12 @@ def test_dumps_round_trip_every_value(spark, tmp_path):
     texts = [*TEXTS, "\\", "\\\\n", "\\-", "\\t\t\\", "\r\n\b\f\v", '"quoted"', " padded ", "\x00", "\u2028"]
     rows = [(text, -i or None, Decimal("1.5") if i % 2 else None, text) for i, text in enumerate(texts)] * 2
     write_dump(frame(spark, rows, schema), f"{tmp_path}/dump")
-    dump = read_dump(spark, f"{tmp_path}/dump", schema)
-    assert_same_rows(dump.rows, rows)
-    assert dump.malformed.count() == 0
+    assert_same_rows(read_dump(spark, f"{tmp_path}/dump", schema), [(*row, None) for row in rows])
 
 
 def test_lines_that_do_not_fit_the_schema_are_set_aside(spark, tmp_path):
     # The last three lines are broken on purpose.
     Path(tmp_path / "dump.tsv").write_text("1\tfine\n\\N\t\n2\none\tx\n3\tx\ty\n")
     dump = read_dump(spark, f"{tmp_path}/dump.tsv", SCHEMA)
-    assert_same_rows(dump.rows, [(1, "fine"), (None, "")])
-    assert_same_rows(dump.malformed, [("2",), ("one\tx",), ("3\tx\ty",)])
+    assert_same_rows(dump.where("malformed_line IS NULL"), [(1, "fine", None), (None, "", None)])
+    assert_same_rows(dump.select("malformed_line").dropna(), [("2",), ("one\tx",), ("3\tx\ty",)])
