@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.text import distinct_items
 from filmlake.operators.combining import join_skewed, union_all
 from filmlake.operators.overlap import top_overlaps
-from filmlake.operators.parallel import spread
+from filmlake.operators.parallel import spread_by
 from filmlake.operators.ranking import rank_all, take_leading, top_k
 from filmlake.operators.scans import number_rows
 from filmlake.search.titles import by_genre_set
@@ -97,7 +97,7 @@ def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -
     taken = materialize(voted.groupBy("user_id", "genre_set").agg(F.count("*").alias("taken")).join(sets, "genre_set"))
     # A user has at most one row per genre and one per set, so all their scoring can stay in one task.
     fresh = (
-        spread(tastes, "user_id")
+        spread_by(tastes, "user_id")
         .join(sets.select("set_number", genre), "genre")
         .groupBy("user_id", "set_number")
         .agg(F.sum("count").alias("score"))
@@ -119,10 +119,11 @@ def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -
 def _popular_unvoted(votes: DataFrame, users: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
     """``(user_id, tconst, genres, voters)``. A chart is read one title further for each ``own`` vote in it."""
     popularity = materialize(votes.groupBy("tconst", "genres").agg(F.count("*").alias("voters")))
+    in_genres = popularity.withColumn("genre", F.explode("genres"))
     order = [F.desc("voters"), "tconst"]
     charts = [
         (users, number_rows(popularity, order, "place"), []),
-        (tastes, rank_all(popularity.withColumn("genre", F.explode("genres")), ["genre"], order), ["genre"]),
+        (tastes.select("user_id", "genre", "own"), rank_all(in_genres, ["genre"], order), ["genre"]),
     ]
     leading = union_all(
         take_leading(asking.withColumn("depth", F.col("own") + limit), chart, keys, "depth")

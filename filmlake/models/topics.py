@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.models.vocabulary import telling_words
-from filmlake.operators.parallel import spread
+from filmlake.operators.parallel import spread_by
 from filmlake.sources.schemas import empty_table
 from filmlake.sources.scratch import materialize_counted
 
@@ -67,6 +67,6 @@ def _as_vectors(plot_words: DataFrame, words: list[str]) -> DataFrame:
 
     No plot has more words than the vocabulary.
     """
-    bags = spread(plot_words, "tconst").groupBy("tconst").agg(F.collect_list("word").alias("words"))
+    bags = spread_by(plot_words, "tconst").groupBy("tconst").agg(F.collect_list("word").alias("words"))
     vectors = CountVectorizerModel.from_vocabulary(words, "words", "features").transform(bags)
     return vectors.select("tconst", "features").sortWithinPartitions("tconst")

@@ -17,11 +17,20 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that come from only a few files out to all cores, ahead of costly work per row.
 
-    Rows are dealt out evenly, or by ``keys``. A table of many files already gets enough tasks and
-    is not shuffled.
+    A table of many files already gets enough tasks and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *keys)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys, none of them hot, ahead of a step that multiplies the rows.
+
+    The number of partitions is fixed, as Spark would merge them going by their size before that step.
+    """
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)

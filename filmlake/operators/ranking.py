@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.operators.combining import join_skewed
-from filmlake.operators.parallel import spread
+from filmlake.operators.parallel import spread_by
 from filmlake.operators.scans import Order, running, sum_of
 
 # Up to this limit Spark cuts every group down to its first rows before the shuffle
@@ -37,7 +37,8 @@ def take_leading(requests: DataFrame, ranked: DataFrame, keys: Sequence[str], co
     Places are joined by their number of binary digits, so a request meets fewer than twice the
     rows it asks for and not its whole group.
     """
-    asking = spread(requests).withColumn("_digits", F.explode(F.sequence(F.lit(1), _binary_digits(count))))
+    digits = F.explode(F.sequence(F.lit(1), _binary_digits(count)))
+    asking = spread_by(requests, *requests.columns).withColumn("_digits", digits)
     offered = ranked.withColumn("_digits", _binary_digits("place"))
     joined = join_skewed(asking, offered, [*keys, "_digits"])
     return joined.where(F.col("place") <= F.col(count)).drop("_digits")
