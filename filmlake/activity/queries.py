@@ -119,6 +119,8 @@ def upsert_rating_history(
     """Store the votes received before a day, merge in the rest, and tell what the merge did to each."""
     raw = SourceTables(spark, data_dir)
     store = Store(spark, store_dir)
+    if "vote_outcomes" in store.snapshot():
+        raise ValueError("This store keeps title ratings in step with its vote history; use rate_titles")
     early = F.col("received_time") < F.lit(second_batch_from).cast("timestamp_ntz")
     for batch in (early, ~early):
         with store.transaction() as tx:

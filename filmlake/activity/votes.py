@@ -14,7 +14,7 @@ from filmlake.operators.scans import max_of, running, sum_of
 from filmlake.sources.ledger import allocate_ids, unseen
 from filmlake.sources.schemas import USER_TABLES
 from filmlake.sources.scratch import materialize
-from filmlake.sources.store import Transaction
+from filmlake.sources.store import Snapshot, Transaction
 
 ACCEPTED = "accepted"
 VOTE_KEY = ["user_id", "tconst"]
@@ -124,7 +124,7 @@ def apply_votes(tx: Transaction, calls: DataFrame, known: Known, source_ratings:
     if votes is None:
         return
     if "vote_outcomes" not in tx:
-        tx.replace("ratings", live_ratings(tx.get("ratings", source_ratings)))
+        tx.replace("ratings", _opening_ratings(tx, source_ratings))
     accepted = F.col("outcome") == ACCEPTED
 
     def count_votes() -> None:
@@ -158,3 +158,11 @@ def vote_trail(votes: DataFrame, ratings: DataFrame) -> DataFrame:
         f"{vote_count} AS numvotes",
         f"try_divide(double(coalesce(averagerating * numvotes, 0) + points), {vote_count}) AS averagerating",
     )
+
+
+def _opening_ratings(stored: Snapshot, source_ratings: DataFrame) -> DataFrame:
+    """The live ratings to start from. They must hold the votes of any history that is already there."""
+    ratings = stored.get("ratings", source_ratings)
+    if "user_rating_history" in stored:
+        return ratings_with_votes(ratings, stored.read("user_rating_history"))
+    return live_ratings(ratings)

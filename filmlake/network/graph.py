@@ -18,12 +18,13 @@ class NumberedGraph(NamedTuple):
 
     ``people`` is ``(nconst, person, strength, titles)``, where ``strength`` is the total weight of
     a performer's links. ``ties`` is ``(person, title)``. Titles with a single performer link nobody
-    and are left out of both ``ties`` and ``titles``.
+    and are left out of both ``ties`` and ``titles``. ``mean_titles`` is over the linked performers.
     """
 
     people: DataFrame
     ties: DataFrame
     total_strength: float
+    mean_titles: float
 
 
 def appearances_in(credits: DataFrame) -> DataFrame:
@@ -45,9 +46,10 @@ def numbered(appearances: DataFrame) -> NumberedGraph:
         .agg(F.expr("sum(cast_size - 1) AS strength"), F.expr("count_if(cast_size > 1) AS titles"))
         .withColumn("person", number),
         total_strength=F.sum(F.col("strength").cast("double")),
+        mean_titles=F.expr("avg(nullif(titles, 0))"),
     )
     ties = materialize(sized.where("cast_size > 1").join(people, "nconst").select("person", "title"))
-    return NumberedGraph(people, ties, measured["total_strength"] or 0)
+    return NumberedGraph(people, ties, measured["total_strength"] or 0, measured["mean_titles"] or 1)
 
 
 def link_counts(appearances: DataFrame, name: str) -> DataFrame:

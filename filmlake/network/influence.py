@@ -29,9 +29,9 @@ def influence(appearances: DataFrame, tolerance: float = 0.009) -> DataFrame:
     ``strength / BASE``. Each of the two terms gets half of the tolerance.
     """
     graph = numbered(appearances)
-    state = graph.people.where("strength > 0").selectExpr(
-        "person", "strength", "titles", "1D AS value", "1D AS previous"
-    )
+    # Influence roughly follows the number of titles, and averages 1.
+    guess = BASE + DAMPING * F.col("titles") / graph.mean_titles
+    state = graph.people.where("strength > 0").drop("nconst").withColumns({"value": guess, "previous": guess})
     for boost in islice(_chebyshev_boosts(), _MAX_STEPS):
         state, measured = materialize_measured(
             _with_next_value(state, graph.ties),
