@@ -46,38 +46,47 @@ class Catalog:
 
     @property
     def titles(self) -> DataFrame:
+        """One row per title, with its genre list as it came."""
         return self.raw["title_basics"]
 
     @property
     def versions(self) -> DataFrame:
+        """The regional versions of titles."""
         return self.raw["title_akas"].withColumnRenamed("titleid", "tconst")
 
     @property
     def ratings(self) -> DataFrame:
+        """Titles' ratings before any user's vote."""
         return self.raw["title_ratings"]
 
     @property
     def crew(self) -> DataFrame:
+        """Titles' director and writer lists as they came."""
         return self.raw["title_crew"]
 
     @property
     def persons(self) -> DataFrame:
+        """One row per person, without the lists that became tables."""
         return self.raw["name_basics"].drop("primaryprofession", "knownfortitles")
 
     @property
     def episodes(self) -> DataFrame:
+        """The series that each episode belongs to."""
         return self.raw["title_episode"]
 
     @property
     def word_index(self) -> DataFrame:
+        """The words of titles, plots and character names."""
         return self.raw["wi"]
 
     @property
     def known_for_title(self) -> DataFrame:
+        """The known titles that persons are known for."""
         return normalize.known_for_links(self.raw["name_basics"], self.titles)
 
     @cached_property
     def professions(self) -> DataFrame:
+        """The numbered professions."""
         return normalize.profession_list(self.raw["name_basics"], self.raw["title_principals"])
 
     @property
@@ -87,24 +96,30 @@ class Catalog:
 
     @cached_property
     def participates_in_title(self) -> DataFrame:
+        """All credits, each with its own id and that of its profession."""
         return normalize.numbered_credits(normalize.with_profession_id(self.credits, self.professions))
 
     @property
     def person_profession(self) -> DataFrame:
+        """The professions that persons have been credited with."""
         return normalize.person_professions(self.participates_in_title)
 
     @cached_property
     def genres(self) -> DataFrame:
+        """The numbered genres."""
         return normalize.genre_list(self.titles)
 
     @property
     def title_genre(self) -> DataFrame:
+        """The genres of titles, by id."""
         return normalize.genre_links(self.titles, self.genres)
 
     @property
     def title_extras(self) -> DataFrame:
+        """Awards, posters and plots of known titles."""
         return normalize.title_extras(self.raw["omdb_data"], self.titles)
 
     @property
     def person_ratings(self) -> DataFrame:
+        """The vote-weighted rating of each person who has one."""
         return storable_ratings(self.participates_in_title, self.ratings)

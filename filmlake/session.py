@@ -23,7 +23,7 @@ SETTINGS = {
 # nobody reads and a class loader per session.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.buffer.pageSize": "4m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",

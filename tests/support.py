@@ -29,10 +29,11 @@ def frame(spark, rows, schema: str) -> DataFrame:
 
 
 def add_file(folder, table: str, rows) -> None:
-    """Add one more file to a source table."""
+    """Add one more file to a source table. A running stream must not see it half written."""
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SOURCE_TABLES[table]), files / f"part-{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, SOURCE_TABLES[table]), files / "_hidden")
+    (files / "_hidden").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def write_tables(folder, tables: dict) -> str:

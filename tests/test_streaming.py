@@ -12,6 +12,7 @@ from filmlake.sources.tables import SourceTables
 from filmlake.streaming import queries
 from filmlake.streaming.counts import count_statuses
 from filmlake.streaming.runner import follow
+from filmlake.streaming.sessions import extend_sessions
 from tests.support import add_file, assert_matches_plain_sql, assert_same_rows, write_tables
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
@@ -57,13 +58,21 @@ def test_a_failed_batch_is_taken_up_again(spark, awkward_tables, tmp_path):
     assert store.read("invalid_requests").count() == counts.where("status != '1 Ok'").groupBy().sum().first()[0]
 
 
-def test_a_late_call_joins_two_sessions(spark, tmp_path):
+def test_a_late_call_joins_two_sessions_of_a_running_stream(spark, tmp_path):
     folder = write_tables(tmp_path, {"user_calls": [call(1, "rate", 0), call(3, "name_search", 60)]})
-    store_dir = Store(spark).folder
-    assert queries.stream_user_sessions(spark, folder, store_dir).count() == 2
-    add_file(folder, "user_calls", [call(2, "create_bookmark", 30)])
+    calls, store = SourceTables(spark, folder).stream("user_calls"), Store(spark)
+    running = follow(calls, store, "sessions", extend_sessions, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert store.read("user_sessions").count() == 2
+        add_file(folder, "user_calls", [call(2, "create_bookmark", 30)])
+        # The first wait can end with a trigger that had listed the folder before the file arrived.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
     joined = (1, datetime(2025, 3, 9, 1), datetime(2025, 3, 9, 2), 3, 1, 1, 1)
-    assert_same_rows(queries.stream_user_sessions(spark, folder, store_dir), [joined])
+    assert_same_rows(store.read("user_sessions"), [joined])
 
 
 def test_late_creates_meet_their_early_deletes_and_displace_duplicates(spark, awkward_tables, tmp_path):
