@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.combining import join_skewed, union_all
+from filmlake.operators.parallel import spread_by
 from filmlake.operators.ranking import rank_all
 from filmlake.sources.scratch import materialize, materialize_counted
 
@@ -33,7 +34,8 @@ def nest(parents: DataFrame, key: str, children: Mapping[str, DataFrame], page_s
         )
         paged.append(join_skewed(pages, parents.join(oversize, key, "left_semi"), key))
         parents, entries = (join_skewed(rows, oversize, key, "left_anti") for rows in (parents, entries))
-    whole = parents.withColumn("page", F.lit(0)).join(entries.groupBy(key).agg(*lists), key, "left")
+    # Building lists before the shuffle would not shrink it, so the entries travel as they are.
+    whole = parents.withColumn("page", F.lit(0)).join(spread_by(entries, key).groupBy(key).agg(*lists), key, "left")
     return union_all([whole.withColumns({name: F.coalesce(name, F.array()) for name in children}), *paged])
 
 
