@@ -18,12 +18,20 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from only a few files out to all cores, ahead of costly work per row.
+    """Deal the rows of a small source out to all cores, ahead of costly work per row.
 
-    A table of many files already gets enough tasks and is not shuffled.
+    Spark cuts anything larger into at least one split per core, so that is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    return rows if rows.isStreaming or source_bytes(rows) >= cores * smallest_split else rows.repartition(cores)
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from, as the optimizer knows it. Runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
