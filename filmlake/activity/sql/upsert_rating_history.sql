@@ -6,6 +6,5 @@ WITH pairs AS (
 )
 SELECT user_id, tconst, rating, rating_time,
        CASE WHEN stored_call IS NULL THEN 'inserted' WHEN last_call > stored_call THEN 'updated' ELSE 'kept' END
-           AS action,
-       row_number() OVER (ORDER BY stored_call NULLS LAST, last_call) AS rating_id
+           AS action
 FROM pairs

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.activity.calls import distinct_calls
 from filmlake.activity.known import Known
 from filmlake.catalog.constraints import MAX_RATING, MIN_RATING
-from filmlake.operators.combining import among, join_skewed
+from filmlake.operators.combining import among, in_range_of, join_skewed
 from filmlake.operators.parallel import run_together
 from filmlake.operators.scans import max_of, running, sum_of
 from filmlake.sources.ledger import allocate_ids, unseen
@@ -98,19 +98,20 @@ def merge_history(tx: Transaction, votes: DataFrame) -> DataFrame:
     """Upsert ``latest_votes`` into ``user_rating_history``, where a stored vote keeps its id.
 
     A vote older than the stored one is ignored. Returns the others, each with the
-    ``previous_rating`` that it replaced.
+    ``previous_rating`` that it replaced. Files are sorted by user, so a lookup can skip most of each.
     """
     history = tx.read("user_rating_history", USER_TABLES["user_rating_history"])
-    stored = history.join(votes, VOTE_KEY, "left_semi").selectExpr(
+    nearby = in_range_of(votes, history, *VOTE_KEY)
+    stored = nearby.join(votes, VOTE_KEY, "left_semi").selectExpr(
         *VOTE_KEY, "rating_id", "rating AS previous_rating", "call_id AS stored_call"
     )
     winners = materialize(
         votes.join(stored, VOTE_KEY, "left").where("stored_call IS NULL OR call_id > stored_call")
     )
     first_votes = winners.where("rating_id IS NULL")
-    numbered = allocate_ids(tx, "user_rating_history", "rating_id", first_votes, ["call_id"])
+    numbered = allocate_ids(tx, "user_rating_history", "rating_id", first_votes)
     rows = numbered.unionByName(winners.where("rating_id IS NOT NULL")).select(history.columns)
-    tx.upsert("user_rating_history", rows, VOTE_KEY)
+    tx.upsert("user_rating_history", rows.sortWithinPartitions(VOTE_KEY), VOTE_KEY)
     return winners.select(*VOTE_KEY, "rating", "previous_rating")
 
 

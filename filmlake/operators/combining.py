@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.sources.schemas import is_known_empty
+
 # A table of keys, a list of keys, one key, or None for no restriction.
 Keys = DataFrame | Sequence[str | int] | str | int | None
 
@@ -53,6 +55,21 @@ def restrict(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
     return rows.where(F.col(column).isin(_as_list(keys)))
 
 
+def in_range_of(batch: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows whose ``columns`` each lie between their lowest and highest value in ``batch``.
+
+    The bounds reach the scan. Tables grow in order of arrival, so for ids and times all but the recent
+    files are skipped.
+    """
+    if is_known_empty(stored):
+        return stored
+    bounds = batch.agg(*(F.array(F.min(column), F.max(column)).cast("array<string>") for column in columns)).first()
+    for column, ends in zip(columns, bounds):
+        low, high = (F.lit(end).cast(stored.schema[column].dataType) for end in ends)
+        stored = stored.where(F.col(column).between(low, high))
+    return stored
+
+
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's ``key`` occurs in ``parents``, where it is unique."""
     known = parents.select(key, F.lit(True).alias(flag))

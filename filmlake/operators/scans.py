@@ -44,6 +44,11 @@ def min_of(value: Column | str) -> Total:
     return Total(value, F.min, F.least)
 
 
+def xor_of(value: Column | str) -> Total:
+    """A running exclusive or. Taken over hashes, it stands for the set of the values so far."""
+    return Total(value, F.bit_xor, lambda left, right: F.coalesce(left.bitwiseXOR(right), left, right))
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Order, *, exclusive: bool = False, **totals: Total
 ) -> DataFrame:
@@ -73,10 +78,12 @@ def running(
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows in the given order, without gaps, starting at ``after + 1``.
 
-    The numbers depend only on the rows, not on how they are partitioned.
+    The numbers depend only on the rows, not on how they are partitioned. With an empty order the rows
+    are numbered as they come, which needs no shuffle.
     """
     in_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + (after + 1)
-    blocks, several = _written(_ranges(rows, order).sortWithinPartitions(*order).withColumn(name, in_block))
+    arranged = _ranges(rows, order).sortWithinPartitions(*order) if order else rows
+    blocks, several = _written(arranged.withColumn(name, in_block))
     if several:
         offsets = _carried_in(blocks.withColumn("_group", F.lit(0)), {"rows": sum_of(F.lit(1))})
         blocks = blocks.join(F.broadcast(offsets), "_block").withColumn(

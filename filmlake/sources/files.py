@@ -3,14 +3,39 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    files, path = _resolved(spark, location)
+    return files.exists(path)
+
+
 def delete_on_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application has just written removed when the application ends."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    files, path = _resolved(spark, folder)
+    files.deleteOnExit(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove that folder when the block ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    files, path = _resolved(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+def _resolved(spark: SparkSession, location: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 class MetadataFolder:
@@ -18,8 +43,7 @@ class MetadataFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._java = spark.sparkContext._jvm
-        self._folder = self._java.org.apache.hadoop.fs.Path(folder)
-        self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files, self._folder = _resolved(spark, folder)
 
     def last_name(self, pattern: str) -> str | None:
         """The last name, in sort order, that matches the glob."""
@@ -35,7 +59,11 @@ class MetadataFolder:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Write a new file by renaming a draft. Raises ``FileExistsError`` if the name is taken."""
+        """Write a new file by renaming a draft. Raises ``FileExistsError`` if the name is taken.
+
+        Only HDFS refuses the rename itself. On a local disk or an object store, two writers that create
+        the same name at the same instant can both succeed.
+        """
         draft, final = self._path(f"{uuid.uuid4().hex}.draft"), self._path(name)
         stream = self._files.create(draft, False)
         try:

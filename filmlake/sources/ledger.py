@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.combining import in_range_of
 from filmlake.operators.scans import Order, number_rows
 from filmlake.sources.scratch import materialize, materialize_counted
 from filmlake.sources.store import Snapshot, Transaction
@@ -24,19 +25,7 @@ def unseen(rows: DataFrame, snapshot: Snapshot, ledger: str, id_column: str) ->
     return rows if found else None
 
 
-def in_range_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between its lowest and highest value in ``batch``.
-
-    Tables grow in order of arrival, so for ids and times this filter skips all but the recent files.
-    """
-    if not stored.inputFiles():
-        return stored
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
-    return stored.where(F.col(column).between(low, high))
-
-
-def allocate_ids(tx: Transaction, table: str, column: str, rows: DataFrame, order: Order) -> DataFrame:
+def allocate_ids(tx: Transaction, table: str, column: str, rows: DataFrame, order: Order = ()) -> DataFrame:
     """Give new rows of ``table`` the next ids in ``column``. The id of a deleted row is not used again."""
     if table not in tx.last_ids:
         stored = tx.read(table).agg(F.max(column)).first()[0] if table in tx else None

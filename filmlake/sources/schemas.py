@@ -32,6 +32,7 @@ LOGS = {
         "request struct<method: string, path: string, date: string, body: string>"
     ),
 }
+LOGS["newcomer_calls"] = LOGS["user_calls"]
 
 SHOP = {
     "part": (
@@ -71,3 +72,9 @@ SOURCE_TABLES = {**RAW_CATALOG, **LOGS, **SHOP, "user_accounts": USER_TABLES["us
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the plan alone shows that there are no rows, as for ``empty_table``. Runs no job."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0

@@ -2,7 +2,7 @@
 
 A written table cuts the lineage, survives the loss of any executor and gives the optimizer a real
 size, on which Spark decides whether the table is small enough to broadcast. Each table gets a new
-folder, which is removed when the application ends.
+folder, which is removed when the application or the enclosing ``scratch_scope`` ends.
 """
 
 from __future__ import annotations
@@ -10,14 +10,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.sources.files import delete_on_exit
+from filmlake.sources.files import delete_on_exit, temporary_folder
 
 _CHOOSING_FOLDER = threading.Lock()
+# A local property of the Spark context, which the threads of ``run_together`` inherit.
+_SCOPE = "filmlake.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,21 +33,39 @@ def shared_folder(spark: SparkSession) -> str:
             return folder.rstrip("/")
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="filmlake-"))
+        folder = tempfile.mkdtemp(prefix="filmlake-")
+        delete_on_exit(spark, folder)
+        context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/filmlake-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the tables that the block materializes when it ends. Nothing may read them afterwards."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_folder(spark, _own_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, write them to the shared folder and return them as read from there."""
-    path = new_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark)
     rows.write.parquet(path)
-    delete_on_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if not scope:
+        delete_on_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,3 +79,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize the rows and count them in the same pass."""
     written, measured = materialize_measured(rows, rows_written=F.count("*"))
     return written, measured["rows_written"]
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/filmlake-{spark.sparkContext.applicationId}"

@@ -1,6 +1,6 @@
 """A folder of Parquet tables whose changes are published together or not at all.
 
-Every write goes to a new sub-folder. A numbered manifest lists the sub-folders that make up each
+Every write goes to a new sub-folder. A numbered manifest lists the folders and files that make up each
 table, and writing the next manifest is the only step that readers can observe. A stopped job
 therefore leaves the previous version intact, and nothing is ever overwritten or deleted.
 """
@@ -14,21 +14,14 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmlake.operators.combining import union_all
+from filmlake.operators.combining import among, in_range_of, not_among, union_all
 from filmlake.operators.parallel import run_together
-from filmlake.operators.ranking import top_k
-from filmlake.sources.files import MetadataFolder
+from filmlake.sources.files import MetadataFolder, exists
 from filmlake.sources.schemas import empty_table
 from filmlake.sources.scratch import new_folder
 
-# An upsert writes only the changed rows. After this many, the table is rewritten as a whole.
-MAX_CHANGE_SETS = 12
-# An append adds a folder. This many folders of about the same size are merged into one.
-APPENDS_PER_MERGE = 16
-
 
 class Snapshot:
     """The tables of a store as of one version."""
@@ -55,26 +48,15 @@ class Snapshot:
             return empty_table(self.spark, schema)
         table = self._tables[name]
         columns = StructType.fromJson(table["schema"]) if schema is None else StructType.fromDDL(schema)
-        rows = self._scan(table["parts"], columns)
-        if not table["changes"]:
-            return rows
-        change_schema = StructType(list(columns)).add("_deleted", "boolean")
-        changes = union_all(
-            self._scan([part], change_schema).withColumn("_change", F.lit(number))
-            for number, part in enumerate(table["changes"])
-        )
-        latest = top_k(changes, table["key"], [F.desc("_change"), "_deleted"], 1).where("NOT _deleted")
-        unchanged = rows.join(changes, table["key"], "left_anti")
-        return unchanged.select(rows.columns).union(latest.select(rows.columns))
+        return self._scan(table["parts"], columns)
 
     def get(self, name: str, default: DataFrame) -> DataFrame:
         """A table, or ``default`` if the store does not have it."""
         return self.read(name) if name in self else default
 
-    def folders(self) -> list[str]:
-        """The data folders that this version reads. Older ones can be expired."""
-        tables = self._tables.values()
-        return [f"{self._folder}/{part}" for table in tables for part in table["parts"] + table["changes"]]
+    def paths(self) -> list[str]:
+        """The data folders and files that this version reads. All others can be expired."""
+        return [f"{self._folder}/{part}" for table in self._tables.values() for part in table["parts"]]
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder}/{part}" for part in parts))
@@ -85,44 +67,47 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        parts = [self._write(name, rows)]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts, "changes": []}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._write(name, rows)]}
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
         run_together(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
+    def replace_without(self, name: str, rows: DataFrame, flag: str) -> DataFrame:
+        """Make the rows whose boolean ``flag`` is false the whole table. Returns the others, from the same pass."""
+        folder, schema = self._write(name, rows, flag), rows.drop(flag).schema
+        kept, flagged = (
+            [part] if exists(self.spark, f"{self._folder}/{part}") else []
+            for part in (f"{folder}/{flag}=false", f"{folder}/{flag}=true")
+        )
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": kept}
+        return self._scan(flagged, schema)
+
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a log table."""
-        if name not in self:
+        """Add rows to a table."""
+        if name in self:
+            self._tables[name]["parts"].append(self._write(name, self._conform(name, rows)))
+        else:
             self.replace(name, rows)
-            return
-        table = self._tables[name]
-        if table["changes"]:
-            raise ValueError(f"{name} is maintained by key; use upsert")
-        rows = self._conform(name, rows)
-        table["parts"].append(self._write(name, rows))
-        table["appends"] = appends = table.get("appends", 1) + 1
-        while appends % APPENDS_PER_MERGE == 0:
-            merged = self._write(name, self._scan(table["parts"][-APPENDS_PER_MERGE:], rows.schema))
-            table["parts"][-APPENDS_PER_MERGE:] = [merged]
-            appends //= APPENDS_PER_MERGE
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> None:
-        """Remove the keys in ``delete``, then insert or overwrite ``rows``, which are unique by key."""
+        """Remove the keys in ``delete``, then insert or overwrite ``rows``, which are unique by key.
+
+        Only the files that hold one of these keys are written anew.
+        """
         if name not in self:
             self.replace(name, rows)
             return
-        changes = self._conform(name, rows).withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            deleted = delete.select(*key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deleted, allowMissingColumns=True)
-        table = self._tables[name]
-        table["key"] = list(key)
-        table["changes"].append(self._write(name, changes))
-        if len(table["changes"]) > MAX_CHANGE_SETS:
-            self.replace(name, self.read(name))
+        stored = self.read(name)
+        parts = [self._write(name, self._conform(name, rows))]
+        keys = union_all(part.select(*key) for part in (self._scan(parts, stored.schema), delete) if part is not None)
+        located = in_range_of(keys, stored, *key).select(*key, "_metadata.file_path")
+        touched = {_part_of(name, path) for (path,) in among(located, keys, key).select("file_path").distinct().collect()}
+        if touched:
+            parts.append(self._write(name, not_among(self._scan(sorted(touched), stored.schema), keys, key)))
+            self._tables[name]["parts"] = sorted({_part_of(name, path) for path in stored.inputFiles()} - touched)
+        self._tables[name]["parts"] += parts
 
     def clear(self) -> None:
         """Start the next version without any of the earlier tables."""
@@ -139,9 +124,9 @@ class Transaction(Snapshot):
             raise ValueError(f"{name} has the columns {stored.names}, not {rows.columns}")
         return rows.to(stored)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self._folder}/{part}")
+        rows.write.parquet(f"{self._folder}/{part}", partitionBy=list(partition_by) or None)
         return part
 
 
@@ -165,7 +150,8 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish what the block writes when it ends, unless it raises.
 
-        Raises ``FileExistsError`` if another writer has published in the meantime.
+        Raises ``FileExistsError`` if another writer has published in the meantime. That is a safety
+        net, not a lock: see ``MetadataFolder.create``.
         """
         transaction = Transaction(self.spark, self.folder, self._latest_manifest())
         untouched = transaction.manifest()
@@ -176,3 +162,8 @@ class Store:
     def _latest_manifest(self) -> dict:
         name = self._manifests.last_name("*.json")
         return json.loads(self._manifests.read(name)) if name else {}
+
+
+def _part_of(table: str, file_path: str) -> str:
+    """The path of one of a table's files, from the store's folder on."""
+    return f"{table}/{file_path.rpartition(f'/{table}/')[2]}"

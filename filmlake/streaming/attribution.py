@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from filmlake.activity.calls import SEARCH_FUNCS, distinct_calls
 from filmlake.functions.times import MICROS_PER_MINUTE, epoch_micros, time_slot
-from filmlake.operators.combining import among
+from filmlake.operators.combining import among, in_range_of
 from filmlake.operators.parallel import run_together
 from filmlake.operators.scans import max_of, running
-from filmlake.sources.ledger import in_range_of, unseen
+from filmlake.sources.ledger import unseen
 from filmlake.sources.store import Transaction
 
 WINDOW_MINUTES = 30

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from filmlake.activity.calls import distinct_calls
 from filmlake.functions.times import start_of_hour
-from filmlake.operators.combining import join_skewed
+from filmlake.operators.combining import in_range_of, join_skewed
 from filmlake.operators.parallel import run_together, spread
 from filmlake.operators.ranking import top_k
 from filmlake.request_log.protocol import OK, with_status
-from filmlake.sources.ledger import in_range_of, unseen
+from filmlake.sources.ledger import unseen
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Transaction
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from filmlake.sources.scratch import scratch_scope
 from filmlake.sources.store import Store, Transaction
 
 Update = Callable[[Transaction, DataFrame], None]
@@ -26,7 +27,7 @@ def follow(stream: DataFrame, store: Store, name: str, update: Update, every: st
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with store.transaction() as tx:
+        with scratch_scope(store.spark), store.transaction() as tx:
             update(tx, batch)
 
     writer = stream.writeStream.foreachBatch(apply_batch)

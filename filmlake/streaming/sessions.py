@@ -29,7 +29,7 @@ def extend_sessions(tx: Transaction, calls: DataFrame) -> None:
     if "user_sessions" in tx:
         periods = new.groupBy("user_id").agg(F.min("call_time").alias("first"), F.max("call_time").alias("last"))
         reopened = materialize(
-            join_skewed(tx.read("user_sessions"), periods, "user_id")
+            join_skewed(sessions_near(new, tx.read("user_sessions")), periods, "user_id")
             .where(f"session_end >= first - {_GAP} AND session_start <= last + {_GAP}")
             .select(spans.columns)
         )
@@ -41,6 +41,14 @@ def extend_sessions(tx: Transaction, calls: DataFrame) -> None:
     )
 
 
+def sessions_near(calls: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions within the gap of the period that the calls span. The bounds reach the scan."""
+    ends = calls.agg(F.min("call_time").cast("string"), F.max("call_time").cast("string")).first()
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+    gap = F.expr(_GAP)
+    return sessions.where((F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap))
+
+
 def _spans(calls: DataFrame) -> DataFrame:
     """Sum calls up per user and half hour of the clock; calls that close are always in one session.
 

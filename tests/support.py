@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from filmlake.plain_sql import plain_sql
 from filmlake.sources.schemas import SOURCE_TABLES
 
+# Ids that a job may hand out in any order, so that no statement can predict them.
+FREE_IDS = {"build_credits": "participation_id", "upsert_rating_history": "rating_id"}
+
 
 def arrow_table(rows, schema: str) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -67,6 +70,10 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_plain_sql(result: DataFrame, name: str, folder: str) -> None:
+    if name in FREE_IDS:
+        ids = [row[0] for row in result.select(FREE_IDS[name]).collect()]
+        assert len(set(ids)) == len(ids) and min(ids) > 0
+        result = result.drop(FREE_IDS[name])
     cursor = run_sql(folder, plain_sql(name))
     assert result.columns == [column[0] for column in cursor.description]
     expected = cursor.fetchall()

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from filmlake.sources import store as store_module
+from filmlake.operators.combining import in_range_of
 from filmlake.sources.dumps import read_dump, write_dump
-from filmlake.sources.ledger import allocate_ids, in_range_of, unseen
+from filmlake.sources.ledger import allocate_ids, unseen
 from filmlake.sources.scratch import materialize, shared_folder
 from filmlake.sources.store import Store
 from tests.awkward import TEXTS
@@ -48,27 +48,36 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert_same_rows(store.read("people"), [(9, "fast")])
 
 
-def test_upserts_write_only_changes_until_the_table_is_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+def test_upserts_insert_overwrite_and_delete(spark, store):
     steps = [
-        ([(1, None), (4, "d")], [2, 4], [(1, None), (3, "c"), (4, "d")], 2),
-        ([(2, "back")], [1], [(2, "back"), (3, "c"), (4, "d")], 3),
-        ([(3, "z")], [], [(2, "back"), (3, "z"), (4, "d")], 1),
+        ([(1, None), (4, "d")], [2, 4], [(1, None), (3, "c"), (4, "d")]),
+        ([(2, "back")], [1], [(2, "back"), (3, "c"), (4, "d")]),
+        ([(3, "z")], [], [(2, "back"), (3, "z"), (4, "d")]),
     ]
-    for rows, deleted, expected, folders in steps:
+    for rows, deleted, expected in steps:
         with store.transaction() as tx:
             tx.upsert("people", frame(spark, rows, SCHEMA), ["id"], frame(spark, [(i,) for i in deleted], "id bigint"))
         assert_same_rows(store.read("people"), expected)
-        assert len(store.snapshot().folders()) == folders
+        assert_same_rows(spark.read.parquet(*store.snapshot().paths()), expected)
 
 
-def test_many_appends_are_merged_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 2)
-    for number, folders in zip(range(4, 8), (1, 2, 1, 2), strict=True):
-        with store.transaction() as tx:
-            tx.append("people", frame(spark, [(number, "x")], SCHEMA))
-        assert len(store.snapshot().folders()) == folders
-    assert_same_rows(store.read("people").select("id"), [(number,) for number in range(1, 8)])
+def test_an_upsert_leaves_files_without_its_keys_alone(spark, store):
+    untouched = set(store.read("people").inputFiles())
+    with store.transaction() as tx:
+        tx.append("people", frame(spark, [(4, "d")], SCHEMA))
+        tx.upsert("people", frame(spark, [(4, "new")], SCHEMA), ["id"])
+    assert untouched < set(store.read("people").inputFiles())
+    assert_same_rows(store.read("people"), [(1, "a"), (2, "b"), (3, "c"), (4, "new")])
+
+
+@pytest.mark.parametrize("last_gone", [0, 2, 3])
+def test_flagged_rows_are_split_off(spark, store, last_gone):
+    rows = [(1, "a"), (2, "b"), (3, "c")]
+    with store.transaction() as tx:
+        gone = tx.replace_without("people", tx.read("people").selectExpr("*", f"id <= {last_gone} AS gone"), "gone")
+        tx.upsert("people", frame(spark, [(3, "z")], SCHEMA), ["id"])
+    assert_same_rows(gone, rows[:last_gone])
+    assert_same_rows(store.read("people"), [*rows[last_gone:2], (3, "z")])
 
 
 def test_rows_with_other_columns_are_refused(spark, store):

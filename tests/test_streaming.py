@@ -1,19 +1,23 @@
 """Streams end with the batch result, however their rows are cut into files, delayed or repeated."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmlake.cli import jobs
+from filmlake.operators.parallel import run_together
 from filmlake.plans.queries import delete_users
+from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Store
 from filmlake.sources.tables import SourceTables
 from filmlake.streaming import queries
 from filmlake.streaming.counts import count_statuses
 from filmlake.streaming.runner import follow
-from filmlake.streaming.sessions import extend_sessions
-from tests.support import add_file, assert_matches_plain_sql, assert_same_rows, write_tables
+from filmlake.streaming.sessions import extend_sessions, sessions_near
+from tests.support import add_file, assert_matches_plain_sql, assert_same_rows, final_plan, frame, write_tables
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 
@@ -94,6 +98,29 @@ def test_a_late_call_does_not_bring_back_the_bookmarks_of_an_erased_user(spark,
     assert queries.stream_bookmarks(spark, folder, store_dir).count() == 0
 
 
+def test_scratch_tables_do_not_pile_up(spark, tmp_path):
+    folder = write_tables(tmp_path, {})
+    for number in range(20):
+        add_file(folder, "user_calls", [call(number, "rate")])
+    written, alive = [], []
+
+    def update(_, batch):
+        (files,) = run_together(batch.sparkSession, lambda: materialize(batch).inputFiles())
+        written.append(Path(urlparse(files[0]).path))
+        alive.append(sum(path.exists() for path in written))
+
+    follow(SourceTables(spark, folder).stream("user_calls", 1), Store(spark), "calls", update).awaitTermination()
+    assert alive == [1] * 21
+
+
+def test_only_the_sessions_around_a_batch_are_read(spark):
+    store, calls = Store(spark), frame(spark, [call(1, "rate", 0), call(2, "rate", 300)], "user_calls")
+    with store.transaction() as tx:
+        extend_sessions(tx, calls)
+    nearby = sessions_near(calls.where("call_id = 2"), store.read("user_sessions"))
+    assert "GreaterThanOrEqual(session_end" in final_plan(nearby) and nearby.count() == 1
+
+
 def test_a_log_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "requests.parquet").mkdir()
     counts = queries.stream_request_status(spark, str(tmp_path))
