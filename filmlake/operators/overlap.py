@@ -13,7 +13,8 @@ A join lists a group's members once for each of its seeds, which is quadratic fo
 seed lists only its small groups and *defers* the large ones. Sorted from the largest down, its
 deferred groups form a path, and each beginning of that path is a *chain*. What a chain's last
 group contributes is worked out once and shared by all the seeds with that chain. The largest group
-is a chain of its own, the second largest ends at most two, and so on.
+is a chain of its own, the second largest ends at most two, and so on. A large group that is listed
+all the same is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.functions.keys import fingerprint
 from filmlake.operators.combining import among, join_skewed, union_all
-from filmlake.operators.parallel import spread
+from filmlake.operators.pairing import KeySizes, join_tiled, key_sizes
 from filmlake.operators.ranking import top_k
-from filmlake.sources.scratch import materialize, materialize_measured
+from filmlake.operators.scans import running, sum_of, xor_of
+from filmlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,10 @@ class Deferral:
     """When groups are deferred. These limits change the plan, never the result."""
 
     large_group: int = 200
+    # A seed defers this many groups in any case, and further ones while more seeds share the chain than it is long.
     groups_per_seed: int = 12
-    # The extra stages pay off only if they avoid this many rows, and this share of all rows.
-    min_saving: int = 5_000_000
-    min_saving_share: float = 0.6
+    # The extra stages pay off only if some group would list more pairs than this.
+    min_pairs: int = 2_000_000
 
 
 class Cover(NamedTuple):
@@ -78,8 +79,9 @@ def top_overlaps(
         capped = top_k(scored.withColumn("_label", distinct_by[1]), [key, "_label"], order, k)
         return top_k(capped, [key], order, 2 * k)
 
-    deferred = None if k is None else _defer(seeds, members, deferral)
-    listed = _listed(seeds, members, deferred).groupBy("seed", "item").agg(F.sum("weight").alias("score"))
+    sizes = key_sizes(seeds, members, ["group"])
+    deferred = None if k is None else _defer(seeds, sizes, deferral)
+    listed = _listed(seeds, members, sizes, deferred).groupBy("seed", "item").agg(F.sum("weight").alias("score"))
     if deferred is None:
         return best(listed)
 
@@ -111,8 +113,9 @@ def cover(seeds: DataFrame, members: DataFrame, deferral: Deferral = Deferral())
     Anything that adds up over items can be computed once per part and then summed per seed.
     """
     members = members.select("group", "item", F.lit(1).alias("weight"))
-    deferred = _defer(seeds, members, deferral)
-    own = _listed(seeds, members, deferred).select("seed", "item").distinct()
+    sizes = key_sizes(seeds, members, ["group"])
+    deferred = _defer(seeds, sizes, deferral)
+    own = _listed(seeds, members, sizes, deferred).select("seed", "item").distinct()
     if deferred is None:
         return Cover(seeds.selectExpr("seed", "seed AS part").distinct(), own.toDF("part", "item"))
 
@@ -136,11 +139,12 @@ def union_sizes(seeds: DataFrame, members: DataFrame, deferral: Deferral = Defer
     return sizes.groupBy("seed").agg(F.sum("count").alias("size"))
 
 
-def in_all_groups(lists: DataFrame, members: DataFrame) -> DataFrame:
+def in_all_groups(lists: DataFrame, members: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """The items that are in every one of a seed's groups: ``(seed, item)``.
 
     ``lists`` is ``(seed, groups)``, one row per seed with an array of distinct groups. Only the
-    members of a seed's smallest group are listed; the other groups are probed by key.
+    members of a seed's smallest group are listed; the other groups are probed by key. With ``starts``,
+    a part of ``members``, only those are listed.
     """
     smallest = (
         join_skewed(lists.withColumn("group", F.explode("groups")), members.groupBy("group").count(), "group")
@@ -149,7 +153,7 @@ def in_all_groups(lists: DataFrame, members: DataFrame) -> DataFrame:
         .where("found = size(groups)")
         .select("seed", "group", F.array_except("groups", F.array("group")).alias("others"))
     )
-    candidates = join_skewed(members, materialize(smallest), "group")
+    candidates = join_skewed(members if starts is None else starts, materialize(smallest), "group")
     confirmed = (
         candidates.selectExpr("seed", "item", "size(others) AS needed", "explode(others) AS `group`")
         .join(members, ["group", "item"], "left_semi")
@@ -160,40 +164,33 @@ def in_all_groups(lists: DataFrame, members: DataFrame) -> DataFrame:
     return candidates.where("size(others) = 0").select("seed", "item").union(confirmed.select("seed", "item"))
 
 
-def _defer(seeds: DataFrame, members: DataFrame, deferral: Deferral) -> DataFrame | None:
+def _defer(seeds: DataFrame, sizes: KeySizes, deferral: Deferral) -> DataFrame | None:
     """``(seed, group, chain, earlier)`` for each deferred group, or None if deferring does not pay."""
-    is_large = F.col("size") > deferral.large_group
-    sides = [seeds.selectExpr("`group`", "1 AS seeds"), members.selectExpr("`group`", "1 AS size")]
-    sizes, measured = materialize_measured(
-        union_all(sides)
-        .groupBy("group")
-        .agg(F.count("seeds").alias("seeds"), F.count("size").alias("size"))
-        .where("seeds > 0"),
-        work=F.expr("coalesce(sum(double(size) * seeds), 0)"),
-        saving=F.sum(F.when(is_large, F.expr("double(size) * (seeds - 1)"))),
-    )
-    if (measured["saving"] or 0) <= max(deferral.min_saving, deferral.min_saving_share * measured["work"]):
+    if sizes.most_pairs <= deferral.min_pairs:
         return None
-
-    sized = join_skewed(seeds, sizes, "group")
+    sized = join_skewed(seeds, sizes.rows.selectExpr("`group`", "right_rows AS size"), "group")
+    is_large = F.col("size") > deferral.large_group
     listed = sized.where(~is_large).groupBy("seed").agg(F.sum("size").alias("listed"))
-    path = F.collect_list("group").over(Window.partitionBy("seed").orderBy("place"))
+    halves = {half: xor_of(F.xxhash64(F.lit(half), "group")) for half in ("low", "high")}
+    steps = running(sized.where(is_large), ["seed"], [F.desc("size"), "group"], place=sum_of(F.lit(1)), **halves)
+    steps = steps.withColumn("chain", F.struct(*halves))
+    shared = steps.where(F.col("place") > deferral.groups_per_seed).groupBy("chain").agg(F.count("*").alias("sharers"))
     return materialize(
-        top_k(sized.where(is_large), ["seed"], [F.desc("size"), "group"], deferral.groups_per_seed)
+        join_skewed(steps, shared, "chain", "left")
+        .where(f"place <= {deferral.groups_per_seed} OR place < sharers")
         .join(listed, "seed", "left")
         # Every listed item is looked up in every deferred group, so a group must outweigh them.
         .where("size > coalesce(listed, 0)")
-        .withColumn("path", path)
-        .withColumn("chain", fingerprint("path"))
+        .withColumn("path", F.collect_list("group").over(Window.partitionBy("seed").orderBy("place")))
         .selectExpr("seed", "`group`", "chain", "slice(path, 1, size(path) - 1) AS earlier")
     )
 
 
-def _listed(seeds: DataFrame, members: DataFrame, deferred: DataFrame | None) -> DataFrame:
+def _listed(seeds: DataFrame, members: DataFrame, sizes: KeySizes, deferred: DataFrame | None) -> DataFrame:
     """Each seed with the members of the groups that it does not defer."""
-    if deferred is not None:
-        seeds = seeds.join(deferred, ["seed", "group"], "left_anti")
-    return join_skewed(spread(seeds), spread(members), "group")
+    if deferred is None:
+        return join_tiled(seeds, members, ["group"], sizes)
+    return join_tiled(seeds.join(deferred, ["seed", "group"], "left_anti"), members, ["group"])
 
 
 def _looked_up(pairs: DataFrame, deferred: DataFrame, members: DataFrame) -> DataFrame:

@@ -37,12 +37,13 @@ def take_leading(requests: DataFrame, ranked: DataFrame, keys: Sequence[str], co
     Places are joined by their number of binary digits, so a request meets fewer than twice the
     rows it asks for and not its whole group.
     """
-    digits = F.explode(F.sequence(F.lit(1), _binary_digits(count)))
+    digits = F.explode(F.sequence(F.lit(1), binary_digits(count)))
     asking = spread_by(requests, *requests.columns).withColumn("_digits", digits)
-    offered = ranked.withColumn("_digits", _binary_digits("place"))
+    offered = ranked.withColumn("_digits", binary_digits("place"))
     joined = join_skewed(asking, offered, [*keys, "_digits"])
     return joined.where(F.col("place") <= F.col(count)).drop("_digits")
 
 
-def _binary_digits(column: str) -> Column:
+def binary_digits(column: str) -> Column:
+    """The order of magnitude of a positive whole number."""
     return F.length(F.bin(column))

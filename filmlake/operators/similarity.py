@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.keys import fingerprint
 from filmlake.operators.combining import join_skewed
+from filmlake.operators.pairing import join_tiled
 from filmlake.operators.ranking import rank_all, top_k
 from filmlake.sources.scratch import materialize, materialize_measured
 
@@ -50,6 +51,11 @@ def _overlap(shared: Column) -> Column:
     return (shared / (F.col("size") + F.col("other_size") - shared)).alias("overlap")
 
 
+def _within_reach(threshold: float) -> Column:
+    """Whether two sets could reach the threshold if they shared the whole of the shorter tail."""
+    return _overlap(F.least("rest", "other_rest")) >= threshold
+
+
 def _by_shapes(sized: DataFrame, prefix: Column, k: int, threshold: float) -> DataFrame:
     """Pairs with the overlap of two tails: a lower bound, and exact from the first shared element on."""
     tails = materialize(
@@ -61,10 +67,11 @@ def _by_shapes(sized: DataFrame, prefix: Column, k: int, threshold: float) -> Da
     )
     firsts = materialize(top_k(tails, ["shape"], ["id"], k + 1))
     keys = firsts.where("place = 1").selectExpr(
-        "shape", "size", "tail[0] AS head", "explode(slice(tail, 2, int(size))) AS later"
+        "shape", "size", "size(tail) AS rest", "tail[0] AS head", "explode(slice(tail, 2, int(size))) AS later"
     )
     partners = (
-        keys.join(keys.toDF("other_shape", "other_size", "head", "later"), ["head", "later"])
+        join_tiled(keys, keys.toDF("other_shape", "other_size", "other_rest", "head", "later"), ["head", "later"])
+        .where(_within_reach(threshold))
         .groupBy("shape", "size", "other_shape", "other_size")
         .agg(_overlap(F.count("*") + 1))
         .where(F.col("overlap") >= threshold)
@@ -75,12 +82,12 @@ def _by_shapes(sized: DataFrame, prefix: Column, k: int, threshold: float) -> Da
 
 
 def _row_by_row(sized: DataFrame, prefix: Column, threshold: float) -> DataFrame:
-    ranked = rank_all(sized, ["id"], ["count", "element"])
-    early = materialize(ranked.where(F.col("place") <= prefix).select("id", "size", "element"))
+    ranked = rank_all(sized, ["id"], ["count", "element"]).where(F.col("place") <= prefix)
+    early = materialize(ranked.selectExpr("id", "size", "size - place + 1 AS rest", "element"))
     candidates = (
-        early.join(early.toDF("other", "other_size", "element"), "element")
+        join_tiled(early, early.toDF("other", "other_size", "other_rest", "element"), ["element"])
         .where(F.col("id") != F.col("other"))
-        .where(F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - _TOLERANCE)
+        .where(_within_reach(threshold))
         .select("id", "other", "other_size")
         .distinct()
     )

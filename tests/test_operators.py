@@ -8,11 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from filmlake.operators import overlap
 from filmlake.operators.combining import join_skewed, restrict
 from filmlake.operators.components import connected_components
 from filmlake.operators.matching import match_patterns
 from filmlake.operators.nesting import nest
 from filmlake.operators.overlap import Deferral, in_all_groups, top_overlaps, union_sizes
+from filmlake.operators.pairing import join_tiled, key_sizes
+from filmlake.operators.parallel import spread
 from filmlake.operators.ranking import rank_all, take_leading, top_k
 from filmlake.operators.scans import max_of, min_of, number_rows, running, sum_of
 from filmlake.operators.similarity import similar_sets
@@ -23,8 +26,8 @@ from tests.support import assert_same_rows, final_plan, frame
 
 DEFERRALS = {
     "never": Deferral(),
-    "large groups": Deferral(large_group=8, min_saving=0, min_saving_share=0),
-    "two per seed": Deferral(large_group=0, groups_per_seed=2, min_saving=0, min_saving_share=0),
+    "large groups": Deferral(large_group=8, min_pairs=0),
+    "two per seed": Deferral(large_group=0, groups_per_seed=2, min_pairs=0),
 }
 
 
@@ -124,7 +127,7 @@ def expected_matches(texts, searches):
     return [(text, search) for text, search in pairs if like(f"%{search.lower()}%", text.lower())]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 21_000, 1 << 20], ids=["anchors", "both", "automaton"])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 110_000, 1 << 20], ids=["anchors", "both", "automaton"])
 def test_pattern_join_finds_each_match_once(spark, max_broadcast_bytes):
     random = Random(2)
     texts = TEXTS + ["".join(random.choices("aÉ🎬%\\", [6, 4, 2, 1, 1], k=random.randrange(25))) for _ in range(150)]
@@ -202,6 +205,32 @@ def test_a_group_that_holds_everyone_is_never_paired_up(spark):
     assert_same_rows(union_sizes(seeds, members).groupBy("size").count(), [(100_000, 100_000)])
 
 
+def test_a_key_that_causes_half_the_pairs_is_spread_over_all_tasks(wide_spark):
+    session = wide_spark.newSession()
+    for setting, value in {"shuffle.partitions": 32, "autoBroadcastJoinThreshold": -1}.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(41_000).selectExpr("id", "if(id < 1000, -1, id div 25) AS key")
+    pairs = join_tiled(rows, rows.toDF("other", "key"), ["key"])
+    per_task = sorted(row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task) == 2_000_000
+    assert per_task[-1] < 3 * per_task[len(per_task) // 2]
+
+
+def test_many_equal_large_groups_are_not_paired_up(spark):
+    members = materialize(spark.range(14 * 1500).selectExpr("id div 1500 AS `group`", "id % 1500 AS item", "1 AS weight"))
+    seeds = members.selectExpr("item AS seed", "`group`")
+    assert overlap._defer(seeds, key_sizes(seeds, members, ["group"]), Deferral()).count() == 14 * 1500
+    best = top_overlaps(seeds, members, 1, distinct_by=(F.col("seed"), F.col("item")))
+    assert_same_rows(best.groupBy("item", "score").count(), [(0, 14, 1499), (1, 14, 1)])
+
+
+def test_a_source_with_many_splits_is_not_gathered(spark):
+    large = spark.range(0, 10**8, numPartitions=28)
+    assert spread(large) is large
+    assert spread(spark.range(0, 10, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_items_in_all_groups(spark, groups, group_tables):
     _, members = groups
     lists = list(enumerate([[0], [0, 1], [2, 1, 0], [0, 5], [0, 99], []]))
