@@ -11,7 +11,8 @@ from filmlake.operators.nesting import PAGE_SIZE, nest
 
 TITLE_DOCUMENT = """
     tconst string, title string, titletype string, startyear int, runtimeminutes int,
-    genres array<string>, averagerating decimal(5,1), numvotes int, page int,
+    genres array<string>, averagerating decimal(5,1), numvotes int, page int, page_count int,
+    versions_total bigint, credits_total bigint, extras_total bigint, episodes_total bigint,
     versions array<struct<ordering: int, title: string, region: string>>,
     credits array<struct<
         unbilled: boolean, ordering: int, nconst: string, primaryname: string, category: string,
@@ -55,10 +56,10 @@ def describe_documents(documents: DataFrame) -> DataFrame:
         documents.withColumn("genre_count", F.size("genres").cast("bigint"))
         .groupBy("tconst", "title", "genre_count", "averagerating", "numvotes")
         .agg(
-            F.sum(F.size("versions")).alias("version_count"),
-            F.sum(F.size("credits")).alias("credit_count"),
-            F.sum(F.size("extras")).alias("extra_count"),
-            F.sum(F.size("episodes")).alias("episode_count"),
+            F.max("versions_total").alias("version_count"),
+            F.max("credits_total").alias("credit_count"),
+            F.max("extras_total").alias("extra_count"),
+            F.max("episodes_total").alias("episode_count"),
             F.min(first_credit)["primaryname"].alias("first_billed"),
         )
     )

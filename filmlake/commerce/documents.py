@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import Keys, join_skewed, restrict
+from filmlake.operators.combining import Keys, restrict
 from filmlake.operators.nesting import PAGE_SIZE, nest, pack
-from filmlake.sources.scratch import materialize
 
 ORDER_DOCUMENT = """
-    order_id bigint, order_date timestamp_ntz, customer_id bigint, page int,
+    order_id bigint, order_date timestamp_ntz, customer_id bigint, page int, page_count int, lines_total bigint,
     lines array<struct<
         product_id: bigint, quantity: double, price: double, discount: double,
         product: struct<
@@ -49,24 +48,15 @@ def nest_orders(
 
 def flatten_orders(documents: DataFrame) -> DataFrame:
     """One row per line of the order documents, and one with null line columns per order without lines."""
-    # Only an order with further pages needs a join to learn its length.
-    sizes = documents.select("order_id", F.size("lines.product_id").alias("size"))
-    pages = join_skewed(sizes, documents.where("page = 1"), "order_id", "left_semi")
-    lengths = materialize(pages.groupBy("order_id").agg(F.sum("size").alias("all_pages")))
-    return (
-        documents.join(lengths, "order_id", "left")
-        .withColumn("line_count", F.coalesce("all_pages", F.size("lines")))
-        .withColumn("line", F.explode_outer("lines"))
-        .select(
-            "order_id",
-            "order_date",
-            "customer_id",
-            "line_count",
-            "line.product_id",
-            "line.product.product_name",
-            "line.product.category.category_name",
-            "line.quantity",
-            "line.price",
-            "line.discount",
-        )
+    return documents.withColumn("line", F.explode_outer("lines")).select(
+        "order_id",
+        "order_date",
+        "customer_id",
+        F.col("lines_total").alias("line_count"),
+        "line.product_id",
+        "line.product.product_name",
+        "line.product.category.category_name",
+        "line.quantity",
+        "line.price",
+        "line.discount",
     )

@@ -21,10 +21,14 @@ def nest(parents: DataFrame, key: str, children: Mapping[str, DataFrame], page_s
     A parent is one row with ``page`` 0. Only one with more than ``page_size`` children in all goes
     on in further rows, pages 1, 2 and so on, which repeat the parent's columns and continue its
     lists in order. No child is dropped, and no list or task has to hold a hot parent whole.
+    Every row has the parent's ``page_count`` and, for each list, its full length as ``<name>_total``.
     """
     entries = union_all(pack(rows, key, name) for name, rows in children.items())
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in children]
-    oversize, found = materialize_counted(entries.groupBy(key).count().where(F.col("count") > page_size))
+    totals = [F.count(name).alias(f"{name}_total") for name in children]
+    page_count = F.ceil(F.count("*") / page_size).cast("int").alias("page_count")
+    marks = union_all(rows.select(key, F.lit(1).alias(name)) for name, rows in children.items())
+    oversize, found = materialize_counted(marks.groupBy(key).agg(page_count, *totals).where("page_count > 1"))
     paged = []
     if found:
         pages = (
@@ -32,11 +36,22 @@ def nest(parents: DataFrame, key: str, children: Mapping[str, DataFrame], page_s
             .groupBy(key, F.expr(f"int((place - 1) div {page_size})").alias("page"))
             .agg(*lists)
         )
-        paged.append(join_skewed(pages, parents.join(oversize, key, "left_semi"), key))
+        paged.append(join_skewed(pages, parents.join(oversize, key), key))
         parents, entries = (join_skewed(rows, oversize, key, "left_anti") for rows in (parents, entries))
     # Building lists before the shuffle would not shrink it, so the entries travel as they are.
-    whole = parents.withColumn("page", F.lit(0)).join(spread_by(entries, key).groupBy(key).agg(*lists), key, "left")
-    return union_all([whole.withColumns({name: F.coalesce(name, F.array()) for name in children}), *paged])
+    whole = (
+        parents.withColumns({"page": F.lit(0), "page_count": F.lit(1)})
+        .join(spread_by(entries, key).groupBy(key).agg(*lists), key, "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in children})
+        .withColumns({f"{name}_total": F.size(name).cast("bigint") for name in children})
+    )
+    return union_all([whole, *paged])
+
+
+def whole_list(documents: DataFrame, key: str, name: str) -> DataFrame:
+    """Read one list of ``nest`` over all its pages: a row per entry, with the ``key`` and its ``place`` from 1."""
+    entries = documents.select(key, "page", F.posexplode(name).alias("on_page", "entry"))
+    return rank_all(entries, [key], ["page", "on_page"]).select(key, "place", "entry.*")
 
 
 def pack(rows: DataFrame, key: str, name: str) -> DataFrame:
