@@ -94,7 +94,7 @@ class Catalog:
         """The rows of ``participates_in_title`` without their ids, which most jobs do not need."""
         return normalize.merged_credits(self.raw["title_principals"], self.crew, self.persons)
 
-    @cached_property
+    @property
     def participates_in_title(self) -> DataFrame:
         """All credits, each with its own id and that of its profession."""
         return normalize.numbered_credits(normalize.with_profession_id(self.credits, self.professions))
@@ -122,4 +122,4 @@ class Catalog:
     @property
     def person_ratings(self) -> DataFrame:
         """The vote-weighted rating of each person who has one."""
-        return storable_ratings(self.participates_in_title, self.ratings)
+        return storable_ratings(self.credits, self.ratings)

@@ -67,8 +67,8 @@ def with_profession_id(credits: DataFrame, professions: DataFrame) -> DataFrame:
 
 
 def numbered_credits(credits: DataFrame) -> DataFrame:
-    """Add a ``participation_id`` that follows title and billing order, the same in every build."""
-    return number_rows(credits, CREDIT_COLUMNS, "participation_id")
+    """Add a ``participation_id`` that is distinct and positive. The ids are fixed once they are written."""
+    return credits.withColumn("participation_id", F.monotonically_increasing_id() + 1)
 
 
 def person_professions(credits: DataFrame) -> DataFrame:

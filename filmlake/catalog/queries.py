@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlake.catalog import normalize, reports
 from filmlake.catalog.build import row_counts, write_catalog
 from filmlake.catalog.constraints import INPUT_FOREIGN_KEYS, INPUT_KEYS, INPUT_ROW_RULES
+from filmlake.catalog.credits import add_credits
 from filmlake.catalog.documents import TITLE_DOCUMENT, describe_documents, nest_titles
 from filmlake.catalog.loading import load_dumps, profile_columns
 from filmlake.catalog.model import CATALOG_TABLES, Catalog
 from filmlake.catalog.ratings import rate_persons
 from filmlake.catalog.word_index import refresh_index, word_occurrences
+from filmlake.operators.combining import among, not_among
 from filmlake.operators.integrity import key_violations, orphans, row_violations
 from filmlake.sources.schemas import RAW_CATALOG
 from filmlake.sources.store import Store
@@ -52,6 +55,22 @@ def build_credits(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return credits.selectExpr(*normalize.CREDIT_COLUMNS, profession, "profession_id", "participation_id")
 
 
+def append_credits(spark: SparkSession, data_dir: str, store_dir: str | None = None, new_from: int = 2018) -> DataFrame:
+    """Store the credits of the older titles, offer the billed credits of all others, and return each one's outcome."""
+    catalog = Catalog(spark, data_dir)
+    older = catalog.titles.where(F.col("startyear") < new_from)
+    with Store(spark, store_dir).transaction() as tx:
+        if "participates_in_title" not in tx:
+            opening = normalize.with_profession_id(among(catalog.credits, older, "tconst"), catalog.professions)
+            tx.replace("participates_in_title", normalize.numbered_credits(opening))
+        links = normalize.person_professions(tx.read("participates_in_title"))
+        needed = {"professions": catalog.professions, "person_profession": links}
+        tx.replace_all({name: rows for name, rows in needed.items() if name not in tx})
+        offered = not_among(catalog.raw["title_principals"], older, "tconst")
+        add_credits(tx, offered, tx.get("titles", catalog.titles), tx.get("persons", catalog.persons))
+    return tx.read("offered_credits").select("tconst", "ordering", "nconst", "category", "outcome")
+
+
 def build_person_professions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the professions that each person has been credited with."""
     catalog = Catalog(spark, data_dir)

@@ -1,6 +1,3 @@
-SELECT c.*, profession, profession_id,
-       row_number() OVER (
-           ORDER BY tconst, ordering NULLS FIRST, nconst, category NULLS FIRST, characters NULLS FIRST
-       ) AS participation_id
+SELECT c.*, profession, profession_id
 FROM ${merged_credits} AS c
 LEFT JOIN ${build_professions} AS p ON profession = category
