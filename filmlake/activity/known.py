@@ -14,7 +14,10 @@ from filmlake.sources.tables import SourceTables
 
 @dataclass(frozen=True)
 class Known:
-    """Three tables with unique keys. If ``accounts`` has a column ``deleted_by``, an account ends with that call."""
+    """Three tables with unique keys.
+
+    If ``accounts`` has the columns ``created_by`` and ``deleted_by``, an account lives between those calls.
+    """
 
     accounts: DataFrame
     titles: DataFrame
@@ -33,9 +36,10 @@ class Known:
         """Add ``known_user``."""
         if "deleted_by" not in self.accounts.columns:
             return flag_known(calls, self.accounts, "user_id", "known_user")
-        ends = self.accounts.selectExpr("user_id", "true AS known_user", "deleted_by")
-        in_time = F.expr("known_user IS TRUE AND (call_id > deleted_by) IS NOT TRUE")
-        return join_skewed(calls, ends, "user_id", "left").withColumn("known_user", in_time).drop("deleted_by")
+        lives = self.accounts.selectExpr("user_id", "true AS known_user", "created_by", "deleted_by")
+        in_time = F.expr("known_user IS TRUE AND (call_id < created_by OR call_id > deleted_by) IS NOT TRUE")
+        flagged = join_skewed(calls, lives, "user_id", "left").withColumn("known_user", in_time)
+        return flagged.drop("created_by", "deleted_by")
 
     def flag_titles(self, calls: DataFrame) -> DataFrame:
         """Add ``known_title``."""

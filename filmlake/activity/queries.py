@@ -21,7 +21,7 @@ def maintain_accounts(spark: SparkSession, data_dir: str, store_dir: str | None
     """Apply sign-ups, updates and deletions; return the accounts, each with where it came from."""
     raw = SourceTables(spark, data_dir)
     stored = _apply_to_accounts(raw, raw["user_calls"], store_dir)
-    sign_ups = stored.read("account_outcomes").where("func = 'create_user' AND user_id IS NOT NULL")
+    sign_ups = accounts.logged_outcomes(stored).where("func = 'create_user' AND user_id IS NOT NULL")
     return (
         stored.read("users")
         .join(sign_ups.selectExpr("user_id", "call_id AS created_by"), "user_id", "left")
@@ -33,14 +33,14 @@ def maintain_accounts(spark: SparkSession, data_dir: str, store_dir: str | None
 def account_outcomes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply sign-ups, updates and deletions; tell for each whether it took effect, and if not, why."""
     raw = SourceTables(spark, data_dir)
-    return _apply_to_accounts(raw, raw["user_calls"], store_dir).read("account_outcomes")
+    return accounts.logged_outcomes(_apply_to_accounts(raw, raw["user_calls"], store_dir))
 
 
 def create_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Import only the sign-ups; return each one's new id or why it was refused."""
     raw = SourceTables(spark, data_dir)
     stored = _apply_to_accounts(raw, raw["user_calls"].where("func = 'create_user'"), store_dir)
-    outcomes = stored.read("account_outcomes").where("func = 'create_user'")
+    outcomes = accounts.logged_outcomes(stored).where("func = 'create_user'")
     return outcomes.selectExpr("call_id", "if(outcome = 'applied', 'created', outcome) AS outcome", "user_id")
 
 
@@ -48,7 +48,7 @@ def update_users(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Apply only the account updates; return each one's outcome and the account right after it."""
     raw = SourceTables(spark, data_dir)
     updates = raw["user_calls"].where("func = 'update_user'")
-    outcomes = _apply_to_accounts(raw, updates, store_dir).read("account_outcomes")
+    outcomes = accounts.logged_outcomes(_apply_to_accounts(raw, updates, store_dir))
     return accounts.accounts_after_calls(raw["user_accounts"], updates, outcomes).selectExpr(
         "call_id", "if(endswith(outcome, '_taken'), 'taken', outcome) AS outcome", *accounts.FIELDS
     )
@@ -141,18 +141,24 @@ def rating_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_person_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Bring the stored person ratings up to date with users' votes; return the old and new values."""
+    """Bring the stored person ratings up to date with users' votes; return their first and new values."""
     catalog = Catalog(spark, data_dir)
-    store = Store(spark, store_dir)
-    credits = materialize(catalog.credits.select("tconst", "nconst"))
+    store, calls = Store(spark, store_dir), catalog.raw["user_calls"]
     with store.transaction() as tx:
+        credits = materialize(tx.get("participates_in_title", catalog.credits).select("tconst", "nconst"))
         if "person_ratings" not in tx:
             refresh_stored_ratings(tx, credits, catalog.ratings)
-    previous = store.read("person_ratings").withColumnRenamed("weighted_rating", "previous_rating")
-    current = votes.current_votes(catalog.raw["user_calls"], Known.of(catalog.raw))
+        if "opening_person_ratings" not in tx:
+            tx.replace("opening_person_ratings", tx.read("person_ratings").toDF("nconst", "previous_rating"))
     with store.transaction() as tx:
-        refresh_stored_ratings(tx, credits, votes.ratings_with_votes(catalog.ratings, current))
-    return previous.join(store.read("person_ratings"), "nconst", "right")
+        known = Known.of(catalog.raw, tx)
+        if "vote_outcomes" in tx:
+            votes.apply_votes(tx, calls, known, catalog.ratings)
+            ratings = tx.read("ratings")
+        else:
+            ratings = votes.ratings_with_votes(tx.get("ratings", catalog.ratings), votes.current_votes(calls, known))
+        refresh_stored_ratings(tx, credits, ratings)
+    return tx.read("opening_person_ratings").join(tx.read("person_ratings"), "nconst", "right")
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.json_text import text_member
-from filmlake.operators.combining import Keys, join_skewed, restrict
+from filmlake.operators.combining import Keys, among, join_skewed, not_among, restrict, union_all
 from filmlake.operators.parallel import run_together, spread
 from filmlake.operators.ranking import top_k
 from filmlake.operators.scans import max_of, running
 from filmlake.request_log.protocol import JSON_BODY_METHODS
 from filmlake.request_log.routing import valid_requests_to
 from filmlake.sources.ledger import allocate_ids, unseen
-from filmlake.sources.scratch import materialize
+from filmlake.sources.scratch import materialize, materialize_counted
 from filmlake.sources.store import Snapshot, Transaction
 
 ROUTE = "/api/categories"
 TABLE = "service_categories"
 SCHEMA = "category_id bigint, name string, description string, changed_by bigint"
 
+_ADDED = "request_id bigint, category_id bigint, name string, description string"
+
 
 def category_requests(requests: DataFrame) -> DataFrame:
     """``(request_id, method, category_id, name, description)`` per valid request to the category route.
@@ -66,18 +68,23 @@ def apply_category_requests(tx: Transaction, requests: DataFrame) -> None:
     """Apply the creates, updates and deletes by id among ``category_requests`` that are new to the store.
 
     An update overwrites both fields, even with null. ``category_outcomes`` records each request.
+    A category that gets a late request is decided again, so the order of the batches does not matter.
     """
     writes = requests.where("category_id IS NOT NULL AND method != 'read'")
     new = unseen(writes, tx, "category_outcomes", "request_id")
     if new is None:
         return
-    decided = materialize(decide_requests(new, stored_categories(tx)))
+    stored = stored_categories(tx)
+    if "category_outcomes" in tx:
+        stored, new = _rewind(tx, stored, new)
+    decided = materialize(decide_requests(new, stored))
     last = top_k(decided.where("succeeded"), ["category_id"], [F.desc("request_id")], 1)
     kept, deleted = _as_categories(last.where("method != 'delete'")), last.where("method = 'delete'")
+    by_id = not_among(decided, tx.read("added_categories", _ADDED), "request_id")
     run_together(
         tx.spark,
         lambda: tx.upsert(TABLE, kept, ["category_id"], delete=deleted),
-        lambda: tx.append("category_outcomes", decided.drop("name", "description")),
+        lambda: tx.upsert("category_outcomes", by_id, ["request_id"]),
     )
 
 
@@ -99,5 +106,18 @@ def add_categories(tx: Transaction, requests: DataFrame) -> None:
     )
 
 
+def _rewind(tx: Transaction, stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take out the categories on which a new request overtakes a logged one, and add their logged requests."""
+    log = tx.read("category_outcomes").drop("succeeded")
+    later = log.where(F.col("request_id") > F.lit(new.agg(F.min("request_id")).first()[0]))
+    since = new.groupBy("category_id").agg(F.min("request_id").alias("since"))
+    overtaken = join_skewed(later, since, "category_id").where("request_id > since")
+    reopened, found = materialize_counted(overtaken.select("category_id").distinct())
+    if not found:
+        return stored, new
+    history = union_all([log, tx.read("added_categories", _ADDED).withColumn("method", F.lit("create"))])
+    return not_among(stored, reopened, "category_id"), new.unionByName(among(history, reopened, "category_id"))
+
+
 def _as_categories(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("category_id", "name", "description", "request_id AS changed_by")

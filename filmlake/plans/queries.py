@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.activity.known import Known
+from filmlake.activity.votes import apply_votes
 from filmlake.catalog.model import Catalog
-from filmlake.operators.combining import union_all
+from filmlake.operators.combining import flag_known, not_among, union_all
 from filmlake.plans.deletions import affected_tables, delete_rows, deletion_report
 from filmlake.plans.replay import replay_log
+from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Store
 
 
@@ -83,11 +86,33 @@ def cascade_delete_professions(
     )
 
 
+def delete_genres(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, unlink: str = "titletype = 'episode'"
+) -> DataFrame:
+    """Unlink the chosen titles from their genres, then delete every genre that no title uses; report on each."""
+    catalog = Catalog(spark, data_dir)
+    with Store(spark, store_dir).transaction() as tx:
+        tables = affected_tables(tx, catalog, "genres")
+        chosen = tx.get("titles", catalog.titles).where(unlink)
+        unlinked = tx.replace_without("title_genre", flag_known(tables["title_genre"], chosen, "tconst", "gone"), "gone")
+        tables["title_genre"] = tx.read("title_genre")
+        deletion = delete_rows(tx, tables, "genres", tables["genres"].select("genre_id"))
+    counted = {"links_deleted": unlinked, "links_left": tables["title_genre"]}
+    return (
+        union_all([deletion.requests, *(rows.select("genre_id", F.lit(1).alias(name)) for name, rows in counted.items())])
+        .groupBy("genre_id")
+        .agg(F.bool_or("blocked").alias("blocked"), *(F.count(name).alias(name) for name in counted))
+        .join(tables["genres"], "genre_id")
+        .select("genre", "blocked", *counted)
+    )
+
+
 def delete_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Erase every account that the log asks to delete, with its rows; title ratings keep its votes."""
     catalog = Catalog(spark, data_dir)
     named = catalog.raw["user_calls"].where("func = 'delete_user'").select("user_id")
     with Store(spark, store_dir).transaction() as tx:
+        apply_votes(tx, catalog.raw["user_calls"], Known.of(catalog.raw, tx), catalog.ratings)
         deletion = delete_rows(tx, affected_tables(tx, catalog, "users"), "users", named)
     counted = {
         "found": "users",
@@ -100,7 +125,19 @@ def delete_users(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def replay_all_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replay the whole call log against a fresh build; return every call's outcome and answer."""
-    catalog = Catalog(spark, data_dir)
-    with Store(spark, store_dir).transaction() as tx:
-        replay_log(tx, catalog, catalog.raw["user_accounts"], catalog.raw["user_calls"])
+    return _replayed(Catalog(spark, data_dir), ["user_calls"], store_dir)
+
+
+def replay_with_newcomers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replay the call log together with the calls of those who sign up in it; return every call's result."""
+    return _replayed(Catalog(spark, data_dir), ["user_calls", "newcomer_calls"], store_dir)
+
+
+def _replayed(catalog: Catalog, logs: Sequence[str], store_dir: str | None) -> DataFrame:
+    """The logs share one order. If two have the same call id, the first one's call counts."""
+    calls = catalog.raw[logs[0]]
+    for log in logs[1:]:
+        calls = calls.unionByName(not_among(catalog.raw[log], calls, "call_id"))
+    with Store(catalog.raw.spark, store_dir).transaction() as tx:
+        replay_log(tx, catalog, catalog.raw["user_accounts"], materialize(calls) if logs[1:] else calls)
     return tx.read("call_results")

@@ -8,7 +8,9 @@ FIELDS = ("username", "email", "password_hash")
 
 
 class Service:
-    def __init__(self, tables: dict):
+    def __init__(self, tables: dict, newcomers_act: bool = False):
+        self.newcomers_act = newcomers_act
+        self.opening_ids = {row[0] for row in tables["user_accounts"]}
         self.titles = {row[0] for row in tables["title_basics"]}
         self.persons = {row[0] for row in tables["name_basics"]}
         self.accounts = {row[0]: dict(zip((*FIELDS, "creation_time"), row[1:])) for row in tables["user_accounts"]}
@@ -50,7 +52,9 @@ class Service:
         supplied = _supplied(call["account"] or {}, FIELDS)
         refusal = "missing_field" if len(supplied) < 3 else self._account_refusal(None, supplied)
         if not refusal:
-            self.accounts["created by", call["call_id"]] = supplied | {"creation_time": call["call_time"]}
+            user_id = -1 - call["call_id"] if call["call_id"] in self.opening_ids else call["call_id"]
+            key = user_id if self.newcomers_act else ("created by", call["call_id"])
+            self.accounts[key] = supplied | {"creation_time": call["call_time"]}
         return refusal or "applied"
 
     def update_user(self, call) -> str:
