@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.plans.answers import CATALOG_FUNCS, call_catalog
+from filmlake.search.sql_functions import SEARCHED_TABLES, register_searches
 from filmlake.search.text import FILTERS
 from filmlake.session import build_session, local_session
 from filmlake.sources.store import Store
@@ -46,10 +47,12 @@ def ask(spark: SparkSession, store_dir: str, func: str, words: Sequence[str], **
 
 
 def sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
-    """Run a Spark SQL query over the tables of a store."""
+    """Run a Spark SQL query over the tables of a store. On a built catalogue it can call the searches too."""
     stored = Store(spark, store_dir).snapshot()
     for table in stored:
         stored.read(table).createOrReplaceTempView(table)
+    if all(table in stored for table in SEARCHED_TABLES):
+        register_searches({table: stored.read(table) for table in SEARCHED_TABLES})
     return spark.sql(statement)
 
 

@@ -9,6 +9,8 @@ from filmlake.activity.calls import distinct_calls
 from filmlake.catalog.model import Catalog
 from filmlake.catalog.ratings import rate_persons
 from filmlake.search import keywords, people, text, titles
+from filmlake.search.sql_functions import SEARCHED_TABLES, answer_in_sql
+from filmlake.sources.scratch import materialize
 
 
 def simple_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +118,13 @@ def approx_similar_by_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.similar_by_cast(Catalog(spark, data_dir).credits)
 
 
+def search_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the ten searches callable in the session's SQL, and answer every logged question through them."""
+    catalog = Catalog(spark, data_dir)
+    tables = catalog.tables(set(SEARCHED_TABLES) - {"participates_in_title"})
+    return answer_in_sql(tables | {"participates_in_title": materialize(catalog.credits)}, catalog.raw["user_calls"])
+
+
 def _logged(catalog: Catalog, func: str) -> DataFrame:
     return catalog.raw["user_calls"].where(F.col("func") == func)
 
