@@ -9,7 +9,7 @@ from filmlake.functions.text import distinct_items
 from filmlake.operators.combining import join_skewed, union_all
 from filmlake.operators.overlap import top_overlaps
 from filmlake.operators.parallel import spread_by
-from filmlake.operators.ranking import rank_all, take_leading, top_k
+from filmlake.operators.ranking import binary_digits, rank_all, take_leading, top_k
 from filmlake.operators.scans import number_rows
 from filmlake.search.titles import by_genre_set
 from filmlake.sources.scratch import materialize, materialize_counted
@@ -18,6 +18,7 @@ LIKED_FROM = 7
 
 # A user's taste is estimated as if they had this many further votes, spread like everyone's.
 _TASTE_SHRINKAGE = 6
+_ROUNDING = 1e-6
 
 
 def liked_together(votes: DataFrame, limit: int = 20, min_users: int = 2) -> DataFrame:
@@ -63,8 +64,9 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
     """``(user_id, place, tconst, score)``: the voted-on titles that a user is most likely to vote on next.
 
     The model is a mixture: a user picks a genre by their own taste and then a title by its
-    popularity within that genre. ``score`` is the resulting probability. It is computed for the
-    most popular titles that the user has not voted on, overall and in each genre they have visited.
+    popularity within that genre. ``score`` is the resulting probability, and the ranking by it is exact.
+    The tops of the charts give each user a score to beat. A title pulls no more than its strongest genre,
+    so each genre's chart is then read down to the popularity that could still beat it.
     """
     # Titles without genres form a genre of their own. No real one can hold a comma.
     genres = distinct_items("genres")
@@ -76,17 +78,27 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
     tastes = materialize(join_skewed(visits, genre_sizes, "genre"))
     users = votes.groupBy("user_id").agg(F.count("*").alias("own"))
 
-    candidates = _popular_unvoted(votes, users, tastes, limit).withColumn("genre", F.explode("genres"))
-    pulls = (
-        join_skewed(candidates, tastes, ["user_id", "genre"], "left")
-        .groupBy("user_id", "tconst", "voters")
-        .agg(F.expr("coalesce(sum(part / genre_votes), 0) / count(*)").alias("pull"))
+    popularity = materialize(votes.groupBy("tconst", "genres").agg(F.count("*").alias("voters")))
+    base_pull = f"{_TASTE_SHRINKAGE / max(total, 1)}D"
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        unvoted = offers.select("user_id", *popularity.columns).distinct().join(votes, ["user_id", "tconst"], "left_anti")
+        pulls = (
+            join_skewed(unvoted.withColumn("genre", F.explode("genres")), tastes, ["user_id", "genre"], "left")
+            .groupBy("user_id", *popularity.columns)
+            .agg(F.expr(f"voters * (coalesce(sum(part / genre_votes), 0) / count(*) + {base_pull})").alias("appeal"))
+        )
+        # Single precision hides the noise of summing in varying order, so equal scores tie.
+        score = F.expr(f"double(float(appeal / (own + {_TASTE_SHRINKAGE})))")
+        scored = join_skewed(pulls, users, "user_id").withColumn("score", score)
+        return top_k(scored, ["user_id"], [F.desc("score"), "tconst"], limit)
+
+    leaders = materialize(best_of(_chart_tops(popularity, users, tastes, limit)))
+    needs = tastes.join(leaders.where(F.col("place") == limit).select("user_id", "appeal"), "user_id").selectExpr(
+        "user_id", "genre", f"ceil(appeal / (part / genre_votes + {base_pull}) * {1 - _ROUNDING}) AS least_voters"
     )
-    chance = f"voters * (pull + {_TASTE_SHRINKAGE / max(total, 1)}D) / (own + {_TASTE_SHRINKAGE})"
-    # Single precision hides the noise of summing in varying order, so equal scores tie.
-    scored = join_skewed(pulls, users, "user_id").withColumn("score", F.expr(f"double(float({chance}))"))
-    ranked = top_k(scored, ["user_id"], [F.desc("score"), "tconst"], limit)
-    return ranked.select("user_id", "place", "tconst", "score")
+    challengers = _popular_enough(popularity, needs)
+    return best_of(union_all([leaders, challengers])).select("user_id", "place", "tconst", "score")
 
 
 def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -> DataFrame:
@@ -116,18 +128,23 @@ def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -
     )
 
 
-def _popular_unvoted(votes: DataFrame, users: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
-    """``(user_id, tconst, genres, voters)``. A chart is read one title further for each ``own`` vote in it."""
-    popularity = materialize(votes.groupBy("tconst", "genres").agg(F.count("*").alias("voters")))
+def _chart_tops(popularity: DataFrame, users: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
+    """Each user with the most popular titles. A chart is read one title further for each ``own`` vote in it."""
     in_genres = popularity.withColumn("genre", F.explode("genres"))
     order = [F.desc("voters"), "tconst"]
     charts = [
         (users, number_rows(popularity, order, "place"), []),
         (tastes.select("user_id", "genre", "own"), rank_all(in_genres, ["genre"], order), ["genre"]),
     ]
-    leading = union_all(
+    return union_all(
         take_leading(asking.withColumn("depth", F.col("own") + limit), chart, keys, "depth")
         for asking, chart, keys in charts
     )
-    candidates = leading.select("user_id", "tconst", "genres", "voters").distinct()
-    return candidates.join(votes, ["user_id", "tconst"], "left_anti")
+
+
+def _popular_enough(popularity: DataFrame, needs: DataFrame) -> DataFrame:
+    """Each of the ``needs`` with its genre's titles of ``least_voters`` or more, met by order of magnitude."""
+    in_genres = popularity.withColumn("genre", F.explode("genres")).withColumn("digits", binary_digits("voters"))
+    magnitudes = join_skewed(needs, in_genres.select("genre", "digits").distinct(), "genre")
+    wanted = magnitudes.where(F.col("digits") >= binary_digits("least_voters"))
+    return join_skewed(wanted, in_genres, ["genre", "digits"]).where("voters >= least_voters")

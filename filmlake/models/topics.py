@@ -1,72 +1,120 @@
-"""Themes in plots, by latent Dirichlet allocation (Hoffman, Blei and Bach, NIPS 2010)."""
+"""Themes in plots, by non-negative matrix factorisation with alternating least squares (Berry et al., 2007).
+
+A theme is a weight for every word, and a plot is approximated by a non-negative mix of themes. Each
+step fits the mixes of all plots on the executors, which add up what is needed to fit the themes again.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.models.vocabulary import telling_words
+from filmlake.operators.combining import join_skewed
 from filmlake.operators.parallel import spread_by
 from filmlake.sources.schemas import empty_table
-from filmlake.sources.scratch import materialize_counted
+from filmlake.sources.scratch import materialize, materialize_counted
 
 TOPIC_SHARES = "tconst string, topic int, share double, topic_words string"
 
 _LABEL_WORDS = 6
-_MIN_PLOTS_PER_STEP = 2000
-# Plots are short. Under Spark's sparser default priors they cling to the topic they first fall into.
-_PRIOR = 0.3
-
-
-def topic_shares(
-    plot_words: DataFrame,
-    topics: int = 16,
-    vocabulary_size: int = 10_000,
-    steps: int = 20,
-    min_share: float = 0.05,
-    seed: int = 7,
-) -> DataFrame:
-    """Each title's themes with a ``share`` of at least ``min_share``, labelled by their top words.
-
-    ``plot_words`` is ``(tconst, word)``, distinct and materialized. A plot with none of the model's
-    words gets one row with a null topic. The model is ``topics`` by ``vocabulary_size`` numbers
-    whatever the size of the data; its mini-batches add up to at least one pass over all plots.
+# A word in fewer plots than this shows no clear pattern, and counts for less.
+_FEW_PLOTS = 4
+_SLOTS_PER_WORD = 8
+_MAX_SLOTS = 1 << 18
+_RIDGE = 1e-3
+
+
+def topic_shares(plot_words: DataFrame, topics: int = 16, steps: int = 15, seed: int = 7) -> DataFrame:
+    """Each title's ``share`` of every theme, adding up to 1. Themes are labelled by their top words.
+
+    ``plot_words`` is ``(tconst, word)``, distinct and materialized. Every step trains on every plot.
+    All words are hashed into a bounded number of slots, which bounds the model whatever the vocabulary.
+    A plot that fits no theme has equal shares of all.
     """
-    commonest = telling_words(plot_words).orderBy(F.desc("titles"), "word").limit(vocabulary_size)
-    vocabulary, found = materialize_counted(commonest)
-    shares = empty_table(plot_words.sparkSession, TOPIC_SHARES)
-    if found:
-        words = sorted(row.word for row in vocabulary.collect())
-        plots, plot_count = materialize_counted(_as_vectors(plot_words.join(vocabulary, "word"), words))
-        model = LDA(
-            k=topics,
-            maxIter=steps,
-            seed=seed,
-            subsamplingRate=min(1.0, max(1 / steps, _MIN_PLOTS_PER_STEP / plot_count)),
-            learningOffset=1.0,
-            docConcentration=[_PRIOR],
-            topicConcentration=_PRIOR,
-            optimizeDocConcentration=False,
-        ).fit(plots)
-        top_words = model.describeTopics(_LABEL_WORDS).collect()
-        labels = [" ".join(words[index] for index in topic.termIndices) for topic in top_words]
-        shares = (
-            model.transform(plots)
-            .select("tconst", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share"))
-            .where(F.col("share") >= min(min_share, 1 / topics))
-            .withColumn("topic_words", F.get(F.lit(labels), F.col("topic")))
-        )
-    return plot_words.select("tconst").distinct().join(shares, "tconst", "left")
-
-
-def _as_vectors(plot_words: DataFrame, words: list[str]) -> DataFrame:
-    """``(tconst, features)`` in a fixed order, so that the seed picks the same mini-batches every time.
-
-    No plot has more words than the vocabulary.
+    words, vocabulary_size = materialize_counted(plot_words.groupBy("word").count())
+    if not vocabulary_size:
+        return empty_table(plot_words.sparkSession, TOPIC_SHARES)
+    slots = min(_SLOTS_PER_WORD * vocabulary_size, _MAX_SLOTS)
+    words = words.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(slots)))
+    plots = materialize(_as_vectors(plot_words, words))
+
+    themes = np.random.default_rng(seed).random((slots, topics))
+    for _ in range(steps):
+        themes = _refitted(plots, themes)
+    share = F.coalesce(F.try_divide("weight", "total"), F.lit(1 / topics))
+    return (
+        _mixes_or_sums(plots, _projection(plots, themes), sums=False)
+        .selectExpr("tconst", "aggregate(mix, 0D, (a, b) -> a + b) AS total", "posexplode(mix) AS (topic, weight)")
+        .select("tconst", "topic", share.alias("share"))
+        .withColumn("topic_words", F.get(F.lit(_labels(themes, words)), F.col("topic")))
+    )
+
+
+def _as_vectors(plot_words: DataFrame, words: DataFrame) -> DataFrame:
+    """``(tconst, entries)``, with at most one ``(slot, weight)`` per slot. A common word weighs little."""
+    plot_count = plot_words.select("tconst").distinct().count()
+    weight = F.expr(f"ln({plot_count + 1} / count) * least(count / {_FEW_PLOTS}, 1)")
+    return (
+        spread_by(join_skewed(plot_words, words, "word"), "tconst")
+        .groupBy("tconst", "slot")
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy("tconst")
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
+    )
+
+
+def _projection(plots: DataFrame, themes: np.ndarray) -> Broadcast:
+    """The matrix that takes a plot to its least-squares mix of the themes."""
+    themes = themes / np.maximum(np.linalg.norm(themes, axis=0), 1e-12)
+    projection = themes @ np.linalg.inv(themes.T @ themes + _RIDGE * np.eye(themes.shape[1]))
+    return plots.sparkSession.sparkContext.broadcast(projection.astype(np.float32))
+
+
+def _refitted(plots: DataFrame, themes: np.ndarray) -> np.ndarray:
+    slots, topics = themes.shape
+    projection = _projection(plots, themes)
+    columns = [F.sum(F.col("mix")[topic]).alias(str(topic)) for topic in range(topics)]
+    found = _mixes_or_sums(plots, projection, sums=True).groupBy("slot").agg(*columns).toArrow()
+    projection.destroy()
+    sums = np.zeros((slots + topics, topics))
+    sums[found["slot"].to_numpy()] = np.column_stack(found.columns[1:])
+    return np.maximum(sums[:slots] @ np.linalg.inv(sums[slots:] + _RIDGE * np.eye(topics)), 0)
+
+
+def _mixes_or_sums(plots: DataFrame, projection: Broadcast, sums: bool) -> DataFrame:
+    """``(tconst, mix)``, or with ``sums`` each task's ``(slot, mix)``: the mixes weighted by the slot's words.
+
+    One further slot per theme holds the mixes weighted by that theme's part in them.
     """
-    bags = spread_by(plot_words, "tconst").groupBy("tconst").agg(F.collect_list("word").alias("words"))
-    vectors = CountVectorizerModel.from_vocabulary(words, "words", "features").transform(bags)
-    return vectors.select("tconst", "features").sortWithinPartitions("tconst")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_slots, topics = projection.value.shape
+        totals = np.zeros((n_slots + topics, topics))
+        for batch in batches:
+            entries, owners = batch["entries"].flatten(), batch["entries"].value_parent_indices().to_numpy()
+            slots, weights = entries.field("slot").to_numpy(), entries.field("weight").to_numpy()
+            weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+            parts = (np.bincount(owners, weights * column[slots]) for column in projection.value.T)
+            mixes = np.maximum(np.column_stack(list(parts)), 0)
+            if sums:
+                totals[:n_slots] += np.column_stack([np.bincount(slots, weights * mix[owners], n_slots) for mix in mixes.T])
+                totals[n_slots:] += mixes.T @ mixes
+            else:
+                yield pa.record_batch({"tconst": batch["tconst"], "mix": list(mixes)})
+        if len(used := np.flatnonzero(totals.any(axis=1))):
+            yield pa.record_batch({"slot": used, "mix": list(totals[used])})
+
+    return plots.mapInArrow(run, f"{'slot bigint' if sums else 'tconst string'}, mix array<double>")
+
+
+def _labels(themes: np.ndarray, words: DataFrame) -> list[str]:
+    """For each theme, the commonest word of each of its top slots."""
+    top_slots = np.argsort(-themes, axis=0)[:_LABEL_WORDS].T
+    wanted = words.where(F.col("slot").isin(top_slots.ravel().tolist()))
+    names = dict(wanted.groupBy("slot").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(names[slot] for slot in slots if slot in names) for slots in top_slots]

@@ -1,68 +1,59 @@
-"""Which index words are used alike: a distributional thesaurus (Lin, COLING 1998)."""
+"""Which index words are used alike, by random indexing (Sahlgren, 2005).
+
+Every word has a signed slot in a vector of fixed width. A word's profile adds up all the words that
+it meets on its titles, the rare ones weighing most. Words with similar profiles are used alike.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from filmlake.operators.combining import join_skewed
-from filmlake.operators.overlap import in_all_groups, top_overlaps
+from filmlake.operators.combining import among, join_skewed, union_all
+from filmlake.operators.overlap import in_all_groups
+from filmlake.operators.parallel import spread, spread_by
 from filmlake.operators.ranking import top_k
-from filmlake.sources.scratch import materialize
-
-# A word tells something if it is on enough titles to show a pattern, but not on nearly all kinds.
-MIN_TITLES = 5
-MAX_TITLE_SHARE = 0.15
+from filmlake.sources.scratch import materialize, materialize_counted
 
+_WIDTH = 512
+_WORDS_PER_BLOCK = 4096
+_WIDENING = 8
 
-def telling_words(title_words: DataFrame) -> DataFrame:
-    """``(word, titles)`` for the words of a distinct ``(tconst, word)`` that are neither rare nor everywhere."""
-    most = MAX_TITLE_SHARE * title_words.select("tconst").distinct().count()
-    counts = title_words.groupBy("word").agg(F.count("*").alias("titles"))
-    return counts.where(F.col("titles").between(MIN_TITLES, most))
 
+def words_used_alike(title_words: DataFrame, limit: int = 10, max_together: float = 0.25) -> DataFrame:
+    """``(word, place, related_word, similarity, shared_titles)`` for every word that meets another on a title.
 
-def words_used_alike(
-    title_words: DataFrame,
-    limit: int = 10,
-    contexts: int = 12,
-    vocabulary_size: int = 10_000,
-    max_together: float = 0.25,
-) -> DataFrame:
-    """``(word, place, related_word, similarity, shared_titles)`` for the telling words.
-
-    ``title_words`` is ``(tconst, word)``, distinct and materialized. A word's profile is the
-    ``contexts`` words that keep it company most. ``similarity``, from 0 to 1, is the cosine between
-    the word's set of contexts and the related word's profile. Contexts and related words come from
-    the ``vocabulary_size`` commonest telling words. A related word that is on more than
-    ``max_together`` of the word's titles is left out, as it would hardly widen a query.
+    ``title_words`` is ``(tconst, word)``, distinct and materialized. ``similarity`` is the cosine of
+    the two profiles. A related word that is on more than ``max_together`` of the word's titles, a share
+    below 1, would hardly widen a query. The ``limit`` nearest of all the other words are returned:
+    the search looks further for a word until it has that many or has seen the whole vocabulary.
     """
-    telling = materialize(telling_words(title_words))
-    common = materialize(telling.orderBy(F.desc("titles"), "word").limit(vocabulary_size))
-    profiles = materialize(_profiles(title_words, telling, common, contexts))
-    nearest = top_overlaps(
-        profiles.selectExpr("word AS seed", "context AS `group`"),
-        profiles.join(common, "word", "left_semi").selectExpr("context AS `group`", "word AS item", "weight"),
-        limit,
-        distinct_by=(F.col("seed"), F.col("item")),
-        decimals=9,
-    )
-    alike = materialize(nearest.selectExpr("seed AS word", "item AS related_word", "place", "score"))
-    seldom = (
-        _with_shared_titles(alike, title_words)
-        .join(telling, "word")
-        .where(F.col("shared_titles") <= max_together * F.col("titles"))
-    )
-    return top_k(seldom.withColumnRenamed("place", "nearness"), ["word"], ["nearness"], limit).selectExpr(
-        "word", "place", "related_word", f"score / sqrt({contexts}) AS similarity", "shared_titles"
-    )
+    profiles, vocabulary_size = materialize_counted(_profiles(title_words))
+    asking, count, depth, answers = profiles, vocabulary_size, 2 * limit, []
+    while True:
+        nearest = materialize(_nearest(asking, count, profiles, vocabulary_size, depth))
+        seldom = _with_shared_titles(nearest, title_words).where(f"shared_titles <= {max_together} * titles")
+        best = materialize(top_k(seldom, ["word"], [F.desc("similarity"), "related_word"], limit))
+        complete = best.where(F.col("place") == limit)
+        asking, count = materialize_counted(asking.join(complete, "word", "left_anti"))
+        if not count or depth >= vocabulary_size:
+            return union_all([*answers, best]).select("word", "place", "related_word", "similarity", "shared_titles")
+        answers.append(among(best, complete, "word"))
+        depth *= _WIDENING
 
 
-def widen_keywords(queries: DataFrame, related: DataFrame, per_keyword: int = 3) -> DataFrame:
-    """Extend each query's ``keywords`` by the first few ``words_used_alike`` of each keyword."""
+def widen_keywords(
+    queries: DataFrame, related: DataFrame, per_keyword: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
+    """Extend each query's ``keywords`` by the first few ``words_used_alike`` of each keyword, if they are close."""
     asked = queries.select("keywords").distinct().withColumn("word", F.explode("keywords"))
+    close = related.where((F.col("place") <= per_keyword) & (F.col("similarity") >= min_similarity))
     additions = (
-        asked.join(related.where(F.col("place") <= per_keyword), "word")
+        asked.join(close, "word")
         .groupBy("keywords")
         .agg(F.sort_array(F.collect_set("related_word")).alias("_more"))
     )
@@ -70,17 +61,65 @@ def widen_keywords(queries: DataFrame, related: DataFrame, per_keyword: int = 3)
     return join_skewed(queries, additions, "keywords", "left").withColumn("keywords", widened).drop("_more")
 
 
-def _profiles(title_words: DataFrame, telling: DataFrame, common: DataFrame, contexts: int) -> DataFrame:
-    """``(word, context, weight)`` of unit length. A context counts for less the commoner it is."""
-    company = top_overlaps(
-        title_words.join(telling, "word").selectExpr("word AS seed", "tconst AS `group`"),
-        title_words.join(common, "word").selectExpr("tconst AS `group`", "word AS item", "pow(titles, -0.5) AS weight"),
-        contexts,
-        distinct_by=(F.col("seed"), F.col("item")),
-        decimals=9,
+def _profiles(title_words: DataFrame) -> DataFrame:
+    """``(word, titles, title_set, slots, values)``; ``title_set`` is a hash of the word's titles."""
+    all_titles = title_words.select("tconst").distinct().count()
+    words = materialize(
+        title_words.groupBy("word")
+        .agg(F.count("*").alias("titles"), F.bit_xor(F.xxhash64("tconst")).alias("title_set"))
+        .withColumn("slot", F.expr(f"int(pmod(xxhash64(word), {_WIDTH}))"))
+        .withColumn("weight", F.expr(f"if(hash(word) < 0, -1, 1) * ln(({all_titles} + 1) / titles)"))
+    )
+    uses = materialize(join_skewed(title_words, words.select("word", "slot", "weight"), "word"))
+    contexts = uses.groupBy("tconst", "slot").agg(F.sum("weight").alias("weight"))
+    met = join_skewed(spread(title_words), contexts, "tconst")
+    itself = words.selectExpr("word", "slot", "-weight * titles AS weight")
+    return (
+        union_all([met, itself])
+        .groupBy("word", "slot")
+        .agg(F.round(F.sum("weight"), 6).cast("float").alias("value"))
+        .where("value != 0")
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("slot", "value")).alias("entries"))
+        .join(words, "word")
+        .selectExpr("word", "titles", "title_set", "entries.slot AS slots", "entries.value AS values")
+    )
+
+
+def _nearest(asking: DataFrame, asking_count: int, profiles: DataFrame, count: int, depth: int) -> DataFrame:
+    """``(word, titles, related_word, similarity)``: the ``depth`` nearest words that have other titles.
+
+    Blocks of bounded size are multiplied with each other, and only the best of each product leave its task.
+    """
+
+    def unit_vectors(block: pa.Table) -> np.ndarray:
+        slots, values = block["slots"].combine_chunks(), block["values"].combine_chunks()
+        vectors = np.zeros((len(block), _WIDTH), np.float32)
+        vectors[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = values.flatten().to_numpy()
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def best_in_block(words: pa.Table, others: pa.Table) -> pa.Table:
+        words, others = words.sort_by("word"), others.sort_by("word")
+        cosines = unit_vectors(words) @ unit_vectors(others).T
+        cosines[words["title_set"].to_numpy()[:, None] == others["title_set"].to_numpy()] = -2
+        lowest = np.partition(cosines, -depth, axis=1)[:, [-depth]] if len(others) > depth else -2
+        rows, columns = np.nonzero((cosines >= lowest) & (cosines > -2))
+        found = words.select(["word", "titles"]).take(rows).append_column("related_word", others["word"].take(columns))
+        return found.append_column("similarity", pa.array(cosines[rows, columns].clip(-1, 1), pa.float64()))
+
+    blocks = {"row": max(ceil(asking_count / _WORDS_PER_BLOCK), 1), "column": max(ceil(count / _WORDS_PER_BLOCK), 1)}
+
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = rows.withColumn(own, F.expr(f"pmod(hash(word), {blocks[own]})"))
+        copied = dealt.withColumn(other, F.expr(f"explode(sequence(0, {blocks[other] - 1}))"))
+        return spread_by(copied, *blocks).groupBy(*blocks)
+
+    found = (
+        cells(asking.toDF(*asking.columns), "row", "column")
+        .cogroup(cells(profiles, "column", "row"))
+        .applyInArrow(best_in_block, "word string, titles bigint, related_word string, similarity double")
     )
-    weight = "score / sqrt(sum(score * score) OVER (PARTITION BY seed)) AS weight"
-    return company.selectExpr("seed AS word", "item AS context", weight)
+    return top_k(found, ["word"], [F.desc("similarity"), "related_word"], depth).drop("place")
 
 
 def _with_shared_titles(pairs: DataFrame, title_words: DataFrame) -> DataFrame:

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.network.graph import NumberedGraph, named_groups, numbered
-from filmlake.operators.combining import join_skewed
+from filmlake.operators.combining import among, join_skewed, union_all
 from filmlake.operators.overlap import top_overlaps
 from filmlake.operators.parallel import run_together
 from filmlake.operators.ranking import top_k
 from filmlake.sources.scratch import materialize, materialize_measured
 
-# A performer chooses among this many circles: those they have the most links into.
-_CHOICES = 8
+_FIRST_CHOICES = 32
+_WIDENING = 16
 # Someone with this share of all links would draw everyone into one circle, so founds none.
 _HUB_SHARE = 0.05
-_MAX_STEPS = 20
 
 
 class _Split(NamedTuple):
@@ -41,12 +40,11 @@ def communities(appearances: DataFrame, min_gain: float = 0.04) -> DataFrame:
     if not graph.total_strength:
         return named_groups(graph.people.selectExpr("nconst", "nconst AS community"), "community")
     best = _measured(graph, _around_leads(graph))
-    for _ in range(_MAX_STEPS):
+    worthwhile = True
+    while worthwhile:
         moved = _measured(graph, _best_moves(graph, best))
         worthwhile = moved.modularity - best.modularity > min_gain * abs(best.modularity)
         best = max(best, moved, key=lambda split: split.modularity)
-        if not worthwhile:
-            break
     membership = graph.people.join(best.circles, "person", "left")
     return named_groups(membership.selectExpr("nconst", "coalesce(circle, nconst) AS community"), "community")
 
@@ -78,12 +76,34 @@ def _measured(graph: NumberedGraph, circles: DataFrame) -> _Split:
 
 
 def _best_moves(graph: NumberedGraph, split: _Split) -> DataFrame:
-    nearest = top_overlaps(graph.ties.toDF("seed", "group"), split.heads.toDF("group", "item", "weight"), _CHOICES)
-    me = graph.people.select("person", "titles").join(split.circles.withColumnRenamed("circle", "own"), "person")
+    """``(person, strength, circle)``: everyone's circle of the highest gain, which may be their own.
+
+    No circle gains more than the links into it. So circles are tried in the order of those links, and
+    only someone whose best gain does not beat the links of the last one tried has to look further.
+    """
+    undecided = graph.people.select("person", "titles").join(split.circles.withColumnRenamed("circle", "own"), "person")
+    at_home = join_skewed(graph.ties.join(split.circles, "person"), split.heads, ["title", "circle"])
+    staying = at_home.groupBy("person", "circle").agg(F.sum("count").alias("score"))
     # In their own circle a performer is counted once per title and in the volume; take that out.
     own = (F.col("circle") == F.col("own")).cast("int")
     others_volume = F.col("volume") - own * F.col("strength") / graph.total_strength
     gain = F.col("score") - own * F.col("titles") - F.col("strength") * others_volume
-    choices = nearest.selectExpr("seed AS person", "item AS circle", "score").join(me, "person")
-    best = top_k(choices.join(split.volumes, "circle"), ["person"], [gain.desc(), "circle"], 1)
-    return best.select("person", "strength", "circle")
+
+    moves, ties, depth = [], graph.ties, _FIRST_CHOICES
+    while True:
+        nearest = top_overlaps(ties.toDF("seed", "group"), split.heads.toDF("group", "item", "weight"), depth)
+        choices = union_all([nearest.selectExpr("seed AS person", "item AS circle", "score", "place"), staying])
+        best, measured = materialize_measured(
+            join_skewed(choices.join(undecided, "person"), split.volumes, "circle")
+            .groupBy(undecided.columns)
+            .agg(
+                F.min(F.struct(-gain, "circle"))["circle"].alias("circle"),
+                (F.max(F.when(F.col("place") == depth, F.col("score"))) > F.max(gain)).eqNullSafe(True).alias("open"),
+            ),
+            open=F.count_if("open"),
+        )
+        moves.append(best.where("NOT open").select("person", "strength", "circle"))
+        if not measured["open"]:
+            return union_all(moves)
+        undecided = best.where("open").select(undecided.columns)
+        ties, depth = among(graph.ties, undecided, "person"), depth * _WIDENING

@@ -11,8 +11,10 @@ import pytest
 
 from filmlake.models import queries
 from filmlake.models.topics import topic_shares
-from filmlake.models.vocabulary import widen_keywords
+from filmlake.models.vocabulary import widen_keywords, words_used_alike
+from filmlake.operators.parallel import run_together
 from filmlake.plain_sql import plain_sql
+from filmlake.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 HOLD_OUT_FROM = datetime(2025, 3, 15)
@@ -128,15 +130,13 @@ def test_held_out_answers_have_no_influence(spark, awkward_dir, awkward_tables,
 
 def test_topics_recover_planted_themes(spark, themed_words):
     shares = topic_shares(frame(spark, themed_words, "tconst string, word string"), topics=12).collect()
-    assert [row.topic for row in shares if row.tconst == "odd one out"] == [None]
     mixes, themes = defaultdict(dict), defaultdict(Counter)
     for row in shares:
-        if row.topic is not None:
-            mixes[row.tconst][row.topic] = row.share
+        mixes[row.tconst][row.topic] = row.share
     for title, mix in mixes.items():
-        assert 0.5 < sum(mix.values()) <= 1 + 1e-9
+        assert len(mix) == 12 and sum(mix.values()) == pytest.approx(1)
         themes[max(mix, key=mix.get)][title[0]] += 1
-    assert len(mixes) == 480
+    assert len(mixes) == 481
     assert sum(max(counts.values()) for counts in themes.values()) >= 0.7 * len(mixes)
 
 
@@ -157,10 +157,41 @@ def test_synonyms_are_related_although_they_never_share_a_title(spark, themed_wo
     folder = write_tables(tmp_path, {"wi": [(*posting, field) for posting in themed_words for field in "pt"]})
     related = queries.learned_related_words(spark, folder)
     rows = related.collect()
-    assert all(row.word != row.related_word and row.word[0] == row.related_word[0] for row in rows)
+    assert all(row.word != row.related_word for row in rows)
+    assert all(row.word[0] == row.related_word[0] for row in rows if row.similarity > 0.5)
+    # The nearest words of "a0" all share its titles, so its answers come from further away.
+    assert Counter(row.word for row in rows) == {word: 10 for _, word in themed_words if word != "unheard"}
     nearest = {row.word: (row.related_word, row.shared_titles) for row in rows if row.place == 1}
     assert all(nearest[f"{theme}_film"] == (f"{theme}_movie", 0) for theme in "abcdefgh")
 
     asked = frame(spark, [(1, ["a_film", "the"]), (2, ["unheard"]), (3, None)], "id int, keywords array<string>")
     widened = [(1, ["a_film", "the", "a_movie"]), (2, ["unheard"]), (3, None)]
     assert_same_rows(widen_keywords(asked, related, per_keyword=1), widened)
+
+
+def test_recommendations_equal_brute_force_on_their_own_score(spark, sample_dir):
+    training, _ = split_votes(sample_dir)
+    lists = dict(run_sql(sample_dir, "SELECT tconst, genres FROM title_basics").fetchall())
+    genres = {title: set(listed.split(",")) if listed else {","} for title, listed in lists.items()}
+    voters, seen, tastes = Counter(vote[1] for vote in training), defaultdict(set), defaultdict(Counter)
+    for user, title, _ in training:
+        seen[user].add(title)
+        tastes[user].update({genre: 1 / len(genres[title]) for genre in genres[title]})
+    genre_votes, found = sum(tastes.values(), Counter()), defaultdict(list)
+    for row in queries.recommend_titles(spark, sample_dir).orderBy("place").collect():
+        found[row.user_id].append(row.score)
+    for user, taste in tastes.items():
+        pulls = {title: fmean(taste[g] / genre_votes[g] for g in genres[title]) for title in voters.keys() - seen[user]}
+        scores = [voters[title] * (pull + 6 / len(training)) / (len(seen[user]) + 6) for title, pull in pulls.items()]
+        assert found[user] == pytest.approx(sorted(scores, reverse=True)[:10], rel=1e-6)
+
+
+def test_the_rarest_words_of_a_large_vocabulary_count(spark):
+    random = Random(8)
+    common = {(f"t{random.randrange(2000)}", f"w{number}") for number in range(10_500) for _ in range(6)}
+    rare = [(f"rare{n}", word) for n in range(4) for word in (["skiff", "dinghy"][n % 2], "oar", "keel", "hull", "mast")]
+    words = materialize(frame(spark, [*sorted(common), *rare], "tconst string, word string"))
+    related, shares = run_together(spark, lambda: words_used_alike(words, limit=1), lambda: topic_shares(words, 4))
+    assert_same_rows(related.where("word = 'skiff'").select("related_word"), [("dinghy",)])
+    themes = shares.where("startswith(tconst, 'rare') AND share > 0.5").collect()
+    assert len(themes) == 4 and len({row.topic for row in themes}) == 1
