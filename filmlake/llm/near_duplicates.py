@@ -24,7 +24,7 @@ from filmlake.llm.arrays import hash_each, window_hashes
 from filmlake.llm.batches import map_rows
 from filmlake.llm.documents import row_key, text_bytes, unused_name
 from filmlake.llm.hyperminhash import BUCKETS, band_keys, band_width, estimate_jaccard, sketch
-from filmlake.operators.combining import broadcast_if_few, join_skewed
+from filmlake.operators.combining import broadcast_if_few, flag_known, join_skewed
 from filmlake.operators.components import connected_components
 from filmlake.sources.scratch import materialize, materialize_counted
 
@@ -88,11 +88,14 @@ def _with_first_of_group(documents: DataFrame, shingle_words: int, threshold: fl
         map_rows(texts, ["data"], describe, "size long, digest binary, registers binary")
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("digest", F.coalesce("digest", F.to_json("key").cast("binary")))
+        .withColumn("buckets", F.when(F.col("size") > 0, band_keys("registers", band_width(threshold, MISS_RATE))))
+        .drop("registers")
     )
     first_row = F.min(F.struct(F.isnull("key.doc_id"), "key", "node"))
-    distinct = materialize(rows.groupBy("digest").agg(first_row["key"].alias("key"), first_row["node"].alias("node")))
+    of_set = [first_row["key"].alias("key"), first_row["node"].alias("node"), F.first("buckets").alias("buckets")]
+    distinct = materialize(rows.groupBy("digest").agg(*of_set))
 
-    members = _shared_buckets(rows.join(distinct, "node", "left_semi").where("size > 0"), threshold)
+    members = _shared_buckets(distinct)
     sharing = members.select("node").distinct()
     candidates, count = materialize_counted(distinct.join(sharing, "node").select("key", "node"))
     wanted = texts.join(broadcast_if_few(candidates, count), "key").select("node", "data").distinct()
@@ -105,10 +108,9 @@ def _with_first_of_group(documents: DataFrame, shingle_words: int, threshold: fl
     return rows.join(by_digest, "digest").select("key", "size", "first")
 
 
-def _shared_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
+def _shared_buckets(sets: DataFrame) -> DataFrame:
     """``(bucket, node, crowd)`` for every band that ``crowd`` > 1 sets have in common."""
-    keys = band_keys("registers", band_width(threshold, MISS_RATE))
-    bands = sketches.select("node", F.explode(keys).alias("bucket"))
+    bands = sets.select("node", F.explode("buckets").alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     return materialize(join_skewed(bands, shared, "bucket"))
 
@@ -129,13 +131,15 @@ class _Linker:
         placed = members.join(stars, "node")
         mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
         unsettled = materialize(join_skewed(placed, mixed, "bucket", "left_semi"))
-        small = unsettled.where(F.col("crowd") <= self.small_bucket)
+        crowded = unsettled.where(F.col("crowd") > self.small_bucket).select("node", "component").distinct()
+        # The prefix filter covers any two sets that are in crowded buckets, even in different ones.
+        small = flag_known(unsettled.where(F.col("crowd") <= self.small_bucket), crowded, "node", "crowded")
         in_small = (
             small.alias("a")
-            .join(small.alias("b"), F.expr("a.bucket = b.bucket AND a.component < b.component"))
+            .join(small.alias("b"), "bucket")
+            .where("a.component < b.component AND NOT (a.crowded AND b.crowded)")
             .selectExpr("a.node AS a", "b.node AS b")
         )
-        crowded = unsettled.where(F.col("crowd") > self.small_bucket).select("node", "component").distinct()
         return self._merged(stars, in_small.union(self._pairs_by_prefix(self.sets.join(crowded, "node"))))
 
     def _merged(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
