@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(rows: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
@@ -19,6 +19,8 @@ def slices(rows: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Arra
         yield from slices(rows.slice(len(rows) // 2))
     elif len(rows):
         yield rows
+        # A worker outlives its tasks, and Arrow would keep the most memory that any of them has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Iterable[tuple]], adds: str) -> DataFrame:

@@ -13,10 +13,11 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, pre_tokenizers
@@ -25,8 +26,7 @@ from filmlake.llm.arrays import offsets
 from filmlake.llm.batches import slices
 from filmlake.llm.documents import text_bytes
 
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_LENGTH = 64
+_REMEMBERED_BYTES = 24 << 20
 _ID_BYTES = 4
 
 # The steps of a tokenizer that folds case, drops white space and cuts between letters, digits and signs.
@@ -90,37 +90,44 @@ class Encoder:
     def __init__(self, definition: str, whole_tokens: dict[str, int]):
         tokenizer, steps = Tokenizer.from_str(definition), json.loads(definition)
         self._cutter = _TableCutter(tokenizer) if _TableCutter.suits(steps) else _LibraryCutter(tokenizer)
-        self._whole = {self._cutter.unit(entry): _packed([token]) for entry, token in whole_tokens.items()}
-        self._merged: dict[bytes, bytes] = {}
+        units = pa.array(map(self._cutter.unit, whole_tokens), pa.binary())
+        self._whole = pa.table({"unit": units, "ids": _packed([token] for token in whole_tokens.values())})
+        self._merged = self._whole.slice(0, 0)
 
     def count(self, texts: Sequence[bytes]) -> list[int]:
         """The number of tokens in each text."""
         distinct_ids, choices, edges = self._look_up(texts)
-        lengths = np.fromiter(map(len, distinct_ids), np.int64, len(distinct_ids)) // _ID_BYTES
+        lengths = pc.binary_length(distinct_ids).to_numpy() // _ID_BYTES
         return np.diff(np.concatenate([[0], np.cumsum(lengths[choices])])[edges]).tolist()
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
         distinct_ids, choices, edges = self._look_up(texts)
-        _, starts, ids = pa.array(distinct_ids, pa.large_binary()).take(choices).buffers()
+        _, starts, ids = distinct_ids.cast(pa.large_binary()).take(choices).buffers()
         ends = np.frombuffer(starts, np.int64, len(choices) + 1)[edges[1:]] // _ID_BYTES
         return np.split(np.frombuffer(ids, np.uint32, ends[-1]), ends[:-1])
 
-    def _look_up(self, texts: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def _look_up(self, texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of each distinct unit, which of those each unit is, and where each text's units start."""
         units, counts = self._cutter.cut([text.decode(errors="replace") for text in texts])
         numbered = units.dictionary_encode()
-        whole, merged = self._whole.get, self._merged.get
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        distinct_ids = [whole(unit) or merged(unit) or self._merge(unit) for unit in distinct]
-        return distinct_ids, numbered.indices.to_numpy(), np.concatenate([[0], np.cumsum(counts)])
-
-    def _merge(self, unit: bytes) -> bytes:
-        ids = _packed(self._cutter.merge(unit))
-        if len(self._merged) >= _MAX_REMEMBERED:
-            self._merged.clear()
-        if len(unit) <= _MAX_REMEMBERED_LENGTH:
-            self._merged[unit] = ids
+        distinct = numbered.dictionary.cast(pa.binary())
+        known = pa.concat_tables([self._whole, self._merged])
+        places = pc.index_in(known["unit"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(distinct)) == 0)
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, self._merge(distinct.take(missing))])
+        position_in_ids = np.empty(len(distinct), np.int32)
+        position_in_ids[np.concatenate([found, missing])] = np.arange(len(ids))
+        return ids, position_in_ids[numbered.indices.to_numpy()], np.concatenate([[0], np.cumsum(counts)])
+
+    def _merge(self, units: pa.Array) -> pa.Array:
+        """Merge and remember the units. When memory is full the later half goes: common words come first."""
+        ids = _packed(map(self._cutter.merge, units.to_pylist()))
+        merged = pa.concat_tables([self._merged, pa.table({"unit": units, "ids": ids})])
+        while merged.nbytes > _REMEMBERED_BYTES:
+            merged = merged.slice(0, len(merged) // 2)
+        self._merged = merged if len(units) else self._merged
         return ids
 
 
@@ -219,5 +226,5 @@ class _TableCutter:
         return {0: _BLANK, 2: _DIGIT}.get(len(cut(folded * 2)), _LETTER if len(cut(f"a{folded}")) == 1 else _SIGN)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.binary())
