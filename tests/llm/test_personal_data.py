@@ -49,7 +49,8 @@ def model(spark):
 
 
 def redact(spark, model, texts):
-    return [text for _, text in sorted(rows_of(corpus(spark, list(enumerate(texts))).select("doc_id", redacted(model))))]
+    cleaned = corpus(spark, list(enumerate(texts))).select("doc_id", redacted(model))
+    return [text for _, text in sorted(rows_of(cleaned))]
 
 
 def test_base_spans_equal_those_of_the_plain_rules(spark, model):
