@@ -33,11 +33,12 @@ def add_credits(tx: Transaction, offered: DataFrame, titles: DataFrame, persons:
         new = not_among(new, tx.read("offered_credits"), "offer")
     decided = materialize(_decide(tx, with_profession_id(new, tx.read("professions")), titles, persons))
     admitted = decided.where(F.col("outcome") == ADDED).select(*CREDIT_COLUMNS, "profession_id")
+    refused = decided.where(F.col("outcome") != ADDED).select(*CREDIT_COLUMNS, "outcome")
     numbered = allocate_ids(tx, "participates_in_title", "participation_id", admitted)
     run_together(
         tx.spark,
         lambda: tx.append("participates_in_title", numbered),
-        lambda: tx.append("refused_credits", decided.where(F.col("outcome") != ADDED).select(*CREDIT_COLUMNS, "outcome")),
+        lambda: tx.append("refused_credits", refused),
         lambda: tx.append("offered_credits", decided.drop("profession_id")),
     )
 

@@ -82,7 +82,8 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
     base_pull = f"{_TASTE_SHRINKAGE / max(total, 1)}D"
 
     def best_of(offers: DataFrame) -> DataFrame:
-        unvoted = offers.select("user_id", *popularity.columns).distinct().join(votes, ["user_id", "tconst"], "left_anti")
+        offers = offers.select("user_id", *popularity.columns).distinct()
+        unvoted = offers.join(votes, ["user_id", "tconst"], "left_anti")
         pulls = (
             join_skewed(unvoted.withColumn("genre", F.explode("genres")), tastes, ["user_id", "genre"], "left")
             .groupBy("user_id", *popularity.columns)

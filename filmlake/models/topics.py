@@ -102,7 +102,8 @@ def _mixes_or_sums(plots: DataFrame, projection: Broadcast, sums: bool) -> DataF
             parts = (np.bincount(owners, weights * column[slots]) for column in projection.value.T)
             mixes = np.maximum(np.column_stack(list(parts)), 0)
             if sums:
-                totals[:n_slots] += np.column_stack([np.bincount(slots, weights * mix[owners], n_slots) for mix in mixes.T])
+                for topic, mix in enumerate(mixes.T):
+                    totals[:n_slots, topic] += np.bincount(slots, weights * mix[owners], n_slots)
                 totals[n_slots:] += mixes.T @ mixes
             else:
                 yield pa.record_batch({"tconst": batch["tconst"], "mix": list(mixes)})

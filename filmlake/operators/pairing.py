@@ -54,5 +54,6 @@ def join_tiled(left: DataFrame, right: DataFrame, on: Sequence[str], sizes: KeyS
     heavy = sizes.rows.where(F.col("pairs") > HEAVY_PAIRS).select(*on, count)
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = join_skewed(spread(left), heavy, on, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    copied = join_skewed(spread(right), heavy, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    copied = join_skewed(spread(right), heavy, on, "left").withColumn("_tile", every_tile)
     return join_skewed(dealt.drop("_tiles"), copied.drop("_tiles"), [*on, "_tile"]).drop("_tile")

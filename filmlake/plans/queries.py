@@ -94,12 +94,14 @@ def delete_genres(
     with Store(spark, store_dir).transaction() as tx:
         tables = affected_tables(tx, catalog, "genres")
         chosen = tx.get("titles", catalog.titles).where(unlink)
-        unlinked = tx.replace_without("title_genre", flag_known(tables["title_genre"], chosen, "tconst", "gone"), "gone")
+        flagged = flag_known(tables["title_genre"], chosen, "tconst", "gone")
+        unlinked = tx.replace_without("title_genre", flagged, "gone")
         tables["title_genre"] = tx.read("title_genre")
         deletion = delete_rows(tx, tables, "genres", tables["genres"].select("genre_id"))
     counted = {"links_deleted": unlinked, "links_left": tables["title_genre"]}
+    links = [rows.select("genre_id", F.lit(1).alias(name)) for name, rows in counted.items()]
     return (
-        union_all([deletion.requests, *(rows.select("genre_id", F.lit(1).alias(name)) for name, rows in counted.items())])
+        union_all([deletion.requests, *links])
         .groupBy("genre_id")
         .agg(F.bool_or("blocked").alias("blocked"), *(F.count(name).alias(name) for name in counted))
         .join(tables["genres"], "genre_id")

@@ -103,7 +103,8 @@ class Transaction(Snapshot):
         parts = [self._write(name, self._conform(name, rows))]
         keys = union_all(part.select(*key) for part in (self._scan(parts, stored.schema), delete) if part is not None)
         located = in_range_of(keys, stored, *key).select(*key, "_metadata.file_path")
-        touched = {_part_of(name, path) for (path,) in among(located, keys, key).select("file_path").distinct().collect()}
+        holding_keys = among(located, keys, key).select("file_path").distinct()
+        touched = {_part_of(name, path) for (path,) in holding_keys.collect()}
         if touched:
             parts.append(self._write(name, not_among(self._scan(sorted(touched), stored.schema), keys, key)))
             self._tables[name]["parts"] = sorted({_part_of(name, path) for path in stored.inputFiles()} - touched)

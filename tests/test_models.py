@@ -189,7 +189,8 @@ def test_recommendations_equal_brute_force_on_their_own_score(spark, sample_dir)
 def test_the_rarest_words_of_a_large_vocabulary_count(spark):
     random = Random(8)
     common = {(f"t{random.randrange(2000)}", f"w{number}") for number in range(10_500) for _ in range(6)}
-    rare = [(f"rare{n}", word) for n in range(4) for word in (["skiff", "dinghy"][n % 2], "oar", "keel", "hull", "mast")]
+    boats = ["skiff", "dinghy"] * 2
+    rare = [(f"rare{n}", word) for n, boat in enumerate(boats) for word in (boat, "oar", "keel", "hull", "mast")]
     words = materialize(frame(spark, [*sorted(common), *rare], "tconst string, word string"))
     related, shares = run_together(spark, lambda: words_used_alike(words, limit=1), lambda: topic_shares(words, 4))
     assert_same_rows(related.where("word = 'skiff'").select("related_word"), [("dinghy",)])

@@ -218,7 +218,8 @@ def test_a_key_that_causes_half_the_pairs_is_spread_over_all_tasks(wide_spark):
 
 
 def test_many_equal_large_groups_are_not_paired_up(spark):
-    members = materialize(spark.range(14 * 1500).selectExpr("id div 1500 AS `group`", "id % 1500 AS item", "1 AS weight"))
+    rows = spark.range(14 * 1500)
+    members = materialize(rows.selectExpr("id div 1500 AS `group`", "id % 1500 AS item", "1 AS weight"))
     seeds = members.selectExpr("item AS seed", "`group`")
     assert overlap._defer(seeds, key_sizes(seeds, members, ["group"]), Deferral()).count() == 14 * 1500
     best = top_overlaps(seeds, members, 1, distinct_by=(F.col("seed"), F.col("item")))
