@@ -12,7 +12,7 @@ from filmlake.operators import overlap
 from filmlake.operators.combining import join_skewed, restrict
 from filmlake.operators.components import connected_components
 from filmlake.operators.matching import match_patterns
-from filmlake.operators.nesting import nest
+from filmlake.operators.nesting import nest, whole_list
 from filmlake.operators.overlap import Deferral, in_all_groups, top_overlaps, union_sizes
 from filmlake.operators.pairing import join_tiled, key_sizes
 from filmlake.operators.parallel import spread
@@ -110,6 +110,10 @@ def test_an_oversize_parent_continues_on_further_pages(wide_spark):
         nested.select("key", "page", "items.n"),
         [("hot", 0, [0, 0, 1]), ("hot", 1, [1, 2, 2]), ("hot", 2, [3]), ("small", 0, [None, 2]), ("childless", 0, [])],
     )
+    totals = [("hot", 3, 7)] * 3 + [("small", 1, 2), ("childless", 1, 0)]
+    assert_same_rows(nested.select("key", "page_count", "items_total"), totals)
+    in_order = [("hot", n + 1, n // 2) for n in range(7)] + [("small", 1, None), ("small", 2, 2)]
+    assert_same_rows(whole_list(nested, "key", "items"), in_order)
 
 
 def like(pattern, text):
