@@ -39,6 +39,9 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     The number of partitions is fixed, as Spark would merge them going by their size before that step.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that ``spread_by`` deals to: as configured, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
