@@ -5,7 +5,9 @@ differ from it by at most ``r`` bits in one of the first ``j + 1`` segments, or
 So the search widens one segment at a time, and a query stops once its k-th distance is covered.
 
 The codes are dealt into shards and the queries into blocks, both of bounded size. A task searches
-one shard for one block, and the shards' answers are merged.
+one shard for one block, and the shards' answers are merged. Shards are searched in growing waves.
+The k-th distance after one wave is a query's *reach* in the next, so most shards are probed only to
+the small radius that the whole table needs, and most of them return nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from filmlake.llm.arrays import offsets, ranges
 from filmlake.operators.combining import join_skewed
 from filmlake.operators.parallel import spread_by
-from filmlake.sources.scratch import materialize_measured
+from filmlake.sources.scratch import materialize, materialize_measured
 
 SHARD_CODES = 1 << 18
+# The position that stands for a missing neighbour.
+NOWHERE = 0xFFFFFFFF
 
 _SEGMENT_BITS = 16
 _AT_ONCE = 1 << 19
-_NOT_FOUND = np.iinfo(np.int64).max
+_WAVE_GROWTH = 8
 
 
 def sign_code(vector: str) -> Column:
@@ -61,23 +65,25 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, shard_codes:
     segments = max(ceil(max(of_index["bytes"], of_queries["bytes"]) * 8 / _SEGMENT_BITS), 1)
     shards = max(ceil(of_index["count"] / shard_codes), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil(of_queries["count"] / shard_codes), ceil(cores / shards))
-
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        index = MultiIndex(_segmented(shard["code"], segments))
-        found, distances = index.search(_segmented(block["code"], segments), min(k, len(shard)))
-        askers = np.repeat(np.arange(len(block)), found.shape[1])
-        return pa.table(
-            {"code": block["code"].take(askers), "id": shard["id"].take(found.ravel()), "distance": distances.ravel()}
+    indexed = indexed.withColumn("shard", _dealt(shards, "id", "code"))
+    everything = F.lit(segments * _SEGMENT_BITS)
+
+    def search(wave: range, reaching: DataFrame) -> DataFrame:
+        blocks = max(ceil(of_queries["count"] / shard_codes), ceil(cores / len(wave)))
+        in_shards = _cells(indexed.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
+        in_blocks = _cells(reaching.withColumn("block", _dealt(blocks, "code")), "shard", wave)
+        return in_shards.cogroup(in_blocks).applyInArrow(
+            lambda shard, block: _search_cell(shard, block, segments, k), "code binary, id long, distance long"
         )
 
-    answers = (
-        _cells(indexed, "shard", shards, "block", blocks)
-        .cogroup(_cells(asked, "block", blocks, "shard", shards))
-        .applyInArrow(search_cell, "code binary, id long, distance long")
-    )
-    nearest = _first(answers, k, "code", "distance", "id")
+    wave = range(1)
+    nearest = _first(search(wave, asked.withColumn("reach", everything)), k, "code", "distance", "id")
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards)):
+        nearest = materialize(nearest)
+        reaching = asked.join(nearest.where(F.col("rank") == k), "code", "left").select(
+            "code", F.coalesce("distance", everything).alias("reach")
+        )
+        nearest = _first(nearest.drop("rank").unionByName(search(wave, reaching)), k, "code", "distance", "id")
     return join_skewed(queries.select("query_id", "code"), nearest, "code").select("query_id", "rank", "id", "distance")
 
 
@@ -90,11 +96,15 @@ class MultiIndex:
         self._sizes = [np.bincount(segment, minlength=1 << _SEGMENT_BITS) for segment in codes.T]
         self._starts = [offsets(sizes) for sizes in self._sizes]
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and distances of each query's ``k`` nearest codes, of which there must be that many."""
+    def search(self, queries: np.ndarray, k: int, reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and distances of each query's ``k`` nearest codes that are at most its ``reach`` away.
+
+        If there are fewer, the remaining positions are ``NOWHERE``.
+        """
         segments = self._codes.shape[1]
         flips = np.arange(1 << _SEGMENT_BITS, dtype=np.uint16)
-        best = np.full((len(queries), k), _NOT_FOUND)
+        reach = np.full(len(queries), segments * _SEGMENT_BITS) if reach is None else reach.astype(np.int64)
+        best = np.repeat(reach[:, None] << 32 | NOWHERE, k, axis=1)
         searching, covered = np.arange(len(queries) if k else 0), 0
         while len(searching):
             radius, segment = divmod(covered, segments)
@@ -122,6 +132,17 @@ class MultiIndex:
                 yield np.repeat(owners[lot], sizes[lot]), self._members[segment][places]
 
 
+def _search_cell(shard: pa.Table, block: pa.Table, segments: int, k: int) -> pa.Table:
+    """``(code, id, distance)`` for a block of queries ``(code, reach)`` and their nearest rows in one shard."""
+    shard = shard.sort_by("id")
+    index = MultiIndex(_segmented(shard["code"], segments))
+    found, distances = index.search(_segmented(block["code"], segments), min(k, len(shard)), block["reach"].to_numpy())
+    hits = np.nonzero(found != NOWHERE)
+    return pa.table(
+        {"code": block["code"].take(hits[0]), "id": shard["id"].take(found[hits]), "distance": distances[hits]}
+    )
+
+
 def _keep_lowest(best: np.ndarray, askers: np.ndarray, scores: np.ndarray) -> None:
     """Merge new scores into the sorted rows of ``best``."""
     k = best.shape[1]
@@ -136,10 +157,13 @@ def _segmented(codes: pa.ChunkedArray, segments: int) -> np.ndarray:
     return np.frombuffer(padded, np.uint16).reshape(len(codes), segments)
 
 
-def _cells(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
-    """Deal the rows into parts, and group a copy of each part with each part of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(own_parts)).cast("int"))
-    copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _dealt(parts: int, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
+
+
+def _cells(rows: DataFrame, other: str, parts: range) -> GroupedData:
+    """Group a copy of each shard or block with each of these parts of the ``other`` side."""
+    copied = rows.withColumn(other, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))))
     return spread_by(copied, "shard", "block").groupBy("shard", "block")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from filmlake.llm import queries
-from filmlake.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from filmlake.llm.hamming_search import NOWHERE, MultiIndex, nearest_codes, sign_code
 from tests.llm.corpora import sample_rows
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -46,20 +46,37 @@ def test_an_empty_side_gives_no_neighbours(spark):
     assert search(spark, [], [(1, b"a")]) == search(spark, [(1, b"a")], []) == search(spark, [], []) == []
 
 
-def test_a_close_neighbour_ends_the_search_early(monkeypatch):
-    codes = np.random.default_rng(0).integers(1 << 16, size=(50_000, 4), dtype=np.uint16)
-    verified, probe = [], MultiIndex._probe
+@pytest.fixture
+def verified(monkeypatch):
+    """The position of every code whose distance a search works out."""
+    positions, probe = [], MultiIndex._probe
 
     def counting(*arguments):
         for askers, found in probe(*arguments):
-            verified.extend(found)
+            positions.extend(found)
             yield askers, found
 
     monkeypatch.setattr(MultiIndex, "_probe", counting)
+    return positions
+
+
+def test_a_close_neighbour_ends_the_search_early(verified):
+    codes = np.random.default_rng(0).integers(1 << 16, size=(50_000, 4), dtype=np.uint16)
     found, distances = MultiIndex(codes).search(codes[[123]] ^ np.uint16(1), 1)
     assert (found.item(), distances.item()) == (123, 4) and len(verified) < 100
 
 
+def test_a_search_stops_at_its_reach(verified):
+    codes = np.random.default_rng(0).integers(1 << 16, size=(50_000, 4), dtype=np.uint16)
+    found, _ = MultiIndex(codes).search(codes[[123, 123]] ^ np.uint16(1), 2, reach=np.array([4, 3]))
+    assert found.tolist() == [[123, NOWHERE], [NOWHERE, NOWHERE]] and len(verified) < 100
+
+
+def test_ties_go_to_the_lower_id_in_whichever_wave_it_is_found(spark):
+    rows = [(bit, (1 << bit).to_bytes(8)) for bit in range(64)]
+    assert sorted(search(spark, rows, [(0, bytes(8))], 3, 6)) == [(0, 1, 0, 1), (0, 2, 1, 1), (0, 3, 2, 1)]
+
+
 def test_sign_codes(spark):
     vectors = [([1.0, -1.0, 0.0, None, float("nan"), 2.0, 2.0, -0.0, 3.0],), ([],), (None,)]
     coded = frame(spark, vectors, "vector array<float>").select(sign_code("vector"))
