@@ -6,7 +6,8 @@ travel together as one *stretch* of text. Then:
 
 1. A stretch whose anchor occurs nowhere else cannot repeat. Only its anchor is shuffled.
 2. Equal stretches are merged, with a count, before they are shuffled. That absorbs hot passages.
-3. An anchor that is still crowded, with many different stretches, is split by longer anchors.
+3. An anchor that is still crowded, with more different stretches than a block should hold or than
+   the average task gets, is split by longer anchors.
 4. The stretches are dealt into blocks by anchor, and a *matcher* compares the text of each block.
 
 Hashes only route, so the result is exact. Matchers report the windows that do *not* repeat: each
@@ -29,7 +30,7 @@ from filmlake.llm.arrays import ranges, window_hashes, window_minima
 from filmlake.llm.batches import map_rows
 from filmlake.llm.documents import row_key, text_bytes
 from filmlake.operators.combining import broadcast_if_few, join_skewed, union_all
-from filmlake.operators.parallel import spread_by
+from filmlake.operators.parallel import shuffle_partitions, spread_by
 from filmlake.sources.scratch import materialize, materialize_counted
 
 # Takes a block's stretches, their numbers of copies and the width. Tells for each window whether it repeats.
@@ -37,6 +38,8 @@ Matcher = Callable[[Sequence[bytes], np.ndarray, int], np.ndarray]
 
 MAX_STRETCHES_PER_ANCHOR = 2048
 
+# So few stretches are no burden to a task, however little the others have to do.
+_FEW_STRETCHES = 128
 _BLOCK_BYTES = 1 << 19
 _WINDOWS_AT_ONCE = 1 << 16
 _SPLIT_FACTOR = 8
@@ -107,7 +110,9 @@ def with_unique_runs(documents: DataFrame, windows: Windows, matcher: Matcher, m
         lambda data, unique_runs: (windows.stretches(data, longest, skip=unique_runs or ()),),
         _STRETCHES,
     )
-    unmatched = _unmatched_runs(_in_small_groups(shared, windows, longest, max_stretches), windows, matcher)
+    stretches, count = materialize_counted(_merged(shared))
+    per_anchor = min(max_stretches, max(count // shuffle_partitions(documents.sparkSession), _FEW_STRETCHES))
+    unmatched = _unmatched_runs(_in_small_groups(stretches, windows, longest, per_anchor), windows, matcher)
     unique = (
         lonely.unionByName(_runs_by_document(unmatched))
         .groupBy("key")
@@ -131,16 +136,20 @@ def _runs_with_lonely_anchor(texts: DataFrame, windows: Windows, longest: int) -
     )
 
 
-def _in_small_groups(cut: DataFrame, windows: Windows, longest: int, max_stretches: int) -> DataFrame:
-    """The distinct stretches, cut finer until no anchor has more than ``max_stretches``.
-
-    That ends at the latest when a stretch is one window and its anchor the hash of all of it.
-    """
-    stretches = materialize(
+def _merged(cut: DataFrame) -> DataFrame:
+    """One row per distinct stretch in the lists ``stretches``, with its number of ``copies``."""
+    return (
         cut.select("key.*", F.inline("stretches"))
         .groupBy("anchor", "content")
         .agg(F.sum("copies").alias("copies"), *_of_only_copy("doc_id", "text_hash", "start"))
     )
+
+
+def _in_small_groups(stretches: DataFrame, windows: Windows, longest: int, max_stretches: int) -> DataFrame:
+    """The distinct, materialized ``stretches``, cut finer until no anchor has more than ``max_stretches``.
+
+    That ends at the latest when a stretch is one window and its anchor the hash of all of it.
+    """
     crowded, count = materialize_counted(stretches.groupBy("anchor").count().where(F.col("count") > max_stretches))
     if not count or longest == 1:
         return stretches
@@ -154,7 +163,7 @@ def _in_small_groups(cut: DataFrame, windows: Windows, longest: int, max_stretch
         _STRETCHES,
     )
     calm = stretches.join(crowded, "anchor", "left_anti")
-    return union_all([calm, _in_small_groups(finer, windows, shorter, max_stretches)])
+    return union_all([calm, _in_small_groups(materialize(_merged(finer)), windows, shorter, max_stretches)])
 
 
 def _unmatched_runs(stretches: DataFrame, windows: Windows, matcher: Matcher) -> DataFrame:

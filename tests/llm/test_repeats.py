@@ -85,6 +85,21 @@ def test_a_passage_in_every_document_is_spread_over_blocks(spark):
     assert largest.value == 0
 
 
+def test_an_anchor_that_outweighs_the_average_task_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    documents = corpus(session, [(key, f"before{key} {prose(1, 40)} after{key}") for key in range(1500)])
+
+    def matcher(stretches, copies, width):
+        if len(stretches) > 750:
+            raise ValueError(f"One block has {len(stretches)} stretches.")
+        return windows_in_long_factors(stretches, copies, width)
+
+    result = with_unique_runs(documents, Windows(35, bytes.split, b" ".join, hash_each), matcher, max_stretches=10_000)
+    first_and_last_window = [0 << 32 | 1, 7 << 32 | 1]
+    assert [sorted(row.unique_runs) for row in result.collect()] == [first_and_last_window] * 1500
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
 def test_an_empty_corpus_has_no_repeats(spark, operator):
     assert operator(corpus(spark, [])).count() == 0
