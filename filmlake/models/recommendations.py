@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import distinct_items
@@ -108,15 +108,7 @@ def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -
     sets = number_rows(first_titles.select("genre_set", "item"), ["item"], "set_number").drop("item")
     tastes = voted.where(F.col("rating") >= LIKED_FROM).select("user_id", genre).groupBy("user_id", "genre").count()
     taken = materialize(voted.groupBy("user_id", "genre_set").agg(F.count("*").alias("taken")).join(sets, "genre_set"))
-    # A user has at most one row per genre and one per set, so all their scoring can stay in one task.
-    fresh = (
-        spread_by(tastes, "user_id")
-        .join(sets.select("set_number", genre), "genre")
-        .groupBy("user_id", "set_number")
-        .agg(F.sum("count").alias("score"))
-        .join(taken, ["user_id", "set_number"], "left_anti")
-    )
-    best_fresh = top_k(fresh, ["user_id"], [F.desc("score"), "set_number"], limit).join(sets, "set_number")
+    best_fresh = _best_fresh_sets(tastes, sets, taken, limit).join(sets, "set_number")
     visited = (
         taken.select("*", genre)
         .join(tastes, ["user_id", "genre"])
@@ -129,6 +121,40 @@ def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -
     )
 
 
+def _best_fresh_sets(tastes: DataFrame, sets: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
+    """``(user_id, set_number, score, place)``: each user's best sets among those without a vote of theirs.
+
+    A set is reached through the user's strongest genre in it, so only that and ``weaker`` ones count.
+    The sets with the favourite genre give a score to beat. Another genre's sets are opened only if they
+    are so large that the strongest genres left could add up to that score.
+    """
+    shelves = sets.select("set_number", F.split("genre_set", ",").alias("genres")).selectExpr(
+        "*", "size(genres) AS size", "explode(genres) AS genre"
+    )
+    by_strength = Window.partitionBy("user_id").orderBy(F.desc("count"), "genre")
+    # However many votes a user has, this list has one entry per genre.
+    weaker = F.collect_list(F.struct("genre", "count")).over(by_strength.rowsBetween(0, Window.unboundedFollowing))
+    ranked = tastes.withColumns({"rank": F.row_number().over(by_strength), "weaker": F.map_from_entries(weaker)})
+    score = F.expr("aggregate(genres, 0L, (total, name) -> total + coalesce(try_element_at(weaker, name), 0))")
+
+    def scored(opened: DataFrame, *shelf: str) -> DataFrame:
+        offers = join_skewed(spread_by(opened, "user_id"), shelves, shelf).withColumn("score", score)
+        strong = offers.where("score >= to_beat").select("user_id", "set_number", "score")
+        return strong.join(taken, ["user_id", "set_number"], "left_anti")
+
+    def best(offers: DataFrame) -> DataFrame:
+        return top_k(offers, ["user_id"], [F.desc("score"), "set_number"], limit)
+
+    leaders = materialize(best(scored(ranked.where("rank = 1").withColumn("to_beat", F.lit(0)), "genre")))
+    last_leaders = leaders.where(F.col("place") == limit).selectExpr("user_id", "score AS to_beat")
+    others = ranked.where("rank > 1").join(last_leaders, "user_id", "left").fillna({"to_beat": 0})
+    at_most = F.expr("aggregate(slice(map_values(weaker), 1, size), 0L, (total, weight) -> total + weight)")
+    sizes = shelves.select("genre", "size").distinct()
+    hopeful = join_skewed(others, sizes, "genre").where(at_most >= F.col("to_beat"))
+    offers = union_all([leaders, scored(hopeful, "genre", "size")])
+    return best(offers.groupBy("user_id", "set_number").agg(F.max("score").alias("score")))
+
+
 def _chart_tops(popularity: DataFrame, users: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
     """Each user with the most popular titles. A chart is read one title further for each ``own`` vote in it."""
     in_genres = popularity.withColumn("genre", F.explode("genres"))

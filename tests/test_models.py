@@ -10,6 +10,7 @@ from statistics import fmean
 import pytest
 
 from filmlake.models import queries
+from filmlake.models.recommendations import by_liked_genres
 from filmlake.models.topics import topic_shares
 from filmlake.models.vocabulary import widen_keywords, words_used_alike
 from filmlake.operators.parallel import run_together
@@ -128,6 +129,27 @@ def test_held_out_answers_have_no_influence(spark, awkward_dir, awkward_tables,
     assert_same_rows(after_change, original)
 
 
+@pytest.mark.parametrize("limit", [1, 5, 200])
+def test_pruned_genre_recommendations_equal_scoring_every_title(spark, side_by_side, limit):
+    random = Random(3)
+    genres = {f"tt{i:03}": set(random.sample("abcdefghi", random.choice([1, 2, 2, 3, 6]))) for i in range(300)}
+    votes = {user: {title: random.randint(4, 10) for title in random.sample(list(genres), user)} for user in range(40)}
+    expected = []
+    for user, own in votes.items():
+        taste = Counter(genre for title, rating in own.items() if rating >= 7 for genre in genres[title])
+        scores = {title: sum(taste[genre] for genre in genres[title]) for title in genres if title not in own}
+        best = sorted(filter(scores.get, scores), key=lambda title: (-scores[title], title))[:limit]
+        expected += [(user, place, title, scores[title]) for place, title in enumerate(best, start=1)]
+
+    def case(limit):
+        titles = [{"tconst": title, "primarytitle": title, "genres": ",".join(genres[title])} for title in genres]
+        cast = [(user, *vote) for user, own in votes.items() for vote in own.items()]
+        voted = frame(spark, cast, "user_id long, tconst string, rating int")
+        return rows_of(by_liked_genres(voted, frame(spark, titles, "title_basics"), limit))
+
+    assert_same_rows(side_by_side(case), expected)
+
+
 def test_topics_recover_planted_themes(spark, themed_words):
     shares = topic_shares(frame(spark, themed_words, "tconst string, word string"), topics=12).collect()
     mixes, themes = defaultdict(dict), defaultdict(Counter)
