@@ -31,6 +31,9 @@ from filmlake.operators.ranking import top_k
 from filmlake.operators.scans import running, sum_of, xor_of
 from filmlake.sources.scratch import materialize
 
+# How many members per wanted item a seed tries at first.
+_FIRST_LOOK = 8
+
 
 @dataclass(frozen=True)
 class Deferral:
@@ -139,21 +142,45 @@ def union_sizes(seeds: DataFrame, members: DataFrame, deferral: Deferral = Defer
     return sizes.groupBy("seed").agg(F.sum("count").alias("size"))
 
 
-def in_all_groups(lists: DataFrame, members: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+def in_all_groups(lists: DataFrame, members: DataFrame) -> DataFrame:
     """The items that are in every one of a seed's groups: ``(seed, item)``.
 
     ``lists`` is ``(seed, groups)``, one row per seed with an array of distinct groups. Only the
-    members of a seed's smallest group are listed; the other groups are probed by key. With ``starts``,
-    a part of ``members``, only those are listed.
+    members of a seed's smallest group are listed; the other groups are probed by key.
+    """
+    return _in_other_groups(join_skewed(members, _smallest_groups(lists, members), "group"), members)
+
+
+def first_in_all_groups(lists: DataFrame, members: DataFrame, k: int | None) -> DataFrame:
+    """Each seed's first ``k`` items of ``in_all_groups``, with their ``place``.
+
+    A seed tries the first members of its smallest group, and the whole group only if those are too few.
     """
-    smallest = (
+    if k is None:
+        return top_k(in_all_groups(lists, members), ["seed"], ["item"], k)
+    smallest = _smallest_groups(lists, members)
+    leading = top_k(members, ["group"], ["item"], _FIRST_LOOK * k)
+    tried = join_skewed(leading, smallest, "group").where(f"size(others) > 0 OR place <= {k}")
+    early = materialize(top_k(_in_other_groups(tried, members), ["seed"], ["item"], k))
+    full = early.where(F.col("place") == k)
+    lacking = materialize(smallest.where(F.col("count") > _FIRST_LOOK * k).join(full, "seed", "left_anti"))
+    later = top_k(_in_other_groups(join_skewed(members, lacking, "group"), members), ["seed"], ["item"], k)
+    return early.join(lacking, "seed", "left_anti").unionByName(later)
+
+
+def _smallest_groups(lists: DataFrame, members: DataFrame) -> DataFrame:
+    """``(seed, group, count, others)``: the smallest group, with its size, of each seed that has no empty one."""
+    return materialize(
         join_skewed(lists.withColumn("group", F.explode("groups")), members.groupBy("group").count(), "group")
         .groupBy("seed", "groups")
-        .agg(F.min(F.struct("count", "group"))["group"].alias("group"), F.count("*").alias("found"))
+        .agg(F.min(F.struct("count", "group")).alias("smallest"), F.count("*").alias("found"))
         .where("found = size(groups)")
-        .select("seed", "group", F.array_except("groups", F.array("group")).alias("others"))
+        .select("seed", "smallest.*", F.array_except("groups", F.array("smallest.group")).alias("others"))
     )
-    candidates = join_skewed(members if starts is None else starts, materialize(smallest), "group")
+
+
+def _in_other_groups(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """``(seed, item)`` for the candidates that are also in all the groups ``others``."""
     confirmed = (
         candidates.selectExpr("seed", "item", "size(others) AS needed", "explode(others) AS `group`")
         .join(members, ["group", "item"], "left_semi")

@@ -13,7 +13,7 @@ from filmlake.operators.combining import join_skewed, restrict
 from filmlake.operators.components import connected_components
 from filmlake.operators.matching import match_patterns
 from filmlake.operators.nesting import nest, whole_list
-from filmlake.operators.overlap import Deferral, in_all_groups, top_overlaps, union_sizes
+from filmlake.operators.overlap import Deferral, first_in_all_groups, in_all_groups, top_overlaps, union_sizes
 from filmlake.operators.pairing import join_tiled, key_sizes
 from filmlake.operators.parallel import spread
 from filmlake.operators.ranking import rank_all, take_leading, top_k
@@ -244,6 +244,22 @@ def test_items_in_all_groups(spark, groups, group_tables):
     assert_same_rows(in_all_groups(frame(spark, lists, "seed int, groups array<int>"), group_tables[1]), expected)
 
 
+@pytest.mark.parametrize("k", [2, 40, None])
+def test_first_items_in_all_groups_are_found_however_late_they_come(spark, side_by_side, k):
+    members = {0: range(200), 1: range(0, 400, 2), 2: range(197, 600), 3: [0, *range(199, 600)], 4: [5, 700]}
+    lists = list(enumerate([[0], [0, 1], [0, 2], [0, 3], [0, 1, 2], [0, 4], [1, 4], [0, 99]]))
+    expected = []
+    for seed, wanted in lists:
+        shared = sorted(set.intersection(*(set(members.get(group, ())) for group in wanted)))
+        expected += [(seed, item, place) for place, item in enumerate(shared[:k], start=1)]
+
+    def case(k):
+        rows = frame(spark, [(group, item) for group in members for item in members[group]], "group int, item int")
+        return first_in_all_groups(frame(spark, lists, "seed int, groups array<int>"), rows, k).collect()
+
+    assert_same_rows(map(tuple, side_by_side(case)), expected)
+
+
 @pytest.mark.parametrize(("threshold", "max_array"), [(0.5, 256), (0.5, 4), (0.3, 6)])
 def test_similar_sets_are_exact(spark, side_by_side, threshold, max_array):
     random = Random(5)
