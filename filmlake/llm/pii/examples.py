@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.pii.patterns import CUES, UNITS
+from filmlake.llm.pii.patterns import CUES, UNITS, passes_luhn
 
 # In a shape, each of these signs stands for one random character of its alphabet.
 _ALPHABETS = {
@@ -23,6 +23,8 @@ _ALPHABETS = {
     "!": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
 }
+# These two stand for a card number's check digit and for a digit that is not it.
+_RIGHT_CHECK, _WRONG_CHECK = "$", "?"
 
 
 class _Family(NamedTuple):
@@ -36,9 +38,10 @@ _FAMILIES = (
     _Family(True, "mail", False, ("~~~~.~~~~~@~~~~~.com", "~é~~.##@~~~~#.~~~~~.org", "~~ü~~@~~~.de", "^^^.##@^^^.COM")),
     _Family(True, "mail", False, ("~~~~~ [at] ~~~~~~ [dot] com", "~~~~(at)~~~~~.net", "~~.~~~ (at) ~~~~ (dot) org")),
     _Family(True, "network", False, ("2001:%%%:%%%%::%%%%", "%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "fe80::%%%:%%")),
-    _Family(True, "payment", False, ("#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####")),
-    _Family(True, "payment", False, ("#" * 16, "DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "ES" + "#" * 22)),
-    _Family(True, "payment", True, ("#" * 12, "#" * 13, "#" * 18)),
+    _Family(True, "payment", False, ("#" * 15 + "$", "3" + "#" * 13 + "$")),
+    _Family(True, "payment", False, ("#### #### #### ####", "####-####-####-####", "3### ###### #####")),
+    _Family(True, "payment", False, ("DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14, "ES" + "#" * 22)),
+    _Family(True, "payment", True, ("#" * 12, "#" * 13, "#" * 16, "#" * 18)),
     _Family(True, "call", False, ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####")),
     _Family(True, "call", False, ("+## ### #######", "0## #### ####", "0###/#######", "(0##) ### ####")),
     _Family(True, "call", True, ("#" * 10, "### ### ###", "### ### ####")),
@@ -50,6 +53,7 @@ _FAMILIES = (
     _Family(False, "software", False, ("~~~~@2x.png", "~~~~~@#.##.#", "~~~~~~_~~~~_v#", "^~~~~^~~~~##", "~~~~~~-20##")),
     _Family(False, "software", False, ("20##0#1#1#3#4#", "1" + "#" * 9, "1" + "#" * 12, "1#:3#:4#", "20##-0#-1#T1#")),
     _Family(False, "catalog", False, ("978" + "#" * 10, "#" * 8, "#" * 9, "#" * 12, "^^-####-#####", "^^##^^^^####")),
+    _Family(False, "catalog", False, ("#" * 15 + "?", "#" * 14 + "?", "#" * 17 + "?")),
     _Family(False, "catalog", True, ("#" * 16, "###-###-####", "###-##-####", "#" * 10, "#" * 18)),
     _Family(False, "amount", False, ("## ### ###", "### ### ###", "###.###.###", "#." + "#" * 15, "#." + "#" * 9)),
     _Family(False, "amount", False, ("19## 19## 20##", "19## 19## 20## 20##", "#####.####", "#." + "#" * 16)),
@@ -93,10 +97,18 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         spark.range(count)
         .withColumn("family", pick("family", F.array(*map(_as_struct, _FAMILIES))))
         .withColumns(parts)
+        .withColumn("value", _with_check_digit("value"))
         .selectExpr("concat(before, value, after) AS text", f"if(family.personal, array({span}), array()) AS spans")
     )
 
 
+def _with_check_digit(value: str) -> Column:
+    signs = f"'[{_RIGHT_CHECK}{_WRONG_CHECK}]'"
+    completed = f"transform(sequence(0, 9), last -> regexp_replace({value}, {signs}, string(last)))"
+    fitting = f"filter({completed}, number -> ({passes_luhn('number')}) = contains({value}, '{_RIGHT_CHECK}'))"
+    return F.expr(f"if({value} RLIKE {signs}, {fitting}[0], {value})")
+
+
 def _as_struct(family: _Family) -> Column:
     cues, shapes = (", ".join(f"'{item}'" for item in items) for items in (CUES[family.cue], family.shapes))
     return F.expr(

@@ -67,7 +67,7 @@ def base_spans(text: str) -> str:
     checks = {
         "email": "true",
         "ip": "forall(split(found.value, '[.]'), part -> double(part) <= 255)",
-        "card": f"if(length({digits}) BETWEEN 14 AND 19, {_passes_luhn(digits)}, false)",
+        "card": f"if(length({digits}) BETWEEN 14 AND 19, {passes_luhn('found.value')}, false)",
         "phone": f"length({digits}) BETWEEN 10 AND 15",
     }
     checked = (f"filter({_matches(text, kind, BASE_PATTERNS[kind])}, found -> {checks[kind]})" for kind in checks)
@@ -100,7 +100,7 @@ def features(candidate: str) -> str:
         f"length({value})",
         *(f"regexp_count({value}, r'{pattern}')" for pattern in counted),
         *(f"{value} RLIKE r'{pattern}'" for pattern in shapes),
-        _passes_luhn(f"regexp_replace({value}, '[^0-9]', '')"),
+        passes_luhn(value),
         *(rf"{before} RLIKE r'{_any_word(cues)}\P{{L}}*+(?:\p{{L}}++\P{{L}}*+){{0,2}}$'" for cues in CUES.values()),
         rf"{before} RLIKE r'[=:] ?[\x22\x27]?$'",
         rf"{before} RLIKE r'(?:[\w/#]|\w[.,-])\z'",
@@ -110,6 +110,14 @@ def features(candidate: str) -> str:
     return f"array({', '.join(f'int({feature})' for feature in listed)})"
 
 
+def passes_luhn(number: str) -> str:
+    """Whether the digits in ``number`` end with the check digit of a payment card."""
+    digits = f"regexp_replace({number}, '[^0-9]', '')"
+    value = "ascii(if(place % 2 = 0, digit, translate(digit, '0123456789', '0246813579'))) - ascii('0')"
+    values = f"transform(split(reverse({digits}), ''), (digit, place) -> {value})"
+    return f"aggregate({values}, 0, (total, term) -> total + term) % 10 = 0"
+
+
 def _matches(text: str, kind: str, pattern: str) -> str:
     """The leftmost non-overlapping matches. Their places follow from their lengths and those of the gaps."""
     ends = scan("transform(hits, (hit, i) -> length(gaps[i]) + length(hit))", "try_add")
@@ -121,11 +129,5 @@ def _matches(text: str, kind: str, pattern: str) -> str:
     return let("hits", f"regexp_extract_all({text}, r'{pattern}', 0)", f"if(size(hits) = 0, array(), {placed})")
 
 
-def _passes_luhn(digits: str) -> str:
-    value = "ascii(if(place % 2 = 0, digit, translate(digit, '0123456789', '0246813579'))) - ascii('0')"
-    values = f"transform(split(reverse({digits}), ''), (digit, place) -> {value})"
-    return f"aggregate({values}, 0, (total, term) -> total + term) % 10 = 0"
-
-
 def _any_word(words: tuple[str, ...]) -> str:
     return rf"(?iu)(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})(?!\p{{L}})"

@@ -88,6 +88,14 @@ def test_format_and_context_decide_about_candidates(spark, model):
     assert redact(spark, model, [*changed, *unchanged]) == [*changed.values(), *unchanged]
 
 
+def test_an_unannounced_number_is_personal_only_with_a_valid_check_digit(spark, model):
+    dice = random.Random(0)
+    numbers = [str(dice.randrange(10**15, 10**16)) for _ in range(300)]
+    # Two numbers in a row are too long for the base pattern, so the model alone decides.
+    cleaned = redact(spark, model, [f"then {number} 1234567812345678 came" for number in numbers])
+    assert cleaned == [f"then {'[ACCOUNT]' if is_card(n) else n} 1234567812345678 came" for n in numbers]
+
+
 def test_unseen_examples_are_judged_well(spark, model):
     rows = made_up_examples(spark, 2000, seed=1).select("spans", personal_spans(model).alias("found")).collect()
     covered = [any(hit.start <= a and b <= hit.end for hit in row.found) for row in rows for a, b in row.spans]
