@@ -76,7 +76,10 @@ class GatedAttention(NamedTuple):
 
 
 def fit_gated_attention(bags: Sequence[np.ndarray], labels: np.ndarray, n_features: int, seed: int) -> GatedAttention:
-    """Train with AdamW on random batches of bags. Without any bags, the network answers 0.5."""
+    """Train with AdamW on random batches of bags. Without any bags, the network answers 0.5.
+
+    A batch holds a bag at most once, so it is never larger than all bags together, however long one is.
+    """
     random = np.random.default_rng(seed)
 
     def layer(*shape: int) -> np.ndarray:
@@ -93,7 +96,7 @@ def fit_gated_attention(bags: Sequence[np.ndarray], labels: np.ndarray, n_featur
     )
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, _STEPS + 1 if bags else 1):
-        batch = random.integers(len(bags), size=_BAGS_PER_STEP)
+        batch = random.choice(len(bags), min(_BAGS_PER_STEP, len(bags)), replace=False)
         instances = np.concatenate([bags[index] for index in batch], dtype=np.float64)
         slopes = network.gradient(instances, np.array([len(bags[index]) for index in batch]), labels[batch])
         rate = _LEARNING_RATE * (1 - (step - 1) / _STEPS)

@@ -76,3 +76,15 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path_factory):
     folders = [write_corpus(tmp_path_factory.mktemp("labels"), rows, given) for given in (labels, flipped)]
     first, second = (sorted(rows_of(queries.quality_scores(spark, folder))) for folder in folders)
     assert first == second
+
+
+def test_a_long_document_is_not_multiplied_within_a_training_step(monkeypatch):
+    instances_per_step, gradient = [], GatedAttention.gradient
+
+    def counting(network, instances, sizes, labels):
+        instances_per_step.append(len(instances))
+        return gradient(network, instances, sizes, labels)
+
+    monkeypatch.setattr(GatedAttention, "gradient", counting)
+    fit_gated_attention([np.ones((500, 3)), np.zeros((1, 3))], np.array([1, 0]), 3, seed=0)
+    assert max(instances_per_step) == 501
