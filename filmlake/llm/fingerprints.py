@@ -4,6 +4,9 @@ Every window of bytes is ranked by how rare its entropy is. Each run of windows
 and a window with enough votes is a feature. The choice depends only on the bytes nearby, so texts
 that share a passage share its features. Features fill a chain of small Bloom filters, and two chains
 are compared by how far their bits overlap beyond chance.
+
+A text of a line or two has so few features that one edit can take them all. It makes up their number
+with the rarest of its narrower windows.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.arrays import hash_each, window_minima
+from filmlake.llm.arrays import hash_each, window_hashes, window_minima
 from filmlake.llm.batches import map_slices, slices
 from filmlake.llm.documents import text_bytes
 
 WINDOW = 32
+NARROW_WINDOW = 8
 ENTROPY_LEVELS = 1000
 MIN_VOTES = 8
+MIN_FEATURES = 12
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
@@ -48,14 +53,14 @@ def rank_by_rarity(frequencies: np.ndarray) -> np.ndarray:
 PROSE_PRECEDENCE = rank_by_rarity(-np.abs(np.arange(ENTROPY_LEVELS + 1) - _USUAL_ENTROPY))
 
 
-def _entropy_steps() -> np.ndarray:
+def _entropy_steps(width: int) -> np.ndarray:
     """How a window's entropy changes when a byte that it holds so many times is added once more."""
-    shares = np.arange(1, WINDOW + 1) / WINDOW
-    terms = np.rint(-shares * np.log2(shares) / np.log2(WINDOW) * ENTROPY_LEVELS * _FIXED_POINT)
+    shares = np.arange(1, width + 1) / width
+    terms = np.rint(-shares * np.log2(shares) / np.log2(width) * ENTROPY_LEVELS * _FIXED_POINT)
     return np.diff(terms, prepend=0).astype(np.int64)
 
 
-_ENTROPY_STEP = _entropy_steps()
+_ENTROPY_STEPS = {width: _entropy_steps(width) for width in (WINDOW, NARROW_WINDOW)}
 
 
 def measure_precedence(documents: DataFrame) -> np.ndarray:
@@ -117,16 +122,15 @@ def compare_versions(rows: DataFrame, original: str, versions: Sequence[str]) ->
     return map_slices(texts, names, run, ", ".join(f"`{name}` {kind}" for name, kind in added.items()))
 
 
-def window_entropies(data: bytes) -> np.ndarray:
-    """The entropy level of every window of the text."""
-    levels = [np.empty(0, np.int64)]
-    for start in range(0, len(data) - WINDOW + 1, _WINDOWS_AT_ONCE):
+def window_entropies(data: bytes, width: int = WINDOW) -> np.ndarray:
+    """The entropy level of every window of the text. ``width`` is ``WINDOW`` or ``NARROW_WINDOW``."""
+    levels, steps = [np.empty(0, np.int64)], _ENTROPY_STEPS[width]
+    for start in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
         # The window starts on zeros, whose entropy is 0, and slides into the text byte by byte.
-        codes = np.frombuffer(bytes(WINDOW) + data[start : start + _WINDOWS_AT_ONCE + WINDOW - 1], np.uint8)
-        shifted = sliding_window_view(codes, len(codes) - WINDOW)
+        codes = np.frombuffer(bytes(width) + data[start : start + _WINDOWS_AT_ONCE + width - 1], np.uint8)
+        shifted = sliding_window_view(codes, len(codes) - width)
         leaving, entering = ((shifted[1:-1] == shifted[end]).view(np.uint8).sum(0, np.uint8) for end in (0, -1))
-        changes = _ENTROPY_STEP.take(entering) - _ENTROPY_STEP.take(leaving)
-        levels.append(np.cumsum(changes)[WINDOW - 1 :] // _FIXED_POINT)
+        levels.append(np.cumsum(steps.take(entering) - steps.take(leaving))[width - 1 :] // _FIXED_POINT)
     return np.concatenate(levels)
 
 
@@ -139,11 +143,27 @@ def select_features(data: bytes, precedence: np.ndarray = PROSE_PRECEDENCE) -> l
     return list(dict.fromkeys([data[start : start + WINDOW] for start in chosen.tolist()]))
 
 
+def narrow_features(data: bytes, count: int) -> list[bytes]:
+    """The ``count`` distinct narrow windows of lowest entropy, without padding. Ties go by hash.
+
+    So few bytes seldom repeat one, so lower entropy is rarer.
+    """
+    levels = window_entropies(data, NARROW_WINDOW)
+    hashes = window_hashes(np.frombuffer(data, np.uint8), NARROW_WINDOW)
+    starts = np.unique(hashes, return_index=True)[1]
+    starts = starts[levels[starts] >= _PADDING_ENTROPY]
+    rarest = starts[np.argsort(levels[starts], kind="stable")[:count]]
+    return [data[start : start + NARROW_WINDOW] for start in rarest.tolist()]
+
+
 def digest(data: bytes, precedence: np.ndarray = PROSE_PRECEDENCE) -> str:
     """The chain of Bloom filters of one text, in Base64."""
     if not data:
         return ""
-    hashes = hash_each(select_features(data, precedence) or [data])
+    features = select_features(data, precedence)
+    if len(features) < MIN_FEATURES:
+        features += narrow_features(data, MIN_FEATURES - len(features))
+    hashes = hash_each(features or [data])
     shifts = np.arange(BITS_PER_FEATURE, dtype=np.uint64) * (FILTER_BITS.bit_length() - 1)
     links = np.arange(len(hashes)) // FEATURES_PER_FILTER
     filters = np.zeros((links[-1] + 1, FILTER_BITS), bool)
