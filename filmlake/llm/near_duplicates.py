@@ -7,6 +7,9 @@ Two passes keep a large group of near copies from being paired up:
 1. Each set is tried against one partner, the most central set in any of its buckets.
 2. Only buckets that still hold several components are searched for links between them: small ones
    directly, crowded ones through an exact prefix filter.
+
+A set with many partners, such as the centre of a large group, meets them in tiles, so that its
+comparisons are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -144,8 +147,10 @@ class _Linker:
 
     def _merged(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
         """The ``components`` after joining them along those of the pairs ``(a, b)`` that are links."""
-        pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links = _with_both_ends(self._confirmed(self._plausible(pairs)), components)
+        pairs, count = materialize_counted(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if not count:
+            return components
+        links = _with_both_ends(self._confirmed(self._plausible(_in_tiles(pairs))), components)
         edges, count = materialize_counted(links.selectExpr("component_a AS a", "component_b AS b"))
         if not count:
             return components
@@ -159,18 +164,19 @@ class _Linker:
     def _plausible(self, pairs: DataFrame) -> DataFrame:
         deviation = math.sqrt((self.threshold * (1 - self.threshold) + 0.01) / BUCKETS)
         estimated = map_rows(
-            _with_both_ends(pairs, self.sets.select("node", "size", "registers")),
+            _with_both_sets(pairs, self.sets.select("node", "size", "registers")),
             ["registers_a", "size_a", "registers_b", "size_b"],
             lambda *sketches: (estimate_jaccard(*sketches),),
             "estimate double",
         )
-        return estimated.where(F.col("estimate") >= self.threshold - _ESTIMATE_DEVIATIONS * deviation).select("a", "b")
+        lowest = self.threshold - _ESTIMATE_DEVIATIONS * deviation
+        return materialize(estimated.where(F.col("estimate") >= lowest).select(pairs.columns))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         part, whole = self.threshold.as_integer_ratio()
         common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
         return (
-            _with_both_ends(pairs, self.sets.select("node", "size", "shingles"))
+            _with_both_sets(pairs, self.sets.select("node", "size", "shingles"))
             .where(common * (whole + part) >= (F.col("size_a") + F.col("size_b")) * part)
             .select("a", "b")
         )
@@ -228,8 +234,36 @@ class _Linker:
         )
 
 
+def _in_tiles(pairs: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` as ``(a, b, tile)``: ``b`` is the end with more partners, which are dealt into tiles.
+
+    Of ``n`` pairs, at most ``sqrt(2 n)`` then share an ``a``, as each of its partners has as many. A tile
+    of ``b`` holds about ``_TILE_ROWS`` pairs, or ``sqrt(n)`` at most if that is more.
+    """
+    partners = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    ends = [F.struct(F.col(f"count_{end}").alias("partners"), F.col(end).alias("node")) for end in "ab"]
+    quiet, busy = F.least(*ends), F.greatest(*ends)
+    tiles = F.ceil(F.least(busy["partners"] / _TILE_ROWS, F.sqrt(busy["partners"])))
+    tile = F.pmod(F.xxhash64(quiet["node"]), tiles)
+    turned = _with_both_ends(pairs, partners).select(quiet["node"], busy["node"], tile)
+    return materialize(turned.toDF("a", "b", "tile"))
+
+
+def _with_both_sets(tiled: DataFrame, sets: DataFrame) -> DataFrame:
+    """As ``_with_both_ends``, for pairs ``_in_tiles`` and large columns.
+
+    Spark finds skew by a join's input, and bare pairs look small however large the sets are that they fetch.
+    """
+    per_tile = tiled.select("b", "tile").distinct().join(_as_end(sets, "b"), "b")
+    return tiled.join(_as_end(sets, "a"), "a").join(per_tile, ["b", "tile"])
+
+
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the other columns of ``nodes`` for either end of the pairs, with the suffixes ``_a`` and ``_b``."""
     for end in "ab":
-        pairs = pairs.join(nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns)), end)
+        pairs = join_skewed(pairs, _as_end(nodes, end), end)
     return pairs
+
+
+def _as_end(nodes: DataFrame, end: str) -> DataFrame:
+    return nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns))
