@@ -2,11 +2,15 @@
 
 Every word has a signed slot in a vector of fixed width. A word's profile adds up all the words that
 it meets on its titles, the rare ones weighing most. Words with similar profiles are used alike.
+
+Words are numbered alphabetically and dealt into *blocks*, titles into *shards*. A task takes one
+block with one shard, so the pairs of words on a title are never shuffled.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +18,34 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmlake.operators.combining import among, join_skewed, union_all
-from filmlake.operators.overlap import in_all_groups
-from filmlake.operators.parallel import spread, spread_by
+from filmlake.operators.parallel import spread_by
 from filmlake.operators.ranking import top_k
-from filmlake.sources.scratch import materialize, materialize_counted
+from filmlake.operators.scans import number_rows
+from filmlake.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _WIDTH = 512
-_WORDS_PER_BLOCK = 4096
+_WORDS_PER_BLOCK = 16_384
+_SMALLEST_BLOCK = 4096
+_WORDS_AT_ONCE = 512
+_FOUND_PER_TASK = 3_000_000
+_USES_PER_SHARD = 4_000_000
+_SMALLEST_SHARD = 100_000
+_PAIRS_AT_ONCE = 500_000
 _WIDENING = 8
 
 
+class _Corpus(NamedTuple):
+    """``words`` is ``(name, word, titles, title_set, slot, weight)``, where ``word`` is the number.
+
+    ``titles`` is ``(tconst, words, slots, weights)``, each list in the order of the words.
+    """
+
+    words: DataFrame
+    word_count: int
+    titles: DataFrame
+    use_count: int
+
+
 def words_used_alike(title_words: DataFrame, limit: int = 10, max_together: float = 0.25) -> DataFrame:
     """``(word, place, related_word, similarity, shared_titles)`` for every word that meets another on a title.
 
@@ -32,16 +54,17 @@ def words_used_alike(title_words: DataFrame, limit: int = 10, max_together: floa
     below 1, would hardly widen a query. The ``limit`` nearest of all the other words are returned:
     the search looks further for a word until it has that many or has seen the whole vocabulary.
     """
-    profiles, vocabulary_size = materialize_counted(_profiles(title_words))
+    corpus = _numbered(title_words)
+    profiles, vocabulary_size = materialize_counted(_profiles(corpus))
     asking, count, depth, answers = profiles, vocabulary_size, 2 * limit, []
     while True:
         nearest = materialize(_nearest(asking, count, profiles, vocabulary_size, depth))
-        seldom = _with_shared_titles(nearest, title_words).where(f"shared_titles <= {max_together} * titles")
+        seldom = _with_shared_titles(nearest, count, corpus).where(f"shared_titles <= {max_together} * titles")
         best = materialize(top_k(seldom, ["word"], [F.desc("similarity"), "related_word"], limit))
         complete = best.where(F.col("place") == limit)
         asking, count = materialize_counted(asking.join(complete, "word", "left_anti"))
         if not count or depth >= vocabulary_size:
-            return union_all([*answers, best]).select("word", "place", "related_word", "similarity", "shared_titles")
+            return _named(union_all([*answers, best]), corpus.words)
         answers.append(among(best, complete, "word"))
         depth *= _WIDENING
 
@@ -61,28 +84,100 @@ def widen_keywords(
     return join_skewed(queries, additions, "keywords", "left").withColumn("keywords", widened).drop("_more")
 
 
-def _profiles(title_words: DataFrame) -> DataFrame:
-    """``(word, titles, title_set, slots, values)``; ``title_set`` is a hash of the word's titles."""
+def _numbered(title_words: DataFrame) -> _Corpus:
     all_titles = title_words.select("tconst").distinct().count()
-    words = materialize(
-        title_words.groupBy("word")
-        .agg(F.count("*").alias("titles"), F.bit_xor(F.xxhash64("tconst")).alias("title_set"))
-        .withColumn("slot", F.expr(f"int(pmod(xxhash64(word), {_WIDTH}))"))
-        .withColumn("weight", F.expr(f"if(hash(word) < 0, -1, 1) * ln(({all_titles} + 1) / titles)"))
+    uses = title_words.withColumnRenamed("word", "name").where("name IS NOT NULL")
+    counted = uses.groupBy("name").agg(F.count("*").alias("titles"), F.bit_xor(F.xxhash64("tconst")).alias("title_set"))
+    words, measured = materialize_measured(
+        number_rows(materialize(counted), ["name"], "word")
+        .withColumn("word", F.col("word").cast("int"))
+        .withColumn("slot", F.expr(f"smallint(pmod(xxhash64(name), {_WIDTH}))"))
+        .withColumn("weight", F.expr(f"if(hash(name) < 0, -1, 1) * ln(({all_titles} + 1) / titles)")),
+        words=F.count("*"),
+        uses=F.sum("titles"),
     )
-    uses = materialize(join_skewed(title_words, words.select("word", "slot", "weight"), "word"))
-    contexts = uses.groupBy("tconst", "slot").agg(F.sum("weight").alias("weight"))
-    met = join_skewed(spread(title_words), contexts, "tconst")
-    itself = words.selectExpr("word", "slot", "-weight * titles AS weight")
+    titles = materialize(
+        spread_by(join_skewed(uses.where("tconst IS NOT NULL"), words, "name"), "tconst")
+        .groupBy("tconst")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "slot", "weight"))).alias("uses"))
+        .selectExpr("tconst", "uses.word AS words", "uses.slot AS slots", "uses.weight AS weights")
+    )
+    return _Corpus(words, measured["words"], titles, measured["uses"] or 0)
+
+
+def _named(related: DataFrame, words: DataFrame) -> DataFrame:
+    for column in ("word", "related_word"):
+        names = words.selectExpr(f"word AS {column}", "name")
+        related = join_skewed(related, names, column).drop(column).withColumnRenamed("name", column)
+    return related.select("word", "place", "related_word", "similarity", "shared_titles")
+
+
+def _tiles(corpus: _Corpus, word_count: int) -> tuple[DataFrame, int, int]:
+    """Each title in its ``shard``, once per ``block`` that it has words of, and the numbers of blocks and shards."""
+    cores = corpus.titles.sparkSession.sparkContext.defaultParallelism
+    blocks = max(ceil(word_count / _WORDS_PER_BLOCK), 1)
+    shards = _parts(corpus.use_count, _SMALLEST_SHARD, _USES_PER_SHARD, cores / blocks)
+    dealt = corpus.titles.withColumn("shard", F.expr(f"pmod(hash(tconst), {shards})")).drop("tconst")
+    own_blocks = F.array_distinct(F.transform("words", lambda word: word % blocks))
+    return dealt.withColumn("block", F.explode(own_blocks)), blocks, shards
+
+
+def _parts(size: int, smallest: int, largest: int, wanted: float) -> int:
+    """The ``wanted`` number of parts, or the nearest that keeps their size within the bounds."""
+    return max(ceil(size / largest), ceil(min(size / smallest, wanted)), 1)
+
+
+def _by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    return rows.repartition(2 * tiles, "block", "shard").groupBy("block", "shard")
+
+
+def _profiles(corpus: _Corpus) -> DataFrame:
+    """``(word, titles, title_set, slots, values)``; ``title_set`` is a hash of the word's titles."""
+    tiles, blocks, shards = _tiles(corpus, corpus.word_count)
+
+    def flat(table: pa.Table, *lists: str) -> list[np.ndarray]:
+        columns = [table[name].combine_chunks() for name in lists]
+        return [columns[0].value_parent_indices().to_numpy(), *(column.flatten().to_numpy() for column in columns)]
+
+    def sparse(words: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        rows, slots = np.nonzero(vectors)
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+        offsets = np.append(firsts, len(rows)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, each) for each in (slots.astype(np.int16), vectors[rows, slots]))
+        return pa.table([words[rows[firsts]], *lists], ["word", "slots", "values"])
+
+    def met_in_tile(key: tuple, tile: pa.Table) -> pa.Table:
+        titles, words, slots, weights = flat(tile, "words", "slots", "weights")
+        cells, cell_of_use = np.unique(titles * _WIDTH + slots, return_inverse=True)
+        cell_slots, cell_weights = cells % _WIDTH, np.bincount(cell_of_use, weights)
+        lengths = np.bincount(cells // _WIDTH)
+        starts, own = np.cumsum(lengths) - lengths, words % blocks == key[0].as_py()
+        (names, rows), titles = np.unique(words[own], return_inverse=True), titles[own]
+        sums = np.zeros(len(names) * _WIDTH)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths[titles]) // _PAIRS_AT_ONCE)) + 1
+        for row, title in zip(np.split(rows, cuts), np.split(titles, cuts)):
+            counts = lengths[title]
+            met = np.repeat(starts[title] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            np.add.at(sums, np.repeat(row * _WIDTH, counts) + cell_slots[met], cell_weights[met])
+        return sparse(names, sums.reshape(-1, _WIDTH))
+
+    def added_up(parts: pa.Table) -> pa.Table:
+        part, slots, values = flat(parts, "slots", "values")
+        names, rows = np.unique(parts["word"].to_numpy(), return_inverse=True)
+        sums = np.bincount(rows[part] * _WIDTH + slots, values, len(names) * _WIDTH)
+        return sparse(names, sums.round(6).astype(np.float32).reshape(-1, _WIDTH))
+
+    schema = "word int, slots array<smallint>, values array<{}>"
+    met = _by_tile(tiles, blocks * shards).applyInArrow(met_in_tile, schema.format("double"))
+    itself = corpus.words.selectExpr("word", "array(slot) AS slots", "array(-weight * titles) AS values")
+    batches = max(ceil(corpus.word_count * shards / _WORDS_PER_BLOCK), 1)
     return (
         union_all([met, itself])
-        .groupBy("word", "slot")
-        .agg(F.round(F.sum("weight"), 6).cast("float").alias("value"))
-        .where("value != 0")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("slot", "value")).alias("entries"))
-        .join(words, "word")
-        .selectExpr("word", "titles", "title_set", "entries.slot AS slots", "entries.value AS values")
+        .withColumn("batch", F.col("word") % batches)
+        .groupBy("batch")
+        .applyInArrow(added_up, schema.format("float"))
+        .join(corpus.words, "word")
+        .select("word", "titles", "title_set", "slots", "values")
     )
 
 
@@ -98,16 +193,25 @@ def _nearest(asking: DataFrame, asking_count: int, profiles: DataFrame, count: i
         vectors[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = values.flatten().to_numpy()
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    def best_in_block(words: pa.Table, others: pa.Table) -> pa.Table:
-        words, others = words.sort_by("word"), others.sort_by("word")
-        cosines = unit_vectors(words) @ unit_vectors(others).T
+    def best_in_strip(words: pa.Table, others: pa.Table, vectors: np.ndarray) -> pa.Table:
+        cosines = unit_vectors(words) @ vectors.T
         cosines[words["title_set"].to_numpy()[:, None] == others["title_set"].to_numpy()] = -2
         lowest = np.partition(cosines, -depth, axis=1)[:, [-depth]] if len(others) > depth else -2
-        rows, columns = np.nonzero((cosines >= lowest) & (cosines > -2))
+        rows, columns = np.divmod(np.flatnonzero((cosines >= lowest) & (cosines > -2)), len(others))
         found = words.select(["word", "titles"]).take(rows).append_column("related_word", others["word"].take(columns))
         return found.append_column("similarity", pa.array(cosines[rows, columns].clip(-1, 1), pa.float64()))
 
-    blocks = {"row": max(ceil(asking_count / _WORDS_PER_BLOCK), 1), "column": max(ceil(count / _WORDS_PER_BLOCK), 1)}
+    def best_in_block(words: pa.Table, others: pa.Table) -> pa.Table:
+        words, others = words.sort_by("word"), others.sort_by("word")
+        vectors, strips = unit_vectors(others), np.array_split(np.arange(len(words)), len(words) // _WORDS_AT_ONCE + 1)
+        return pa.concat_tables(best_in_strip(words.take(strip), others, vectors) for strip in strips)
+
+    side = sqrt(2 * profiles.sparkSession.sparkContext.defaultParallelism)
+    most_asking = min(_WORDS_PER_BLOCK, max(_FOUND_PER_TASK // max(depth, 1), _SMALLEST_BLOCK))
+    blocks = {
+        "row": _parts(asking_count, _SMALLEST_BLOCK, most_asking, side),
+        "column": _parts(count, _SMALLEST_BLOCK, _WORDS_PER_BLOCK, side),
+    }
 
     def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
         dealt = rows.withColumn(own, F.expr(f"pmod(hash(word), {blocks[own]})"))
@@ -117,13 +221,43 @@ def _nearest(asking: DataFrame, asking_count: int, profiles: DataFrame, count: i
     found = (
         cells(asking.toDF(*asking.columns), "row", "column")
         .cogroup(cells(profiles, "column", "row"))
-        .applyInArrow(best_in_block, "word string, titles bigint, related_word string, similarity double")
+        .applyInArrow(best_in_block, "word int, titles bigint, related_word int, similarity double")
     )
     return top_k(found, ["word"], [F.desc("similarity"), "related_word"], depth).drop("place")
 
 
-def _with_shared_titles(pairs: DataFrame, title_words: DataFrame) -> DataFrame:
-    lists = pairs.selectExpr("struct(word, related_word) AS seed", "array(word, related_word) AS groups")
-    shared = in_all_groups(lists, title_words.selectExpr("word AS `group`", "tconst AS item"))
-    counts = shared.groupBy("seed.word", "seed.related_word").agg(F.count("*").alias("shared_titles"))
+def _with_shared_titles(pairs: DataFrame, word_count: int, corpus: _Corpus) -> DataFrame:
+    """Add ``shared_titles``. A tile looks each word's related words up on the titles that it has of that word."""
+
+    def shared_in_tile(asked: pa.Table, tile: pa.Table) -> pa.Table:
+        asked = asked.sort_by("word")
+        names, lists = asked["word"].to_numpy(), asked["related"].combine_chunks()
+        related, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        uses = tile["words"].combine_chunks()
+        words, titles = uses.flatten().to_numpy(), uses.value_parent_indices().to_numpy().astype(np.int64) << 32
+        present, own = titles + words, np.isin(words, names)
+        rows, starts = np.searchsorted(names, words[own]), np.cumsum(lengths) - lengths
+        shared = np.zeros(len(related), np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths[rows]) // _PAIRS_AT_ONCE)) + 1
+        for row, title in zip(np.split(rows, cuts), np.split(titles[own], cuts)):
+            counts = lengths[row]
+            tried = np.repeat(starts[row] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            wanted = np.repeat(title, counts) + related[tried]
+            np.add.at(shared, tried[present.take(np.searchsorted(present, wanted), mode="clip") == wanted], 1)
+        counted = pa.table({"word": np.repeat(names, lengths), "related_word": related, "shared_titles": shared})
+        return counted.filter(shared > 0)
+
+    tiles, blocks, shards = _tiles(corpus, word_count)
+    asked = (
+        pairs.groupBy("word")
+        .agg(F.collect_list("related_word").alias("related"))
+        .selectExpr("*", f"word % {blocks} AS block", f"explode(sequence(0, {shards - 1})) AS shard")
+    )
+    counts = (
+        _by_tile(asked, blocks * shards)
+        .cogroup(_by_tile(tiles.select("block", "shard", "words"), blocks * shards))
+        .applyInArrow(shared_in_tile, "word int, related_word int, shared_titles bigint")
+        .groupBy("word", "related_word")
+        .agg(F.sum("shared_titles").alias("shared_titles"))
+    )
     return pairs.join(counts, ["word", "related_word"], "left").fillna({"shared_titles": 0})
