@@ -1,21 +1,34 @@
-"""Weighted PageRank of performers."""
+"""Weighted PageRank of performers.
+
+Performers are dealt into *blocks*, each one row of lists, and titles into *shards*. In a step the
+blocks and shards exchange lists of values, which is far less to shuffle than a join on the ties.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.network.graph import link_counts, numbered
-from filmlake.operators.combining import join_skewed
-from filmlake.sources.scratch import materialize_measured
+from filmlake.network.graph import NumberedGraph, link_counts, numbered
+from filmlake.operators.parallel import spread_by
+from filmlake.sources.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
 BASE = 0.15
 
 _MAX_STEPS = 200
+_TIES_PER_BLOCK = 200_000
+_BLOCKS_PER_SHARD = 4
+
+# ``ties`` has the titles of one performer after another, and every other list one entry per performer.
+_FIXED = "block int, strength array<bigint>, titles array<int>, ties array<bigint>"
+_MOVING = "value array<double>, previous array<double>, next array<double>, excess double, leverage double"
 
 
 def influence(appearances: DataFrame, tolerance: float = 0.009) -> DataFrame:
@@ -29,36 +42,93 @@ def influence(appearances: DataFrame, tolerance: float = 0.009) -> DataFrame:
     ``strength / BASE``. Each of the two terms gets half of the tolerance.
     """
     graph = numbered(appearances)
-    # Influence roughly follows the number of titles, and averages 1.
-    guess = BASE + DAMPING * F.col("titles") / graph.mean_titles
-    state = graph.people.where("strength > 0").drop("nconst").withColumns({"value": guess, "previous": guess})
+    blocks = max(ceil(graph.ties.count() / _TIES_PER_BLOCK), 1)
+    state = start = materialize(_first_state(graph, blocks))
     for boost in islice(_chebyshev_boosts(), _MAX_STEPS):
         state, measured = materialize_measured(
-            _with_next_value(state, graph.ties),
-            excess=F.expr(f"max((abs(next - value) - {BASE * tolerance / 2}D) / strength)"),
-            leverage=F.expr(f"max(strength / greatest(value, {BASE}D))"),
+            _next_state(state, blocks, boost, tolerance), excess=F.max("excess"), leverage=F.max("leverage")
         )
         if (measured["excess"] or 0) * (measured["leverage"] or 0) <= BASE * tolerance / 2:
             break
-        state = state.selectExpr(
-            "person", "strength", "titles", f"previous + {boost}D * (next - previous) AS value", "value AS previous"
-        )
     else:
         raise RuntimeError(f"Influence did not converge in {_MAX_STEPS} steps")
+    values = start.select("block", "person").join(state, "block").select(F.inline(F.arrays_zip("person", "next")))
     return (
-        graph.people.join(state.select("person", "next"), "person", "left")
+        graph.people.join(values.hint("merge"), "person", "left")
         .join(link_counts(appearances, "co_player_count"), "nconst")
         .select("nconst", "co_player_count", F.coalesce("next", F.lit(BASE)).alias("influence"))
     )
 
 
-def _with_next_value(state: DataFrame, ties: DataFrame) -> DataFrame:
+def _first_state(graph: NumberedGraph, blocks: int) -> DataFrame:
+    """The linked performers in blocks, with a first guess at their ``value``."""
+    # Influence roughly follows the number of titles, and averages 1.
+    guess = F.transform("titles", lambda titles: BASE + DAMPING * titles / graph.mean_titles)
+    careers = spread_by(graph.ties, "person").groupBy("person").agg(F.collect_list("title").alias("ties"))
+    performer = F.struct("person", "strength", F.size("ties").alias("titles"), "ties")
+    return (
+        careers.join(graph.people, "person")
+        .groupBy(F.pmod(F.hash("nconst"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(performer).alias("people"))
+        .selectExpr("block", "people.person", "people.strength", "people.titles", "flatten(people.ties) AS ties")
+        .withColumns({"value": guess, "previous": guess})
+    )
+
+
+def _next_state(state: DataFrame, blocks: int, boost: float, tolerance: float) -> DataFrame:
     """Each title pools the shares of its cast. A performer draws every pool, less their own share."""
-    shares = state.selectExpr("person", "value / strength AS share")
-    pools = ties.join(shares, "person").groupBy("title").agg(F.sum("share").alias("pool"))
-    drawn = join_skewed(ties, pools, "title").groupBy("person").agg(F.sum("pool").alias("drawn"))
-    inflow = "drawn - titles * value / strength"
-    return state.join(drawn, "person").selectExpr(*state.columns, f"{BASE}D + {DAMPING}D * ({inflow}) AS next")
+    shards = ceil(blocks / _BLOCKS_PER_SHARD)
+
+    def flat(table: pa.Table, *lists: str) -> list[np.ndarray]:
+        return [table[name].combine_chunks().flatten().to_numpy() for name in lists]
+
+    def cut(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
+        return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
+
+    def routes(ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A block's distinct titles in the order of their shards, and each tie's place among them."""
+        titles, places = np.unique(ties, return_inverse=True)
+        by_shard = np.argsort(titles % shards, kind="stable")
+        return titles[by_shard], np.argsort(by_shard)[places]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            strength, counts, ties, value = flat(block, "strength", "titles", "ties", "value")
+            titles, places = routes(ties)
+            shard, lengths = np.unique(titles % shards, return_counts=True)
+            lists = (cut(each, lengths) for each in (titles, np.bincount(places, np.repeat(value / strength, counts))))
+            sender = pa.repeat(block["block"][0], len(shard))
+            yield pa.record_batch([sender, pa.array(shard), *lists], ["block", "shard", "titles", "shares"])
+
+    def pool(sent: pa.Table) -> pa.Table:
+        titles, shares = flat(sent, "titles", "shares")
+        places = np.unique(titles, return_inverse=True)[1]
+        lengths = sent["titles"].combine_chunks().value_lengths().to_numpy()
+        return sent.select(["block", "shard"]).append_column("pools", cut(np.bincount(places, shares)[places], lengths))
+
+    def draw(block: pa.Table, pooled: pa.Table) -> pa.Table:
+        strength, counts, ties, value, previous = flat(block, "strength", "titles", "ties", "value", "previous")
+        [pools] = flat(pooled.sort_by("shard"), "pools")
+        drawn = np.add.reduceat(pools[routes(ties)[1]], np.cumsum(counts) - counts)
+        following = BASE + DAMPING * (drawn - counts * value / strength)
+        lists = {"value": previous + boost * (following - previous), "previous": value, "next": following}
+        return pa.table(
+            {
+                **{name: block[name] for name in ("block", "strength", "titles", "ties")},
+                **{name: cut(values, [len(values)]) for name, values in lists.items()},
+                "excess": [np.max((abs(following - value) - BASE * tolerance / 2) / strength)],
+                "leverage": [np.max(strength / np.maximum(value, BASE))],
+            }
+        )
+
+    state = state.select("block", "strength", "titles", "ties", "value", "previous")
+    pooled = (
+        state.drop("previous")
+        .mapInArrow(send, "block int, shard bigint, titles array<bigint>, shares array<double>")
+        .groupBy("shard")
+        .applyInArrow(pool, "block int, shard bigint, pools array<double>")
+    )
+    return state.groupBy("block").cogroup(pooled.groupBy("block")).applyInArrow(draw, f"{_FIXED}, {_MOVING}")
 
 
 def _chebyshev_boosts() -> Iterator[float]:
