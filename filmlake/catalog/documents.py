@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.catalog.model import Catalog
 from filmlake.functions.text import distinct_items
 from filmlake.operators.nesting import PAGE_SIZE, nest
+from filmlake.sources.scratch import materialize
 
 TITLE_DOCUMENT = """
     tconst string, title string, titletype string, startyear int, runtimeminutes int,
@@ -42,7 +43,7 @@ def nest_titles(catalog: Catalog, page_size: int = PAGE_SIZE) -> DataFrame:
     )
     children = {
         "versions": catalog.versions,
-        "credits": credits,
+        "credits": materialize(credits),
         "extras": catalog.title_extras,
         "episodes": episodes,
     }
