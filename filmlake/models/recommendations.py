@@ -80,19 +80,25 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
 
     popularity = materialize(votes.groupBy("tconst", "genres").agg(F.count("*").alias("voters")))
     base_pull = f"{_TASTE_SHRINKAGE / max(total, 1)}D"
+    # However many votes a user has, this map has one entry per genre.
+    pulls = F.map_from_entries(F.collect_list(F.struct("genre", F.expr("part / genre_votes")))).alias("pulls")
+    profiles = materialize(tastes.groupBy("user_id").agg(pulls).join(users, "user_id"))
+    pull = "aggregate(genres, 0D, (total, genre) -> total + coalesce(try_element_at(pulls, genre), 0))"
 
     def best_of(offers: DataFrame) -> DataFrame:
-        offers = offers.select("user_id", *popularity.columns).distinct()
-        unvoted = offers.join(votes, ["user_id", "tconst"], "left_anti")
-        pulls = (
-            join_skewed(unvoted.withColumn("genre", F.explode("genres")), tastes, ["user_id", "genre"], "left")
-            .groupBy("user_id", *popularity.columns)
-            .agg(F.expr(f"voters * (coalesce(sum(part / genre_votes), 0) / count(*) + {base_pull})").alias("appeal"))
+        """The offers are shuffled once, to their user; every further step stays in that task."""
+        marked = union_all([offers.select("user_id", *popularity.columns), votes.withColumn("voted", F.lit(True))])
+        scored = (
+            spread_by(marked, "user_id")
+            .groupBy("user_id", "tconst", "genres")
+            .agg(F.max("voters").alias("voters"), F.count("voted").alias("voted"))
+            .where("voted = 0")
+            .join(profiles, "user_id")
+            .withColumn("appeal", F.expr(f"voters * ({pull} / size(genres) + {base_pull})"))
+            # Single precision hides the noise of summing in varying order, so equal scores tie.
+            .withColumn("score", F.expr(f"double(float(appeal / (own + {_TASTE_SHRINKAGE})))"))
         )
-        # Single precision hides the noise of summing in varying order, so equal scores tie.
-        score = F.expr(f"double(float(appeal / (own + {_TASTE_SHRINKAGE})))")
-        scored = join_skewed(pulls, users, "user_id").withColumn("score", score)
-        return top_k(scored, ["user_id"], [F.desc("score"), "tconst"], limit)
+        return top_k(scored.drop("pulls"), ["user_id"], [F.desc("score"), "tconst"], limit)
 
     leaders = materialize(best_of(_chart_tops(popularity, users, tastes, limit)))
     needs = tastes.join(leaders.where(F.col("place") == limit).select("user_id", "appeal"), "user_id").selectExpr(
