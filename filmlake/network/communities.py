@@ -14,7 +14,7 @@ from filmlake.operators.parallel import run_together
 from filmlake.operators.ranking import top_k
 from filmlake.sources.scratch import materialize, materialize_measured
 
-_FIRST_CHOICES = 32
+_FIRST_CHOICES = 3
 _WIDENING = 16
 # Someone with this share of all links would draw everyone into one circle, so founds none.
 _HUB_SHARE = 0.05
@@ -79,26 +79,32 @@ def _best_moves(graph: NumberedGraph, split: _Split) -> DataFrame:
     """``(person, strength, circle)``: everyone's circle of the highest gain, which may be their own.
 
     No circle gains more than the links into it. So circles are tried in the order of those links, and
-    only someone whose best gain does not beat the links of the last one tried has to look further.
+    among equals the smallest first, as it gains most. Only someone whose best gain could be beaten with
+    one link less than the last other circle tried has to look further.
     """
     undecided = graph.people.select("person", "titles").join(split.circles.withColumnRenamed("circle", "own"), "person")
     at_home = join_skewed(graph.ties.join(split.circles, "person"), split.heads, ["title", "circle"])
-    staying = at_home.groupBy("person", "circle").agg(F.sum("count").alias("score"))
+    links_at_home = at_home.groupBy("person", "circle").agg(F.sum("count").alias("score"))
+    staying = materialize(join_skewed(links_at_home, split.volumes, "circle"))
+    sized = join_skewed(split.heads, split.volumes, "circle")
+    heads = materialize(sized.selectExpr("title AS `group`", "struct(volume, circle) AS item", "count AS weight"))
     # In their own circle a performer is counted once per title and in the volume; take that out.
     own = (F.col("circle") == F.col("own")).cast("int")
     others_volume = F.col("volume") - own * F.col("strength") / graph.total_strength
     gain = F.col("score") - own * F.col("titles") - F.col("strength") * others_volume
+    fewest_links = F.min(F.when(F.col("circle") != F.col("own"), F.col("score")))
+    beatable = F.coalesce(fewest_links - 1 > F.max(gain), F.lit(True))
 
     moves, ties, depth = [], graph.ties, _FIRST_CHOICES
     while True:
-        nearest = top_overlaps(ties.toDF("seed", "group"), split.heads.toDF("group", "item", "weight"), depth)
-        choices = union_all([nearest.selectExpr("seed AS person", "item AS circle", "score", "place"), staying])
+        nearest = top_overlaps(ties.toDF("seed", "group"), heads, depth)
+        choices = union_all([nearest.selectExpr("seed AS person", "item.*", "score", "place"), staying])
         best, measured = materialize_measured(
-            join_skewed(choices.join(undecided, "person"), split.volumes, "circle")
+            choices.join(undecided, "person")
             .groupBy(undecided.columns)
             .agg(
                 F.min(F.struct(-gain, "circle"))["circle"].alias("circle"),
-                (F.max(F.when(F.col("place") == depth, F.col("score"))) > F.max(gain)).eqNullSafe(True).alias("open"),
+                (F.max("place").eqNullSafe(depth) & beatable).alias("open"),
             ),
             open=F.count_if("open"),
         )
@@ -106,4 +112,5 @@ def _best_moves(graph: NumberedGraph, split: _Split) -> DataFrame:
         if not measured["open"]:
             return union_all(moves)
         undecided = best.where("open").select(undecided.columns)
-        ties, depth = among(graph.ties, undecided, "person"), depth * _WIDENING
+        ties, depth = materialize(among(ties, undecided, "person")), depth * _WIDENING
+        heads = materialize(among(heads, ties.toDF("seed", "group"), "group"))

@@ -25,3 +25,13 @@ def test_every_move_is_the_best_by_gain(spark, monkeypatch):
         volumes = Counter(min(one, 25) for one, _ in links if one != person)
         gains = {c: own[c] - own.total() * volumes[c] / len(links) for c in {*own, min(person, 25)}}
         assert gains[circle] == pytest.approx(max(gains.values()))
+
+
+def test_circles_with_equal_links_need_no_second_look(spark, monkeypatch):
+    looks, rank = [], communities.top_overlaps
+    monkeypatch.setattr(communities, "top_overlaps", lambda *arguments: looks.append(1) or rank(*arguments))
+    graph = numbered(frame(spark, [(str(person), "t") for person in range(40)], "nconst string, tconst string"))
+    start = graph.people.selectExpr("person", "strength", "int(nconst) AS circle")
+    moves = communities._best_moves(graph, communities._measured(graph, start))
+    assert Counter(row.circle for row in moves.collect()) == {0: 39, 1: 1}
+    assert len(looks) == 1
