@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import distinct_items
-from filmlake.operators.combining import join_skewed, union_all
+from filmlake.operators.combining import broadcast_if_few, join_skewed, union_all
 from filmlake.operators.overlap import top_overlaps
 from filmlake.operators.parallel import spread_by
 from filmlake.operators.ranking import binary_digits, rank_all, take_leading, top_k
@@ -52,12 +52,15 @@ def by_liked_genres(votes: DataFrame, titles: DataFrame, limit: int = 20) -> Dat
     """
     shelves = materialize(rank_all(by_genre_set(titles), ["genre_set"], ["item"]))
     voted = materialize(votes.join(shelves, "tconst").select("user_id", "tconst", "rating", "genre_set"))
-    requests = materialize(_sets_worth_opening(voted, shelves.where("place = 1"), limit))
+    requests = materialize(_until_full(_sets_worth_opening(voted, shelves.where("place = 1"), limit), shelves, limit))
     deepest = requests.groupBy("genre_set").agg(F.max("depth").alias("deepest"))
     fronts = materialize(join_skewed(shelves, deepest, "genre_set").where("place <= deepest"))
-    offered = take_leading(requests, fronts, ["genre_set"], "depth").join(voted, ["user_id", "tconst"], "left_anti")
+    fresh, visited = (
+        take_leading(requests.where(which), fronts, ["genre_set"], "depth") for which in ("taken = 0", "taken > 0")
+    )
+    offered = union_all([fresh, visited.join(voted, ["user_id", "tconst"], "left_anti")])
     ranked = top_k(offered, ["user_id"], [F.desc("score"), "item"], limit)
-    return ranked.select("user_id", "place", "tconst", "score")
+    return ranked.select("user_id", "place", "item.tconst", "score")
 
 
 def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> DataFrame:
@@ -109,12 +112,12 @@ def likely_next_votes(votes: DataFrame, titles: DataFrame, limit: int = 10) -> D
 
 
 def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -> DataFrame:
-    """``(user_id, genre_set, score, depth)``, where ``depth`` is how many of the set's titles may be needed."""
+    """``(user_id, genre_set, score, taken, depth)``; ``depth`` is how many of the set's titles may be needed."""
     genre = F.explode(F.split("genre_set", ",")).alias("genre")
     sets = number_rows(first_titles.select("genre_set", "item"), ["item"], "set_number").drop("item")
     tastes = voted.where(F.col("rating") >= LIKED_FROM).select("user_id", genre).groupBy("user_id", "genre").count()
     taken = materialize(voted.groupBy("user_id", "genre_set").agg(F.count("*").alias("taken")).join(sets, "genre_set"))
-    best_fresh = _best_fresh_sets(tastes, sets, taken, limit).join(sets, "set_number")
+    best_fresh = _best_fresh_sets(tastes, sets, taken, limit).join(sets, "set_number").withColumn("taken", F.lit(0))
     visited = (
         taken.select("*", genre)
         .join(tastes, ["user_id", "genre"])
@@ -122,11 +125,23 @@ def _sets_worth_opening(voted: DataFrame, first_titles: DataFrame, limit: int) -
         .agg(F.sum("count").alias("score"))
     )
     return union_all(
-        rows.selectExpr("user_id", "genre_set", "score", f"{depth} AS depth")
+        rows.selectExpr("user_id", "genre_set", "score", "taken", f"{depth} AS depth")
         for rows, depth in [(best_fresh, f"{limit + 1} - place"), (visited, f"{limit} + taken")]
     )
 
 
+def _until_full(requests: DataFrame, shelves: DataFrame, limit: int) -> DataFrame:
+    """Cut each ``depth`` down to the places that the user's sets of a higher score leave open."""
+    sizes = shelves.groupBy("genre_set").agg(F.count("*").alias("size"))
+    higher = Window.partitionBy("user_id").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        join_skewed(requests, broadcast_if_few(*materialize_counted(sizes)), "genre_set")
+        .withColumn("open", limit - F.coalesce(F.sum(F.col("size") - F.col("taken")).over(higher), F.lit(0)))
+        .where("open > 0")
+        .selectExpr("user_id", "genre_set", "score", "taken", "least(depth, open + taken) AS depth")
+    )
+
+
 def _best_fresh_sets(tastes: DataFrame, sets: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
     """``(user_id, set_number, score, place)``: each user's best sets among those without a vote of theirs.
 
@@ -137,16 +152,19 @@ def _best_fresh_sets(tastes: DataFrame, sets: DataFrame, taken: DataFrame, limit
     shelves = sets.select("set_number", F.split("genre_set", ",").alias("genres")).selectExpr(
         "*", "size(genres) AS size", "explode(genres) AS genre"
     )
+    shelves, shelf_count = materialize_counted(shelves)
+    visits = taken.groupBy("user_id").agg(F.collect_list("set_number").alias("visited"))
     by_strength = Window.partitionBy("user_id").orderBy(F.desc("count"), "genre")
     # However many votes a user has, this list has one entry per genre.
     weaker = F.collect_list(F.struct("genre", "count")).over(by_strength.rowsBetween(0, Window.unboundedFollowing))
     ranked = tastes.withColumns({"rank": F.row_number().over(by_strength), "weaker": F.map_from_entries(weaker)})
+    ranked = ranked.join(visits, "user_id")
     score = F.expr("aggregate(genres, 0L, (total, name) -> total + coalesce(try_element_at(weaker, name), 0))")
 
     def scored(opened: DataFrame, *shelf: str) -> DataFrame:
-        offers = join_skewed(spread_by(opened, "user_id"), shelves, shelf).withColumn("score", score)
-        strong = offers.where("score >= to_beat").select("user_id", "set_number", "score")
-        return strong.join(taken, ["user_id", "set_number"], "left_anti")
+        offers = join_skewed(spread_by(opened, "user_id"), broadcast_if_few(shelves, shelf_count), shelf)
+        fresh = offers.where("NOT array_contains(visited, set_number)").withColumn("score", score)
+        return fresh.where("score >= to_beat").select("user_id", "set_number", "score")
 
     def best(offers: DataFrame) -> DataFrame:
         return top_k(offers, ["user_id"], [F.desc("score"), "set_number"], limit)
@@ -155,7 +173,7 @@ def _best_fresh_sets(tastes: DataFrame, sets: DataFrame, taken: DataFrame, limit
     last_leaders = leaders.where(F.col("place") == limit).selectExpr("user_id", "score AS to_beat")
     others = ranked.where("rank > 1").join(last_leaders, "user_id", "left").fillna({"to_beat": 0})
     at_most = F.expr("aggregate(slice(map_values(weaker), 1, size), 0L, (total, weight) -> total + weight)")
-    sizes = shelves.select("genre", "size").distinct()
+    sizes = broadcast_if_few(shelves.select("genre", "size").distinct(), shelf_count)
     hopeful = join_skewed(others, sizes, "genre").where(at_most >= F.col("to_beat"))
     offers = union_all([leaders, scored(hopeful, "genre", "size")])
     return best(offers.groupBy("user_id", "set_number").agg(F.max("score").alias("score")))

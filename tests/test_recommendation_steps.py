@@ -10,3 +10,11 @@ def test_offers_are_shuffled_by_user_only(wide_spark):
     ranked = recommendations.likely_next_votes(votes, titles, limit=1).select("user_id", "tconst")
     assert not re.search(r"hashpartitioning\(user_id#\w+, tconst", final_plan(ranked))
     assert_same_rows(rows_of(ranked), [(1, "b"), (2, "a")])
+
+
+def test_genre_sets_are_opened_only_for_the_places_left(spark):
+    shelves = frame(spark, [("A",)] * 3 + [("B",), ("C",), ("D",)] * 9, "genre_set string")
+    asked = [(1, "A", 9, 1, 6), (1, "B", 4, 0, 5), (1, "C", 4, 2, 7), (1, "D", 3, 0, 4)]
+    requests = frame(spark, asked, "user_id bigint, genre_set string, score bigint, taken bigint, depth bigint")
+    opened = recommendations._until_full(requests, shelves, limit=5)
+    assert_same_rows(rows_of(opened.select("genre_set", "depth")), [("A", 6), ("B", 3), ("C", 5)])
