@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from filmlake.operators import lists, parallel, products
 from filmlake.operators.overlap import top_overlaps
-from filmlake.search import people
+from filmlake.search import keywords, people
 from filmlake.sources.scratch import materialize
 from tests.support import assert_same_rows, frame
 
@@ -92,3 +92,30 @@ def test_groups_that_come_in_pieces_are_ranked_exactly(spark, monkeypatch, item_
     seed_table = frame(session, seeds, "seed int, group int")
     member_table = frame(session, members, f"group int, item {item_type}, weight int")
     assert_same_rows(top_overlaps(seed_table, member_table, 3, clustered=True), expected)
+
+
+@pytest.fixture(scope="module")
+def words_by_name(wide_spark, index):
+    """Each title has a person of its own, whom one search text finds. The empty text finds all."""
+    rows = [(f"t{n}", f"n{n}", f"name {n:03}") for n in range(TITLES)]
+    cast = frame(wide_spark, rows, "tconst string, nconst string, primaryname string")
+    names = frame(wide_spark, [("",), *((name,) for *_, name in rows)], "search_text string")
+    expected = [("", 1, "w0", TITLES), *((name, 1, "w0", 1) for *_, name in rows)]
+    return lambda: people.words_by_name(cast.drop("primaryname"), cast.drop("tconst"), index, names, 1), expected
+
+
+@pytest.mark.parametrize("few_titles", [True, False])
+def test_words_by_name_shuffle_the_index_once(wide_spark, words_by_name, monkeypatch, few_titles):
+    monkeypatch.setattr(keywords, "MAX_BROADCAST_KEYS", TITLES if few_titles else 0, raising=False)
+    job, expected = words_by_name
+    rows, shuffled = with_rows_shuffled(job)
+    assert sorted(rows) == expected
+    assert INDEX_ROWS <= shuffled < 1.5 * INDEX_ROWS
+
+
+def test_words_by_name_are_the_same_in_bundles(wide_spark, credits, index, monkeypatch):
+    monkeypatch.setattr(people, "_TEXTS_PER_TITLE", 0)
+    persons = frame(wide_spark, [("n0", "Ann"), ("n1", "Anna")], "nconst string, primaryname string")
+    names = frame(wide_spark, [("ann",), ("anna",)], "search_text string")
+    expected = [("ann", 1, "w0", TITLES), ("anna", 1, "w0", TITLES // 2)]
+    assert_same_rows(people.words_by_name(credits, persons, index, names, 1), expected)
