@@ -76,6 +76,8 @@ def test_a_larger_source_is_grouped_in_more_tasks(spark, monkeypatch):
     ("item_type", "items"),
     [
         ("string", [None, "", "a", "b", "c", "é"]),
+        ("bigint", [-(2**63), -1, 0, 7, 2**40, 2**63 - 1]),
+        ("int", [None, -3, 0, 1, 2, 3]),
     ],
 )
 def test_groups_that_come_in_pieces_are_ranked_exactly(spark, monkeypatch, item_type, items):
@@ -119,3 +121,21 @@ def test_words_by_name_are_the_same_in_bundles(wide_spark, credits, index, monke
     names = frame(wide_spark, [("ann",), ("anna",)], "search_text string")
     expected = [("ann", 1, "w0", TITLES), ("anna", 1, "w0", TITLES // 2)]
     assert_same_rows(people.words_by_name(credits, persons, index, names, 1), expected)
+
+
+@pytest.fixture(scope="module")
+def titles(wide_spark):
+    """The later a title, the earlier its name. The last has none."""
+    rows = [(f"t{n}", f"title {TITLES - n:03}") for n in range(TITLES - 1)] + [(f"t{TITLES - 1}", None)]
+    return frame(wide_spark, rows, "tconst string, primarytitle string")
+
+
+@pytest.fixture(scope="module")
+def all_words(wide_spark):
+    return frame(wide_spark, [([f"w{n}" for n in range(WORDS)],)], "keywords array<string>")
+
+
+def test_best_matches_shuffle_the_postings_twice(wide_spark, index, titles, all_words):
+    rows, shuffled = with_rows_shuffled(lambda: keywords.best_matches(index, titles, all_words, 2))
+    assert sorted(rows) == [(1, "t398", "title 002", WORDS), (2, "t397", "title 003", WORDS)]
+    assert INDEX_ROWS <= shuffled < 2.5 * INDEX_ROWS
