@@ -139,3 +139,9 @@ def test_best_matches_shuffle_the_postings_twice(wide_spark, index, titles, all_
     rows, shuffled = with_rows_shuffled(lambda: keywords.best_matches(index, titles, all_words, 2))
     assert sorted(rows) == [(1, "t398", "title 002", WORDS), (2, "t397", "title 003", WORDS)]
     assert INDEX_ROWS <= shuffled < 2.5 * INDEX_ROWS
+
+
+def test_weighted_matches_shuffle_the_postings_twice(wide_spark, index, titles, all_words):
+    rows, shuffled = with_rows_shuffled(lambda: keywords.weighted_matches(index, titles, all_words, 2))
+    assert sorted(rows) == [(1, "t398", 0.0), (2, "t397", 0.0)]
+    assert INDEX_ROWS <= shuffled < 2.5 * INDEX_ROWS
