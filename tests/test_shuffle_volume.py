@@ -145,3 +145,16 @@ def test_weighted_matches_shuffle_the_postings_twice(wide_spark, index, titles,
     rows, shuffled = with_rows_shuffled(lambda: keywords.weighted_matches(index, titles, all_words, 2))
     assert sorted(rows) == [(1, "t398", 0.0), (2, "t397", 0.0)]
     assert INDEX_ROWS <= shuffled < 2.5 * INDEX_ROWS
+
+
+def test_titles_with_all_keywords_shuffle_the_postings_at_most_twice(wide_spark, index, titles, all_words):
+    rows, shuffled = with_rows_shuffled(lambda: keywords.titles_with_all(index, titles, all_words, 1))
+    assert rows == [(1, "t398", "title 002")]
+    assert INDEX_ROWS <= shuffled < 2.5 * INDEX_ROWS
+
+
+def test_companion_words_shuffle_the_index_once(wide_spark, index):
+    queries = frame(wide_spark, [(["w0"],)], "keywords array<string>")
+    rows, shuffled = with_rows_shuffled(lambda: keywords.companion_words(index, queries, 1))
+    assert rows == [(1, "w1", TITLES)]
+    assert INDEX_ROWS <= shuffled < 1.5 * INDEX_ROWS
