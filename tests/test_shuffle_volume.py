@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from filmlake.operators import lists, parallel, products
-from filmlake.operators.overlap import top_overlaps
+from filmlake.operators import lists, overlap, parallel, products
+from filmlake.operators.overlap import in_all_groups, top_overlaps
+from filmlake.operators.ranking import rank_long_groups
 from filmlake.search import keywords, people
 from filmlake.sources.scratch import materialize
 from tests.support import assert_same_rows, frame
@@ -158,3 +159,21 @@ def test_companion_words_shuffle_the_index_once(wide_spark, index):
     rows, shuffled = with_rows_shuffled(lambda: keywords.companion_words(index, queries, 1))
     assert rows == [(1, "w1", TITLES)]
     assert INDEX_ROWS <= shuffled < 1.5 * INDEX_ROWS
+
+
+def test_items_in_all_groups_are_shuffled_once(wide_spark, index, monkeypatch):
+    members = index.where("word != 'w1' OR tconst = 't7'").toDF("item", "group")
+    asked = [(1, ["w0", "w1"]), (2, ["w2", "w3"]), (3, ["w4", "unknown"])]
+    asked = frame(wide_spark, asked, "seed int, groups array<string>")
+    rows, shuffled = with_rows_shuffled(lambda: in_all_groups(asked, members))
+    assert sorted(rows) == sorted([(1, "t7"), *((2, f"t{n}") for n in range(TITLES))])
+    assert INDEX_ROWS - TITLES <= shuffled < 1.5 * INDEX_ROWS
+    monkeypatch.setattr(overlap, "MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(in_all_groups(asked, members), rows)
+
+
+def test_long_groups_are_ranked_across_tasks_in_one_shuffle(wide_spark):
+    numbers = wide_spark.range(3000).selectExpr("id % 3 AS key", "id")
+    rows, shuffled = with_rows_shuffled(lambda: rank_long_groups(numbers, "key", ["id"]))
+    assert sorted(rows) == sorted((n % 3, n, n // 3 + 1) for n in range(3000))
+    assert 3000 <= shuffled < 3100
